@@ -24,7 +24,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from follownet.operators.filters import DEFAULT_MAX_FOLLOWERS
@@ -133,6 +133,20 @@ class EgoNetwork:
         self.max_followers = max_followers
         self.fanout = fanout
 
+    def materialized(self, store) -> "EgoNetwork":
+        """A copy whose seeds, hop1, friends and hop2 are read from stored copies.
+
+        ``store(df, name)`` writes a DataFrame and returns it read back. The
+        pieces are stored in dependency order, so each is computed once; all
+        other attributes of the copy derive from the stored pieces.
+        """
+        net = EgoNetwork(store(self.seeds, "seeds"), self.profiles, self.edges,
+                         self.max_followers, self.fanout)
+        net.__dict__["hop1"] = store(net.hop1, "hop1")
+        net.__dict__["friends"] = store(net.friends, "friends")
+        net.__dict__["hop2"] = store(net.hop2, "hop2")
+        return net
+
     @cached_property
     def hop1(self) -> DataFrame:
         return first_hop(self.seeds, self.edges, self.profiles, self.max_followers)
@@ -290,6 +304,3 @@ def two_hop_reach(seeds: DataFrame, edges: DataFrame, lg_k: int = HLL_LG_K) -> D
                     F.lit(0).cast("bigint").alias("reach")))
     return est.unionByName(none)
 
-
-def as_bool(col: Column) -> Column:
-    return F.coalesce(col, F.lit(False))
