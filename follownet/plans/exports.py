@@ -46,18 +46,18 @@ def run_ego_crawl(tables: CrawlTables, out_dir: str, max_followers: int = DEFAUL
                   mode: str = "append") -> CrawlRun:
     """Crawl every requested seed and write the three text exports under ``out_dir``."""
     t = tables
-    states = _store(seeds.resolve_seeds(t.seed_requests, t.profiles), f"{out_dir}/seed_states")
+    states = _store(seeds.resolve_seeds(t.seed_requests, t.crawl_profiles), f"{out_dir}/seed_states")
     accepted = states.where(F.col("state") == seeds.STATE_OK).select("seed_id").distinct()
-    net = EgoNetwork(accepted, t.profiles, t.edges, max_followers, fanout).materialized(
+    net = EgoNetwork(accepted, t.crawl_profiles, t.edges, max_followers, fanout).materialized(
         lambda df, name: _store(df, f"{out_dir}/{name}"))
     universe = _store(net.universe, f"{out_dir}/universe")
-    posts = _store(timelines.universe_timelines(universe, t.posts, t.profiles, limit),
+    posts = _store(timelines.universe_timelines(universe, t.posts, t.crawl_profiles, limit),
                    f"{out_dir}/posts")
 
     friends_dir = f"{out_dir}/friends_txt"
     text_sink.write_friend_pairs(net.friends, friends_dir, mode)
     adjacency_dir = f"{out_dir}/adjacency_txt"
-    blocks = _store(text_sink.adjacency_blocks(net.adjacency, t.profiles),
+    blocks = _store(text_sink.adjacency_blocks(net.adjacency, t.crawl_profiles),
                     f"{out_dir}/adjacency_blocks")
     text_sink.write_blocks(blocks, adjacency_dir, mode)
     statuses_dir = f"{out_dir}/statuses_txt"
@@ -96,8 +96,8 @@ def write_friend_pairs(spark: SparkSession, base_dir: str, out_dir: str | None =
     """(line): every seed's friend pairs as written, read back."""
     t = CrawlTables(spark, base_dir)
     out = out_dir or fresh_dir(spark, "write_friend_pairs")
-    accepted = seeds.accepted_seeds(t.seed_requests, t.profiles)
-    net = EgoNetwork(accepted, t.profiles, t.edges, max_followers)
+    accepted = seeds.accepted_seeds(t.seed_requests, t.crawl_profiles)
+    net = EgoNetwork(accepted, t.crawl_profiles, t.edges, max_followers)
     text_sink.write_friend_pairs(net.friends, out)
     return text_sink.read_lines(spark, out)
 
@@ -106,9 +106,9 @@ def write_adjacency(spark: SparkSession, base_dir: str, out_dir: str | None = No
     """(seed_id, key_id, line): the adjacency blocks written, one row per line."""
     t = CrawlTables(spark, base_dir)
     out = out_dir or fresh_dir(spark, "write_adjacency")
-    accepted = seeds.accepted_seeds(t.seed_requests, t.profiles)
-    net = EgoNetwork(accepted, t.profiles, t.edges)
-    blocks = _store(text_sink.adjacency_blocks(net.adjacency, t.profiles), f"{out}/blocks")
+    accepted = seeds.accepted_seeds(t.seed_requests, t.crawl_profiles)
+    net = EgoNetwork(accepted, t.crawl_profiles, t.edges)
+    blocks = _store(text_sink.adjacency_blocks(net.adjacency, t.crawl_profiles), f"{out}/blocks")
     text_sink.write_blocks(blocks, f"{out}/text")
     return (blocks.select("seed_id", "key_id", F.explode(F.split("block", "\n")).alias("line"))
             .distinct())
@@ -119,9 +119,9 @@ def write_status_records(spark: SparkSession, base_dir: str, out_dir: str | None
     """(user_id, status_id, line): collected posts as written."""
     t = CrawlTables(spark, base_dir)
     out = out_dir or fresh_dir(spark, "write_status_records")
-    accepted = seeds.accepted_seeds(t.seed_requests, t.profiles)
-    net = EgoNetwork(accepted, t.profiles, t.edges)
-    collected = timelines.universe_timelines(net.universe, t.posts, t.profiles, limit)
+    accepted = seeds.accepted_seeds(t.seed_requests, t.crawl_profiles)
+    net = EgoNetwork(accepted, t.crawl_profiles, t.edges)
+    collected = timelines.universe_timelines(net.universe, t.posts, t.crawl_profiles, limit)
     lines = _store(status_lines_of(collected, t.posts), f"{out}/lines")
     text_sink.write_status_records(lines, f"{out}/text")
     return lines

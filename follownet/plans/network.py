@@ -21,8 +21,8 @@ def crawl(spark: SparkSession, base_dir: str, max_followers: int = DEFAULT_MAX_F
           fanout: int = DEFAULT_FANOUT) -> tuple[CrawlTables, EgoNetwork]:
     """The tables of ``base_dir`` and the lazily built crawl of its accepted seeds."""
     t = CrawlTables(spark, base_dir)
-    accepted = seeds.accepted_seeds(t.seed_requests, t.profiles)
-    return t, EgoNetwork(accepted, t.profiles, t.edges, max_followers, fanout)
+    accepted = seeds.accepted_seeds(t.seed_requests, t.crawl_profiles)
+    return t, EgoNetwork(accepted, t.crawl_profiles, t.edges, max_followers, fanout)
 
 
 def resolve_seeds(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -115,7 +115,7 @@ def ego_timelines(spark: SparkSession, base_dir: str,
                   limit: int = timelines.CRAWL_TIMELINE_LIMIT) -> DataFrame:
     """(seed_id, user_id, status_id): newest posts of each readable universe member."""
     t, net = crawl(spark, base_dir)
-    return timelines.universe_timelines(net.universe, t.posts, t.profiles, limit)
+    return timelines.universe_timelines(net.universe, t.posts, t.crawl_profiles, limit)
 
 
 def following_reach(spark: SparkSession, base_dir: str, depth: int = 3) -> DataFrame:
@@ -141,13 +141,3 @@ def timelines_job(spark: SparkSession, base_dir: str,
     t = CrawlTables(spark, base_dir)
     return timelines.timelines(t.posts, t.profiles, limit)
 
-
-def ego_network_summary(net: EgoNetwork, posts: DataFrame, profiles: DataFrame,
-                        limit: int = timelines.CRAWL_TIMELINE_LIMIT) -> DataFrame:
-    """Universe membership flags with the number of posts collected per member."""
-    members = net.universe.select("user_id").distinct()
-    ranked = timelines.timelines(posts, profiles, limit, authors=members)
-    n_posts = ranked.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"))
-    return (net.membership.join(n_posts, "user_id", "left")
-            .select("seed_id", "user_id", "is_seed", "in_hop1", "is_friend", "in_hop2",
-                    F.coalesce("_n", F.lit(0)).cast("int").alias("n_posts")))

@@ -1,8 +1,8 @@
 """Readers for raw crawl tables and builders of the clean tables."""
 
-from follownet.sources.clean import (CrawlTables, current_posts, current_profiles,
-                                     edge_list, newest_per_key)
+from follownet.sources.clean import (CrawlTables, crawl_profiles, current_posts,
+                                     current_profiles, edge_list, newest_per_key)
 from follownet.sources.raw import read_json_table, read_table, table_path
 
-__all__ = ["CrawlTables", "current_posts", "current_profiles", "edge_list",
+__all__ = ["CrawlTables", "crawl_profiles", "current_posts", "current_profiles", "edge_list",
            "newest_per_key", "read_json_table", "read_table", "table_path"]

@@ -52,6 +52,28 @@ def current_profiles(accounts: DataFrame) -> DataFrame:
     )
 
 
+# Profile fields the crawl reads: enough to resolve names, apply the
+# follower threshold, the protection flag and the status test.
+CRAWL_PROFILE_FIELDS = ["screen_name", "followers_count", "is_protected", "has_status"]
+
+
+def crawl_profiles(accounts: DataFrame) -> DataFrame:
+    """Narrow current profiles for the crawl: user_id plus ``CRAWL_PROFILE_FIELDS``.
+
+    Built as one aggregate, the newest snapshot's fields taken with
+    ``max_by`` over a fixed struct. The crawl reads profiles in many of its
+    branches (seed resolution, hop 1, the status test of hop 2, timelines);
+    because the aggregate's input does not change with the columns each
+    branch keeps, every branch shares one shuffle of the accounts table
+    instead of one per branch, and the partial aggregate before the shuffle
+    collapses repeated snapshots.
+    """
+    snap = accounts.withColumn("has_status", F.col("status").isNotNull())
+    return (snap.groupBy("user_id")
+            .agg(F.max_by(F.struct(*CRAWL_PROFILE_FIELDS), "fetched_at").alias("_p"))
+            .select("user_id", *[F.col(f"_p.{c}").alias(c) for c in CRAWL_PROFILE_FIELDS]))
+
+
 def edge_list(follow_edges: DataFrame) -> DataFrame:
     """Distinct followed pairs with their first list position.
 
@@ -116,6 +138,10 @@ class CrawlTables:
     def profiles(self) -> DataFrame:
         return current_profiles(self.accounts)
 
+    @cached_property
+    def crawl_profiles(self) -> DataFrame:
+        return crawl_profiles(self.accounts)
+
     @cached_property
     def edges(self) -> DataFrame:
         return edge_list(self.follow_edges)
