@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from follownet.functions.keys import id_from_token, key_tokens
@@ -56,27 +56,74 @@ def lookup_by_name(keys: DataFrame, profiles: DataFrame) -> DataFrame:
             .dropDuplicates(["batch_id", "user_id"]))
 
 
+# The query table is broadcast to every task only while it has at most this
+# many rows; a larger table is matched through an n-gram equi-join instead.
+MAX_BROADCAST_QUERIES = 10_000
+
+# Longest n-gram used to find candidate profiles for a query.
+_GRAM = 3
+
+
+def _profile_text(profiles: DataFrame) -> DataFrame:
+    return profiles.select("user_id", "followers_count",
+                           F.lower("screen_name").alias("_sn"), F.lower("name").alias("_nm"),
+                           F.lower("description").alias("_ds"))
+
+
+def _hit() -> Column:
+    return (F.coalesce(F.contains("_sn", "_needle"), F.lit(False))
+            | F.coalesce(F.contains("_nm", "_needle"), F.lit(False))
+            | F.coalesce(F.contains("_ds", "_needle"), F.lit(False)))
+
+
+def _grams(field: Column) -> Column:
+    """Distinct substrings of length 1.._GRAM of a text (empty for null)."""
+    text_ = F.coalesce(field, F.lit(""))
+    def of_length(k: int) -> Column:
+        starts = F.when(F.length(text_) >= k, F.sequence(F.lit(1), F.length(text_) - k + 1)) \
+            .otherwise(F.array().cast("array<int>"))
+        return F.transform(starts, lambda i: F.substring(text_, i, F.lit(k)))
+
+    return F.array_distinct(F.flatten(F.array(*[of_length(k) for k in range(1, _GRAM + 1)])))
+
+
+def _match_by_grams(q: DataFrame, p: DataFrame) -> DataFrame:
+    """Candidate pairs by equi-join on the needle's leading n-gram, then verified.
+
+    Every profile that contains a needle contains its first
+    ``min(len, _GRAM)`` characters as one of its own n-grams, so the join
+    finds every match; the substring test then drops false candidates.
+    """
+    qk = q.withColumn("_gram", F.substring("_needle", 1, _GRAM))
+    grams = (p.select("user_id", F.explode(F.array_distinct(F.flatten(F.array(
+        _grams(F.col("_sn")), _grams(F.col("_nm")), _grams(F.col("_ds")))))).alias("_gram")))
+    candidates = grams.join(qk.select("query", "_needle", "_gram"), "_gram").select(
+        "query", "_needle", "user_id").distinct()
+    return candidates.join(p, "user_id").where(_hit())
+
+
 def search_users(queries: DataFrame, profiles: DataFrame,
-                 limit: int = DEFAULT_USER_SEARCH_LIMIT) -> DataFrame:
+                 limit: int = DEFAULT_USER_SEARCH_LIMIT,
+                 max_broadcast_rows: int = MAX_BROADCAST_QUERIES) -> DataFrame:
     """(query, user_id, rank): profiles matching each query, most-followed first.
 
     A profile matches when the trimmed query is a case-insensitive substring
     of its screen_name, name or description (nulls never match); empty
     queries match nothing. Rank orders by followers_count descending, then
-    user_id. Queries are a small fixed table; the substring test needs a
-    non-equi join, which Spark runs with the query table broadcast, one pass
-    over the profiles.
+    user_id. When the query table is within ``max_broadcast_rows`` (checked
+    with a count of at most that many rows) it is broadcast and every
+    profile is tested against every query in one pass; a larger table is
+    matched through ``_match_by_grams``. The top ``limit`` per query is cut
+    per map task before the shuffle.
     """
     q = (queries.select("query").distinct()
          .withColumn("_needle", F.lower(trim_ws(F.col("query"))))
          .where(F.col("_needle") != F.lit("")))
-    p = profiles.select("user_id", "followers_count",
-                        F.lower("screen_name").alias("_sn"), F.lower("name").alias("_nm"),
-                        F.lower("description").alias("_ds"))
-    hit = (F.coalesce(F.contains("_sn", "_needle"), F.lit(False))
-           | F.coalesce(F.contains("_nm", "_needle"), F.lit(False))
-           | F.coalesce(F.contains("_ds", "_needle"), F.lit(False)))
-    matched = p.join(F.broadcast(q), hit)
+    p = _profile_text(profiles)
+    if q.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
+        matched = p.join(F.broadcast(q), _hit())
+    else:
+        matched = _match_by_grams(q, p)
     w = Window.partitionBy("query").orderBy(F.col("followers_count").desc(), F.col("user_id").asc())
     return (matched.select("query", "user_id", F.row_number().over(w).alias("rank"))
             .where(F.col("rank") <= F.lit(limit)))

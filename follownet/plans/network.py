@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from follownet.operators import filters, graph, seeds, timelines
 from follownet.operators.filters import DEFAULT_MAX_FOLLOWERS
 from follownet.operators.graph import DEFAULT_FANOUT, EgoNetwork
-from follownet.session import work_dir
+from follownet.session import fresh_dir
 from follownet.sources import CrawlTables
 
 
@@ -121,12 +121,20 @@ def ego_timelines(spark: SparkSession, base_dir: str,
 def following_reach(spark: SparkSession, base_dir: str, depth: int = 3) -> DataFrame:
     """(seed_id, user_id, distance): accounts within ``depth`` follow steps.
 
-    Each breadth-first level is checkpointed to the shared work folder so
-    that the plan stays flat and a lost executor recomputes one level only.
+    Each breadth-first level is written as a table in a fresh folder of the
+    shared work folder and read back, so the plan stays flat, each level is
+    computed once, and a lost executor recomputes one level only.
     """
     t, net = crawl(spark, base_dir)
-    work_dir(spark)
-    return graph.reachable(net.seeds, t.edges, depth, cut_lineage=lambda df: df.checkpoint())
+    run_dir = fresh_dir(spark, "following_reach")
+    levels = iter(range(1_000_000))
+
+    def stored(df: DataFrame) -> DataFrame:
+        path = f"{run_dir}/level={next(levels)}"
+        df.write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
+
+    return graph.reachable(net.seeds, t.edges, depth, cut_lineage=stored)
 
 
 def two_hop_reach(spark: SparkSession, base_dir: str) -> DataFrame:

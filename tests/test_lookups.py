@@ -59,3 +59,10 @@ def test_payloads(spark, hand_dir):
     assert text[102] == "1,Status{id=102, text=say sparknow please}"
     users_json = {r["user_id"]: json.loads(r["payload"]) for r in records.user_records_json(t.profiles).collect()}
     assert users_json[6]["latest_status_text"] is None and users_json[6]["screen_name"] == "fay"
+
+
+def test_search_users_gram_join_equals_broadcast(spark, sf_small):
+    t = CrawlTables(spark, sf_small)
+    broadcast = rows(users.search_users(t.user_queries, t.profiles))
+    grams = rows(users.search_users(t.user_queries, t.profiles, max_broadcast_rows=0))
+    assert broadcast == grams and len(broadcast) > 0
