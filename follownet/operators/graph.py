@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from follownet.operators.filters import DEFAULT_MAX_FOLLOWERS
+from follownet.operators.ranking import ranked_within
 
 # Followee ids taken per expanded friend at the second hop.
 DEFAULT_FANOUT = 2
@@ -89,16 +90,18 @@ def mutual_friends(hop1: DataFrame, edges: DataFrame) -> DataFrame:
 def following_ids(edges: DataFrame, fanout: int = DEFAULT_FANOUT) -> DataFrame:
     """(src_id, dst_id, rank): the first ``fanout`` followees of each account.
 
-    Order is (list_pos, dst_id). With ``fanout <= 0`` every followee is kept
-    and ranked. With a cap, Spark applies it per map task before the shuffle,
-    so an account with a huge followee list ships at most ``fanout`` rows from
-    each task.
+    Order is (list_pos, dst_id). With a cap, Spark applies it per map task
+    before the shuffle, so an account with a huge followee list ships at most
+    ``fanout`` rows from each task. With ``fanout <= 0`` every followee is
+    kept and ranked with ``ranked_within``, which spreads one account's list
+    over many tasks instead of sorting it in one.
     """
+    if fanout <= 0:
+        return ranked_within(edges.select("src_id", "dst_id", "list_pos"), "src_id",
+                             [F.col("list_pos"), F.col("dst_id")]).drop("list_pos")
     w = Window.partitionBy("src_id").orderBy("list_pos", "dst_id")
-    ranked = edges.select("src_id", "dst_id", F.row_number().over(w).alias("rank"))
-    if fanout > 0:
-        ranked = ranked.where(F.col("rank") <= F.lit(fanout))
-    return ranked
+    return (edges.select("src_id", "dst_id", F.row_number().over(w).alias("rank"))
+            .where(F.col("rank") <= F.lit(fanout)))
 
 
 def second_hop(expanded: DataFrame, edges: DataFrame, profiles: DataFrame,

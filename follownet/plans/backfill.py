@@ -9,7 +9,10 @@ Running one Spark job per round would cost one pass over the matches per
 round. Instead each pass computes a block of consecutive rounds at once
 (8 in the first pass, doubling after), writes them with their resume
 positions, and only keywords whose block was full go on to the next pass.
-The stored state is what makes the job restartable:
+A keyword is a naturally hot key, and a block is larger than the limit Spark
+cuts per task before a shuffle, so the ranks come from ``ranked_within``,
+which numbers a hot keyword's matches across many tasks. The stored state is
+what makes the job restartable:
 
 * ``matches``: all eligible matches, searched and stored once;
 * ``rounds/pass=P``: (keyword, status_id, round) found by pass P;
@@ -27,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from follownet.operators import search
+from follownet.operators.ranking import ranked_within
 from follownet.operators.search import DEFAULT_SEARCH_LIMIT
 from follownet.session import fresh_dir
 from follownet.sinks.paths import exists
@@ -71,8 +75,7 @@ def backfill(matches: DataFrame, out_dir: str, limit: int = DEFAULT_SEARCH_LIMIT
             candidates = (stored.join(last, "keyword")
                           .where(F.col("status_id") <= F.col("_b")).drop("_b"))
         block = first_pass_rounds * (2 ** pass_no)
-        w = Window.partitionBy("keyword").orderBy(F.col("status_id").desc())
-        ranked = (candidates.withColumn("_rank", F.row_number().over(w))
+        ranked = (ranked_within(candidates, "keyword", [F.col("status_id").desc()], "_rank")
                   .where(F.col("_rank") <= F.lit(limit * block))
                   .select("keyword", "status_id",
                           (F.col("_r0") + F.ceil(F.col("_rank") / F.lit(limit)))

@@ -141,3 +141,24 @@ def test_network_jobs_run_on_a_table_folder(spark, hand_dir):
     assert rows(network.mutual_friends(spark, hand_dir)) == [(1, 2), (1, 4), (1, 6), (1, 10)]
     assert rows(network.following(spark, hand_dir), "user_id", "position") == [
         (2, 0), (3, 1), (4, 2), (5, 3), (6, 4), (10, 5)]
+
+
+def test_ranked_within_matches_a_plain_window(spark):
+    from pyspark.sql import Window
+
+    from follownet.operators.ranking import ranked_within
+    # one hot key holding most rows, a few small keys, made up for the test
+    df = spark.range(0, 5000).select(
+        F.when(F.col("id") % 10 < 8, F.lit(1)).otherwise(F.col("id") % 7).alias("k"),
+        ((F.col("id") * 7919) % 100003).alias("v"), "id")
+    got = rows(ranked_within(df, "k", [F.col("v").desc(), F.col("id")], num_partitions=6),
+               "k", "id", "rank")
+    w = Window.partitionBy("k").orderBy(F.col("v").desc(), F.col("id"))
+    expected = rows(df.withColumn("rank", F.row_number().over(w)), "k", "id", "rank")
+    assert got == expected
+
+
+def test_uncapped_following_ids_rank_every_followee(spark, hand_dir):
+    t = CrawlTables(spark, hand_dir)
+    got = rows(graph.following_ids(t.edges, fanout=0).where("src_id = 2"), "dst_id", "rank")
+    assert got == [(1, 4), (3, 1), (8, 2), (9, 3)]
