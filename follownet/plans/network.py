@@ -121,20 +121,25 @@ def ego_timelines(spark: SparkSession, base_dir: str,
 def following_reach(spark: SparkSession, base_dir: str, depth: int = 3) -> DataFrame:
     """(seed_id, user_id, distance): accounts within ``depth`` follow steps.
 
-    Each breadth-first level is written as a table in a fresh folder of the
-    shared work folder and read back, so the plan stays flat, each level is
+    The clean edge list and the accepted seeds are written once to a fresh
+    folder of the shared work folder, so every level joins the stored pairs
+    instead of re-aggregating the raw edge rows. Each breadth-first level is
+    written there as well and read back, so the plan stays flat, each level is
     computed once, and a lost executor recomputes one level only.
     """
     t, net = crawl(spark, base_dir)
     run_dir = fresh_dir(spark, "following_reach")
     levels = iter(range(1_000_000))
 
-    def stored(df: DataFrame) -> DataFrame:
-        path = f"{run_dir}/level={next(levels)}"
+    def store(df: DataFrame, name: str) -> DataFrame:
+        path = f"{run_dir}/{name}"
         df.write.mode("overwrite").parquet(path)
         return spark.read.parquet(path)
 
-    return graph.reachable(net.seeds, t.edges, depth, cut_lineage=stored)
+    edges = store(t.edges.select("src_id", "dst_id"), "edges")
+    seeds_once = store(net.seeds, "seeds")
+    return graph.reachable(seeds_once, edges, depth,
+                           cut_lineage=lambda df: store(df, f"level={next(levels)}"))
 
 
 def two_hop_reach(spark: SparkSession, base_dir: str) -> DataFrame:
