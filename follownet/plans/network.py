@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from follownet.operators import filters, graph, seeds, timelines
+from follownet.operators import drift, filters, graph, seeds, timelines
 from follownet.operators.filters import DEFAULT_MAX_FOLLOWERS
 from follownet.operators.graph import DEFAULT_FANOUT, EgoNetwork
 from follownet.session import fresh_dir
@@ -31,6 +31,33 @@ def resolve_seeds(spark: SparkSession, base_dir: str) -> DataFrame:
     return seeds.resolve_seeds(t.seed_requests, t.profiles)
 
 
+def seed_request_report(spark: SparkSession, base_dir: str,
+                        max_followers: int = DEFAULT_MAX_FOLLOWERS,
+                        fanout: int = DEFAULT_FANOUT) -> DataFrame:
+    """(request, seed_id, state, n_friends, n_universe): the crawl's run log.
+
+    One row per resolved request, as ``resolve_seeds`` gives it; requests
+    whose seed was crawled carry its friend and universe counts, the others
+    nulls. Resolution reads the same narrow profile aggregate as the crawl,
+    so both share one shuffle of the accounts table.
+    """
+    t, net = crawl(spark, base_dir, max_followers, fanout)
+    resolved = seeds.resolve_seeds(t.seed_requests, t.crawl_profiles)
+    ok = F.col("state") == F.lit(seeds.STATE_OK)
+    counted = resolved.join(net.counts, "seed_id", "left")
+    return counted.select(
+        "request", "seed_id", "state",
+        F.when(ok, F.col("n_friends")).alias("n_friends"),
+        F.when(ok, F.col("n_universe")).alias("n_universe"))
+
+
+def follower_snapshot_drift(spark: SparkSession, base_dir: str,
+                            max_followers: int = DEFAULT_MAX_FOLLOWERS) -> DataFrame:
+    """Per account: how its follower count moved across snapshots, against the threshold."""
+    t = CrawlTables(spark, base_dir)
+    return drift.follower_drift(t.accounts, max_followers)
+
+
 def drop_celebrities(spark: SparkSession, base_dir: str,
                      max_followers: int = DEFAULT_MAX_FOLLOWERS) -> DataFrame:
     """(user_id, followers_count) of current profiles under the threshold."""
