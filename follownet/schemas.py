@@ -41,6 +41,16 @@ FOLLOW_EDGES = T.StructType([
     T.StructField("fetched_at", T.TimestampType()),
 ])
 
+# Followee-id lists as a list endpoint returns them: one row per fetched
+# page, the ids in list order, ``first_pos`` the list position of the first
+# id (0 for the first page).
+FOLLOWEE_LISTS = T.StructType([
+    T.StructField("src_id", T.LongType()),
+    T.StructField("ids", T.ArrayType(T.LongType())),
+    T.StructField("first_pos", T.LongType()),
+    T.StructField("fetched_at", T.TimestampType()),
+])
+
 # Post fetches, one row per fetch of a post.
 POSTS = T.StructType([
     T.StructField("status_id", T.LongType()),

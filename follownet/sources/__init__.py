@@ -2,7 +2,9 @@
 
 from follownet.sources.clean import (CrawlTables, crawl_profiles, current_posts,
                                      current_profiles, edge_list, newest_per_key)
-from follownet.sources.raw import read_json_table, read_table, table_path
+from follownet.sources.raw import (followee_list_edges, read_followee_lists, read_json_table,
+                                   read_table, table_path)
 
 __all__ = ["CrawlTables", "crawl_profiles", "current_posts", "current_profiles", "edge_list",
-           "newest_per_key", "read_json_table", "read_table", "table_path"]
+           "followee_list_edges", "newest_per_key", "read_followee_lists", "read_json_table",
+           "read_table", "table_path"]
