@@ -56,9 +56,11 @@ def lookup_by_name(keys: DataFrame, profiles: DataFrame) -> DataFrame:
             .dropDuplicates(["batch_id", "user_id"]))
 
 
-# The query table is broadcast to every task only while it has at most this
-# many rows; a larger table is matched through an n-gram equi-join instead.
-MAX_BROADCAST_QUERIES = 10_000
+# The query table is broadcast and tested against every profile in one pass
+# only while it has at most this many rows: that costs |queries| substring
+# tests per profile, about what exploding one profile's n-grams costs. A
+# larger table is matched through an n-gram equi-join instead.
+MAX_BROADCAST_QUERIES = 64
 
 # Longest n-gram used to find candidate profiles for a query.
 _GRAM = 3
@@ -76,29 +78,43 @@ def _hit() -> Column:
             | F.coalesce(F.contains("_ds", "_needle"), F.lit(False)))
 
 
-def _grams(field: Column) -> Column:
-    """Distinct substrings of length 1.._GRAM of a text (empty for null)."""
+def _grams_of_length(field: Column, k: int) -> Column:
+    """Substrings of exactly ``k`` characters of a text (empty for null or shorter)."""
     text_ = F.coalesce(field, F.lit(""))
-    def of_length(k: int) -> Column:
-        starts = F.when(F.length(text_) >= k, F.sequence(F.lit(1), F.length(text_) - k + 1)) \
-            .otherwise(F.array().cast("array<int>"))
-        return F.transform(starts, lambda i: F.substring(text_, i, F.lit(k)))
-
-    return F.array_distinct(F.flatten(F.array(*[of_length(k) for k in range(1, _GRAM + 1)])))
+    starts = F.when(F.length(text_) >= k, F.sequence(F.lit(1), F.length(text_) - k + 1)) \
+        .otherwise(F.array().cast("array<int>"))
+    return F.transform(starts, lambda i: F.substring(text_, i, F.lit(k)))
 
 
 def _match_by_grams(q: DataFrame, p: DataFrame) -> DataFrame:
-    """Candidate pairs by equi-join on the needle's leading n-gram, then verified.
-
-    Every profile that contains a needle contains its first
-    ``min(len, _GRAM)`` characters as one of its own n-grams, so the join
-    finds every match; the substring test then drops false candidates.
+    """Candidate pairs by equi-join on the needle's rarest n-gram, then verified.
+
+    A needle of length L is indexed by its grams of length k = min(L,
+    ``_GRAM``); every profile containing the needle contains each of them.
+    Profiles are exploded only into the gram lengths some needle uses, and
+    only grams that occur in some needle are kept (a semi join in the scan
+    stage). Each gram's profile frequency is a partial aggregate, so a common
+    gram costs one row per task; each needle then joins on its least frequent
+    gram, which keeps the candidate pairs of common prefixes such as "the"
+    away. A gram absent from all profiles is picked first and yields no
+    candidates. The substring test drops the false candidates.
     """
-    qk = q.withColumn("_gram", F.substring("_needle", 1, _GRAM))
-    grams = (p.select("user_id", F.explode(F.array_distinct(F.flatten(F.array(
-        _grams(F.col("_sn")), _grams(F.col("_nm")), _grams(F.col("_ds")))))).alias("_gram")))
-    candidates = grams.join(qk.select("query", "_needle", "_gram"), "_gram").select(
-        "query", "_needle", "user_id").distinct()
+    qk = q.withColumn("_k", F.least(F.length("_needle"), F.lit(_GRAM)))
+    lengths = sorted(r["_k"] for r in qk.select("_k").distinct().collect())
+    needle_grams = (qk.select("query", "_needle", F.explode(F.array_distinct(
+        F.transform(F.sequence(F.lit(1), F.length("_needle") - F.col("_k") + 1),
+                    lambda i: F.substring(F.col("_needle"), i, F.col("_k"))))).alias("_gram")))
+    wanted = needle_grams.select("_gram").distinct()
+    per_profile = F.array_distinct(F.flatten(F.array(*[
+        _grams_of_length(F.col(c), k) for c in ("_sn", "_nm", "_ds") for k in lengths])))
+    profile_grams = (p.select("user_id", F.explode(per_profile).alias("_gram"))
+                     .join(wanted, "_gram", "left_semi"))
+    freq = profile_grams.groupBy("_gram").agg(F.count(F.lit(1)).alias("_n"))
+    pick = (needle_grams.join(freq, "_gram", "left")
+            .groupBy("query", "_needle")
+            .agg(F.min_by("_gram", F.struct(F.coalesce("_n", F.lit(0)), F.col("_gram")))
+                 .alias("_gram")))
+    candidates = profile_grams.join(pick, "_gram").select("query", "_needle", "user_id")
     return candidates.join(p, "user_id").where(_hit())
 
 

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import os
+
+import pytest
+
 from follownet.operators import records, users
 from follownet.plans import lookups
 from follownet.sources import CrawlTables
@@ -61,8 +65,9 @@ def test_payloads(spark, hand_dir):
     assert users_json[6]["latest_status_text"] is None and users_json[6]["screen_name"] == "fay"
 
 
-def test_search_users_gram_join_equals_broadcast(spark, sf_small):
-    t = CrawlTables(spark, sf_small)
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+def test_search_users_gram_join_equals_broadcast(spark, data_root, folder):
+    t = CrawlTables(spark, os.path.join(data_root, folder))
     broadcast = rows(users.search_users(t.user_queries, t.profiles))
     grams = rows(users.search_users(t.user_queries, t.profiles, max_broadcast_rows=0))
     assert broadcast == grams and len(broadcast) > 0
