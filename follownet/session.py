@@ -14,10 +14,19 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Grouping and windows shuffle on all of their keys, never on a subset that a
+# parent operator happens to share: deduplicating (src_id, dst_id) pairs and
+# then ranking per src_id must not send one account's whole followee list to
+# one task. It costs a small second exchange after the per-task limit.
+SKEW_SAFE_CONF = {
+    "spark.sql.requireAllClusterKeysForDistribution": "true",
+}
+
 # Settings every job here is written against: UTC timestamps, adaptive
 # execution (runtime broadcast conversion, partition coalescing, skew-join
-# splitting) and no web UI.
+# splitting), shuffles on full keys, and no web UI.
 BASE_CONF = {
+    **SKEW_SAFE_CONF,
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -71,6 +80,13 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{work_dir(spark).rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def ensure_skew_safe_shuffles(spark: SparkSession) -> None:
+    """Apply ``SKEW_SAFE_CONF`` to a session built elsewhere (a cluster's own)."""
+    for key, value in SKEW_SAFE_CONF.items():
+        if spark.conf.get(key, None) != value:
+            spark.conf.set(key, value)
+
+
 def ensure_group_limit(spark: SparkSession, limit: int) -> None:
     """Let the optimizer push a per-key top-``limit`` below the shuffle.
 

@@ -19,6 +19,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from follownet.session import ensure_skew_safe_shuffles
 from follownet.sources.raw import read_table
 
 
@@ -112,10 +113,14 @@ class CrawlTables:
     """Raw and clean tables of one table folder, each built once per instance.
 
     Reusing the same DataFrame objects lets Spark reuse a shared exchange when
-    several branches of one job read, say, the current profiles.
+    several branches of one job read, say, the current profiles. Opening the
+    tables makes the session shuffle on full grouping keys
+    (``follownet.session.SKEW_SAFE_CONF``), which the jobs rely on for hot
+    accounts.
     """
 
     def __init__(self, spark: SparkSession, base_dir: str):
+        ensure_skew_safe_shuffles(spark)
         self.spark = spark
         self.base_dir = base_dir
 

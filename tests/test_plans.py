@@ -24,12 +24,12 @@ def test_no_python_and_no_cartesian_product(spark, sf_small, job):
     assert "CartesianProduct" not in plan
 
 
-@pytest.mark.parametrize("job", [network.following_ids, network.timelines_job,
+@pytest.mark.parametrize("job", [network.following_ids, network.second_hop, network.timelines_job,
                                  harvest.newest_matches, lookups.search_users,
                                  lookups.user_timeline_job])
 def test_per_key_limit_runs_before_the_shuffle(spark, sf_small, job):
     plan = _plan(job(spark, sf_small))
-    assert "WindowGroupLimit" in plan and "Partial" in plan
+    assert any("WindowGroupLimit" in line and "Partial" in line for line in plan.splitlines())
 
 
 def test_keyword_match_is_an_equi_join(spark, sf_small):
