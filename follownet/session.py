@@ -24,9 +24,13 @@ SKEW_SAFE_CONF = {
 
 # Settings every job here is written against: UTC timestamps, adaptive
 # execution (runtime broadcast conversion, partition coalescing, skew-join
-# splitting), shuffles on full keys, and no web UI.
+# splitting), shuffles on full keys, no web UI, and streaming state kept in
+# RocksDB on local disk (the ingest streams keep one row per account or
+# followed pair, which outgrows executor memory on large tables).
 BASE_CONF = {
     **SKEW_SAFE_CONF,
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
