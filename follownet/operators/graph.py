@@ -29,19 +29,20 @@ from pyspark.sql import functions as F
 
 from follownet.operators.filters import DEFAULT_MAX_FOLLOWERS
 from follownet.operators.ranking import ranked_within
+from follownet.sources.clean import FollowEdges
 
 # Followee ids taken per expanded friend at the second hop.
 DEFAULT_FANOUT = 2
 
 
-def out_edges(seeds: DataFrame, edges: DataFrame) -> DataFrame:
+def out_edges(seeds: DataFrame, edges: DataFrame | FollowEdges) -> DataFrame:
     """(seed_id, user_id, list_pos): every account each seed follows."""
-    return (seeds.select("seed_id")
-            .join(edges, F.col("seed_id") == F.col("src_id"))
-            .select("seed_id", F.col("dst_id").alias("user_id"), "list_pos"))
+    return (FollowEdges.of(edges).from_accounts(seeds, "seed_id")
+            .select(F.col("src_id").alias("seed_id"), F.col("dst_id").alias("user_id"),
+                    "list_pos"))
 
 
-def following(seeds: DataFrame, edges: DataFrame, profiles: DataFrame) -> DataFrame:
+def following(seeds: DataFrame, edges: DataFrame | FollowEdges, profiles: DataFrame) -> DataFrame:
     """Current profile of every account each seed follows, any follower count.
 
     Followees without a profile yield no row. Columns: seed_id, user_id,
@@ -54,18 +55,17 @@ def following(seeds: DataFrame, edges: DataFrame, profiles: DataFrame) -> DataFr
                     "latest_status_text", F.col("list_pos").alias("position")))
 
 
-def follower_ids(seeds: DataFrame, edges: DataFrame) -> DataFrame:
+def follower_ids(seeds: DataFrame, edges: DataFrame | FollowEdges) -> DataFrame:
     """(seed_id, follower_id): distinct accounts that follow each seed.
 
-    ``edges`` is the clean edge list, already one row per pair without
-    self-follows, so no further de-duplication is needed.
+    The restricted edges are one row per pair without self-follows, so no
+    further de-duplication is needed.
     """
-    return (seeds.select("seed_id")
-            .join(edges, F.col("seed_id") == F.col("dst_id"))
-            .select("seed_id", F.col("src_id").alias("follower_id")))
+    return (FollowEdges.of(edges).to_accounts(seeds, "seed_id")
+            .select(F.col("dst_id").alias("seed_id"), F.col("src_id").alias("follower_id")))
 
 
-def first_hop(seeds: DataFrame, edges: DataFrame, profiles: DataFrame,
+def first_hop(seeds: DataFrame, edges: DataFrame | FollowEdges, profiles: DataFrame,
               max_followers: int = DEFAULT_MAX_FOLLOWERS) -> DataFrame:
     """hop1 with the profile fields the later steps need.
 
@@ -77,13 +77,18 @@ def first_hop(seeds: DataFrame, edges: DataFrame, profiles: DataFrame,
     return out_edges(seeds, edges).join(prof, "user_id")
 
 
-def mutual_friends(hop1: DataFrame, edges: DataFrame) -> DataFrame:
+def mutual_friends(hop1: DataFrame, edges: DataFrame | FollowEdges,
+                   seeds: DataFrame | None = None) -> DataFrame:
     """hop1 rows whose account follows the seed back (same columns as hop1).
 
-    A left-semi join on the (follower, followed) pair: no key of it is hot,
+    Only edges into a seed can follow one back, so the edges are first
+    restricted to those (``seeds``, by default the seeds of ``hop1``). Then a
+    left-semi join on the (follower, followed) pair: no key of it is hot,
     whatever the popularity of single accounts.
     """
-    back = edges.select(F.col("src_id").alias("user_id"), F.col("dst_id").alias("seed_id"))
+    targets = seeds if seeds is not None else hop1.select("seed_id").distinct()
+    back = (FollowEdges.of(edges).to_accounts(targets, "seed_id")
+            .select(F.col("src_id").alias("user_id"), F.col("dst_id").alias("seed_id")))
     return hop1.join(back, ["user_id", "seed_id"], "left_semi")
 
 
@@ -104,7 +109,7 @@ def following_ids(edges: DataFrame, fanout: int = DEFAULT_FANOUT) -> DataFrame:
             .where(F.col("rank") <= F.lit(fanout)))
 
 
-def second_hop(expanded: DataFrame, edges: DataFrame, profiles: DataFrame,
+def second_hop(expanded: DataFrame, edges: DataFrame | FollowEdges, profiles: DataFrame,
                fanout: int = DEFAULT_FANOUT) -> DataFrame:
     """(seed_id, src_id, dst_id) for src_id in expanded(seed), dst_id in hop2(src_id).
 
@@ -112,8 +117,8 @@ def second_hop(expanded: DataFrame, edges: DataFrame, profiles: DataFrame,
     once, then joined back to every seed that reached it, so a friend shared
     by many seeds does not use up its cap twice.
     """
-    sources = expanded.select(F.col("friend_id").alias("src_id")).distinct()
-    capped = following_ids(edges.join(sources, "src_id", "left_semi"), fanout)
+    sources = expanded.select("friend_id").distinct()
+    capped = following_ids(FollowEdges.of(edges).from_accounts(sources, "friend_id"), fanout)
     with_status = profiles.where(F.col("has_status")).select(F.col("user_id").alias("dst_id"))
     hop2 = capped.join(with_status, "dst_id", "left_semi").select("src_id", "dst_id")
     return (expanded.join(hop2, F.col("friend_id") == F.col("src_id"))
@@ -123,16 +128,19 @@ def second_hop(expanded: DataFrame, edges: DataFrame, profiles: DataFrame,
 class EgoNetwork:
     """The two-hop crawl around every accepted seed, built lazily.
 
-    ``seeds`` has a distinct ``seed_id`` column; ``profiles`` and ``edges``
-    are the clean tables. Each attribute is one DataFrame of the crawl and is
-    built once, so outputs derived from the same crawl share its plan.
+    ``seeds`` has a distinct ``seed_id`` column; ``profiles`` is the clean
+    profile table; ``edges`` is a clean edge list or a ``FollowEdges`` (which
+    may wrap raw rows, restricted per step before they are reduced). Each
+    attribute is one DataFrame of the crawl and is built once, so outputs
+    derived from the same crawl share its plan.
     """
 
-    def __init__(self, seeds: DataFrame, profiles: DataFrame, edges: DataFrame,
+    def __init__(self, seeds: DataFrame, profiles: DataFrame,
+                 edges: DataFrame | FollowEdges,
                  max_followers: int = DEFAULT_MAX_FOLLOWERS, fanout: int = DEFAULT_FANOUT):
         self.seeds = seeds.select("seed_id")
         self.profiles = profiles
-        self.edges = edges
+        self.edges = FollowEdges.of(edges)
         self.max_followers = max_followers
         self.fanout = fanout
 
@@ -157,7 +165,7 @@ class EgoNetwork:
     @cached_property
     def friends(self) -> DataFrame:
         """(seed_id, friend_id, screen_name, followers_count, is_protected, expand)."""
-        return (mutual_friends(self.hop1, self.edges)
+        return (mutual_friends(self.hop1, self.edges, self.seeds)
                 .select("seed_id", F.col("user_id").alias("friend_id"), "screen_name",
                         "followers_count", "is_protected",
                         (~F.col("is_protected")).alias("expand")))
@@ -271,7 +279,8 @@ def reachable(seeds: DataFrame, edges: DataFrame, depth: int = 3,
 HLL_LG_K = 14
 
 
-def two_hop_reach(seeds: DataFrame, edges: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
+def two_hop_reach(seeds: DataFrame, edges: DataFrame | FollowEdges,
+                  lg_k: int = HLL_LG_K) -> DataFrame:
     """(seed_id, direct, reach): exact followee count and estimated 2-step reach.
 
     ``reach`` counts distinct accounts other than the seed within one or two
@@ -283,10 +292,10 @@ def two_hop_reach(seeds: DataFrame, edges: DataFrame, lg_k: int = HLL_LG_K) -> D
     followees follows it back; that case is found with an exact semi join
     and subtracted.
     """
-    first = (seeds.select("seed_id").join(edges, F.col("seed_id") == F.col("src_id"))
-             .select("seed_id", F.col("dst_id").alias("node")))
-    nodes = first.select(F.col("node").alias("src_id")).distinct()
-    node_sketch = (edges.join(nodes, "src_id", "left_semi").groupBy("src_id")
+    graph = FollowEdges.of(edges)
+    first = out_edges(seeds, graph).select("seed_id", F.col("user_id").alias("node"))
+    nodes = first.select("node").distinct()
+    node_sketch = (graph.from_accounts(nodes, "node").groupBy("src_id")
                    .agg(F.hll_sketch_agg("dst_id", lg_k).alias("sk")))
     via = (first.join(node_sketch, F.col("node") == F.col("src_id"))
            .select("seed_id", "sk"))
@@ -294,8 +303,9 @@ def two_hop_reach(seeds: DataFrame, edges: DataFrame, lg_k: int = HLL_LG_K) -> D
                                        F.count(F.lit(1)).alias("direct"))
     merged = (own.select("seed_id", "sk").unionByName(via).groupBy("seed_id")
               .agg(F.hll_union_agg("sk", True).alias("sk")))
-    back = (first.join(edges.select(F.col("src_id").alias("node"), F.col("dst_id").alias("seed_id")),
-                       ["node", "seed_id"], "left_semi")
+    into_seeds = graph.to_accounts(seeds, "seed_id").select(
+        F.col("src_id").alias("node"), F.col("dst_id").alias("seed_id"))
+    back = (first.join(into_seeds, ["node", "seed_id"], "left_semi")
             .select("seed_id").distinct().withColumn("_self", F.lit(1)))
     est = (merged.join(own.select("seed_id", "direct"), "seed_id")
            .join(back, "seed_id", "left")

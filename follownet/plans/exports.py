@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from follownet.operators import seeds, timelines
 from follownet.operators.filters import DEFAULT_MAX_FOLLOWERS
 from follownet.operators.graph import DEFAULT_FANOUT, EgoNetwork
+from follownet.plans.network import stored_seeds
 from follownet.session import fresh_dir
 from follownet.sinks import text as text_sink
 from follownet.sources import CrawlTables
@@ -48,7 +49,7 @@ def run_ego_crawl(tables: CrawlTables, out_dir: str, max_followers: int = DEFAUL
     t = tables
     states = _store(seeds.resolve_seeds(t.seed_requests, t.crawl_profiles), f"{out_dir}/seed_states")
     accepted = states.where(F.col("state") == seeds.STATE_OK).select("seed_id").distinct()
-    net = EgoNetwork(accepted, t.crawl_profiles, t.edges, max_followers, fanout).materialized(
+    net = EgoNetwork(accepted, t.crawl_profiles, t.graph, max_followers, fanout).materialized(
         lambda df, name: _store(df, f"{out_dir}/{name}"))
     universe = _store(net.universe, f"{out_dir}/universe")
     posts = _store(timelines.universe_timelines(universe, t.posts, t.crawl_profiles, limit),
@@ -96,8 +97,8 @@ def write_friend_pairs(spark: SparkSession, base_dir: str, out_dir: str | None =
     """(line): every seed's friend pairs as written, read back."""
     t = CrawlTables(spark, base_dir)
     out = out_dir or fresh_dir(spark, "write_friend_pairs")
-    accepted = seeds.accepted_seeds(t.seed_requests, t.crawl_profiles)
-    net = EgoNetwork(accepted, t.crawl_profiles, t.edges, max_followers)
+    accepted = stored_seeds(t)
+    net = EgoNetwork(accepted, t.crawl_profiles, t.graph, max_followers)
     text_sink.write_friend_pairs(net.friends, out)
     return text_sink.read_lines(spark, out)
 
@@ -106,8 +107,8 @@ def write_adjacency(spark: SparkSession, base_dir: str, out_dir: str | None = No
     """(seed_id, key_id, line): the adjacency blocks written, one row per line."""
     t = CrawlTables(spark, base_dir)
     out = out_dir or fresh_dir(spark, "write_adjacency")
-    accepted = seeds.accepted_seeds(t.seed_requests, t.crawl_profiles)
-    net = EgoNetwork(accepted, t.crawl_profiles, t.edges)
+    accepted = stored_seeds(t)
+    net = EgoNetwork(accepted, t.crawl_profiles, t.graph)
     blocks = _store(text_sink.adjacency_blocks(net.adjacency, t.crawl_profiles), f"{out}/blocks")
     text_sink.write_blocks(blocks, f"{out}/text")
     return (blocks.select("seed_id", "key_id", F.explode(F.split("block", "\n")).alias("line"))
@@ -119,8 +120,8 @@ def write_status_records(spark: SparkSession, base_dir: str, out_dir: str | None
     """(user_id, status_id, line): collected posts as written."""
     t = CrawlTables(spark, base_dir)
     out = out_dir or fresh_dir(spark, "write_status_records")
-    accepted = seeds.accepted_seeds(t.seed_requests, t.crawl_profiles)
-    net = EgoNetwork(accepted, t.crawl_profiles, t.edges)
+    accepted = stored_seeds(t)
+    net = EgoNetwork(accepted, t.crawl_profiles, t.graph)
     collected = timelines.universe_timelines(net.universe, t.posts, t.crawl_profiles, limit)
     lines = _store(status_lines_of(collected, t.posts), f"{out}/lines")
     text_sink.write_status_records(lines, f"{out}/text")

@@ -104,8 +104,8 @@ def followee_profiles_job(spark: SparkSession, base_dir: str) -> DataFrame:
     requesters = (seeds.match_names(seeds.name_requests(t.seed_requests), t.profiles)
                   .where(F.col("user_id").isNotNull())
                   .select(F.col("user_id").alias("requester_id")).distinct())
-    followees = (requesters.join(t.edges, F.col("requester_id") == F.col("src_id"))
-                 .select("requester_id", F.col("dst_id").alias("user_id")))
+    followees = (t.graph.from_accounts(requesters, "requester_id")
+                 .select(F.col("src_id").alias("requester_id"), F.col("dst_id").alias("user_id")))
     prof = t.profiles.select("user_id", "screen_name")
     return (followees.join(prof, "user_id")
             .select("requester_id", "user_id",

@@ -17,12 +17,27 @@ from follownet.session import fresh_dir
 from follownet.sources import CrawlTables
 
 
+def stored_seeds(t: CrawlTables) -> DataFrame:
+    """The accepted seeds, written once to a fresh work folder and read back.
+
+    The crawl restricts the raw edge rows to the rows of the seeds (and of
+    their friends) before reducing them to pairs. Read from a stored file,
+    the seed set carries its true size, so Spark plans those restrictions as
+    broadcast semi joins inside the edge scan whenever the file is under
+    ``spark.sql.autoBroadcastJoinThreshold``, and as shuffled joins above it.
+    Derived in the same plan, its size estimate would be that of the
+    accounts table, and the whole edge table would be shuffled first.
+    """
+    path = fresh_dir(t.spark, "seeds")
+    seeds.accepted_seeds(t.seed_requests, t.crawl_profiles).write.parquet(path)
+    return t.spark.read.parquet(path)
+
+
 def crawl(spark: SparkSession, base_dir: str, max_followers: int = DEFAULT_MAX_FOLLOWERS,
           fanout: int = DEFAULT_FANOUT) -> tuple[CrawlTables, EgoNetwork]:
     """The tables of ``base_dir`` and the lazily built crawl of its accepted seeds."""
     t = CrawlTables(spark, base_dir)
-    accepted = seeds.accepted_seeds(t.seed_requests, t.crawl_profiles)
-    return t, EgoNetwork(accepted, t.crawl_profiles, t.edges, max_followers, fanout)
+    return t, EgoNetwork(stored_seeds(t), t.crawl_profiles, t.graph, max_followers, fanout)
 
 
 def resolve_seeds(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -80,13 +95,13 @@ def keep_with_status(spark: SparkSession, base_dir: str) -> DataFrame:
 def following(spark: SparkSession, base_dir: str) -> DataFrame:
     """Profiles of every account each accepted seed follows, no threshold."""
     t, net = crawl(spark, base_dir)
-    return graph.following(net.seeds, t.edges, t.profiles)
+    return graph.following(net.seeds, t.graph, t.profiles)
 
 
 def follower_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     """(seed_id, follower_id) for every accepted seed."""
     t, net = crawl(spark, base_dir)
-    return graph.follower_ids(net.seeds, t.edges)
+    return graph.follower_ids(net.seeds, t.graph)
 
 
 def mutual_friends(spark: SparkSession, base_dir: str,
@@ -148,8 +163,8 @@ def ego_timelines(spark: SparkSession, base_dir: str,
 def following_reach(spark: SparkSession, base_dir: str, depth: int = 3) -> DataFrame:
     """(seed_id, user_id, distance): accounts within ``depth`` follow steps.
 
-    The clean edge list and the accepted seeds are written once to a fresh
-    folder of the shared work folder, so every level joins the stored pairs
+    The clean edge list is written once to a fresh folder of the shared
+    work folder (the accepted seeds are stored already), so every level joins the stored pairs
     instead of re-aggregating the raw edge rows. Each breadth-first level is
     written there as well and read back, so the plan stays flat, each level is
     computed once, and a lost executor recomputes one level only.
@@ -164,15 +179,14 @@ def following_reach(spark: SparkSession, base_dir: str, depth: int = 3) -> DataF
         return spark.read.parquet(path)
 
     edges = store(t.edges.select("src_id", "dst_id"), "edges")
-    seeds_once = store(net.seeds, "seeds")
-    return graph.reachable(seeds_once, edges, depth,
+    return graph.reachable(net.seeds, edges, depth,
                            cut_lineage=lambda df: store(df, f"level={next(levels)}"))
 
 
 def two_hop_reach(spark: SparkSession, base_dir: str) -> DataFrame:
     """(seed_id, direct, reach): exact followee count, estimated two-step reach."""
     t, net = crawl(spark, base_dir)
-    return graph.two_hop_reach(net.seeds, t.edges)
+    return graph.two_hop_reach(net.seeds, t.graph)
 
 
 def timelines_job(spark: SparkSession, base_dir: str,

@@ -89,6 +89,49 @@ def edge_list(follow_edges: DataFrame) -> DataFrame:
                  F.min("fetched_at").alias("first_fetched_at")))
 
 
+class FollowEdges:
+    """The follow graph, restricted to the accounts a step needs before de-duplication.
+
+    Wraps either raw followee-list rows (src_id, dst_id, list_pos,
+    fetched_at; pairs may repeat and self-follows may occur) or a clean edge
+    list (one row per pair, as ``edge_list`` gives). ``from_accounts`` keeps
+    the pairs whose src_id is in a set of accounts, ``to_accounts`` those
+    whose dst_id is. On raw rows the restriction is a semi join on the scan,
+    applied before the per-pair reduction: only the rows of the accounts a
+    crawl touches are shuffled, not the whole graph. This is exact because
+    the reduction groups by (src_id, dst_id), so filtering on one of those
+    keys commutes with it. Spark does not move the semi join below the
+    reduction by itself unless it can prove the account set small while
+    planning, which a derived seed set never is.
+    """
+
+    def __init__(self, rows: DataFrame, clean: bool):
+        self.rows = rows
+        self.clean = clean
+
+    @classmethod
+    def of(cls, edges: DataFrame | FollowEdges) -> FollowEdges:
+        """``edges`` itself, or a clean edge-list DataFrame wrapped."""
+        return edges if isinstance(edges, FollowEdges) else cls(edges, clean=True)
+
+    def _reduced(self, rows: DataFrame) -> DataFrame:
+        return rows if self.clean else edge_list(rows)
+
+    def all(self) -> DataFrame:
+        """Every clean edge (src_id, dst_id, list_pos, ...)."""
+        return self._reduced(self.rows)
+
+    def from_accounts(self, accounts: DataFrame, col: str) -> DataFrame:
+        """Clean edges whose src_id is a value of ``accounts[col]``."""
+        keys = accounts.select(F.col(col).alias("src_id"))
+        return self._reduced(self.rows.join(keys, "src_id", "left_semi"))
+
+    def to_accounts(self, accounts: DataFrame, col: str) -> DataFrame:
+        """Clean edges whose dst_id is a value of ``accounts[col]``."""
+        keys = accounts.select(F.col(col).alias("dst_id"))
+        return self._reduced(self.rows.join(keys, "dst_id", "left_semi"))
+
+
 def current_posts(posts: DataFrame) -> DataFrame:
     """Newest fetch per ``status_id`` with the author flattened.
 
@@ -149,8 +192,14 @@ class CrawlTables:
 
     @cached_property
     def edges(self) -> DataFrame:
+        """The whole clean edge list, for jobs that need every pair."""
         return edge_list(self.follow_edges)
 
+    @cached_property
+    def graph(self) -> FollowEdges:
+        """The raw edge rows, restricted per crawl step before they are reduced."""
+        return FollowEdges(self.follow_edges, clean=False)
+
     @cached_property
     def posts(self) -> DataFrame:
         return current_posts(self.raw_posts)
