@@ -42,3 +42,16 @@ def test_scans_read_only_needed_columns(spark, sf_small):
     plan = _plan(network.drop_celebrities(spark, sf_small))
     scan = [line for line in plan.splitlines() if "FileScan" in line][0]
     assert "description" not in scan and "location" not in scan
+
+
+@pytest.mark.parametrize("job", [network.crawl_counts, network.second_hop, network.follower_ids])
+def test_crawl_filters_edge_rows_before_their_shuffle(spark, sf_small, job):
+    df = job(spark, sf_small)
+    df.collect()
+    final = _plan(df).split("== Initial Plan ==")[0].splitlines()
+    scans = [i for i, line in enumerate(final) if "follow_edges.parquet" in line]
+    assert scans
+    for i in scans:
+        above = final[:i][::-1]
+        shuffle = next(n for n, line in enumerate(above) if "Exchange hashpartitioning" in line)
+        assert any("LeftSemi" in line for line in above[:shuffle]), "\n".join(final)
