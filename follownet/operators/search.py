@@ -12,6 +12,12 @@ Spark broadcasts when its size estimate is under the broadcast threshold.
 Only matching (keyword, post, token) rows leave the stage; they are counted
 per (keyword, post) with a partial aggregate. No keyword is ever compared
 with every post in a nested loop.
+
+Over raw post fetches (``search_fetches``, ``fetch_records``) the match runs
+on every fetch inside the scan stage, and a match counts only when it comes
+from the post's newest fetch, found from a narrow (status_id, fetched_at)
+aggregate. Post text is never shuffled; only matched rows and fetch keys
+are.
 """
 
 from __future__ import annotations
@@ -33,24 +39,57 @@ def keyword_terms(search_terms: DataFrame) -> DataFrame:
             .select("keyword", "tokens", F.size("tokens").alias("n_tokens")))
 
 
+def _token_hits(terms: DataFrame, rows: DataFrame, keys: list[str], copies: bool) -> DataFrame:
+    """(keyword, *keys) of rows whose tokens include every token of the keyword.
+
+    ``rows`` has ``keys`` and ``text``. When rows may repeat (``copies``),
+    distinct tokens are counted, so two copies of one fetch count once.
+    """
+    kt = (terms.where(F.col("n_tokens") > 0)
+          .select("keyword", "n_tokens", F.explode("tokens").alias("token")))
+    pt = rows.select(*keys, F.explode(word_tokens(F.col("text"))).alias("token"))
+    hit_count = F.count_distinct("token") if copies else F.count(F.lit(1))
+    return (pt.join(kt, "token")
+            .groupBy("keyword", "n_tokens", *keys)
+            .agg(hit_count.alias("_hits"))
+            .where(F.col("_hits") == F.col("n_tokens"))
+            .select("keyword", *keys))
+
+
 def search_statuses(terms: DataFrame, posts: DataFrame, profiles: DataFrame) -> DataFrame:
     """(keyword, status_id, user_id) for every eligible post matching a keyword.
 
     ``terms`` comes from ``keyword_terms``; ``posts`` is the clean post table
     (one row per status_id), so a token is counted once per post.
     """
-    kt = (terms.where(F.col("n_tokens") > 0)
-          .select("keyword", "n_tokens", F.explode("tokens").alias("token")))
-    pt = posts.select("status_id", "user_id",
-                      F.explode(word_tokens(F.col("text"))).alias("token"))
-    hits = (pt.join(kt, "token")
-            .groupBy("keyword", "n_tokens", "status_id", "user_id")
-            .agg(F.count(F.lit(1)).alias("_hits"))
-            .where(F.col("_hits") == F.col("n_tokens")))
+    hits = _token_hits(terms, posts, ["status_id", "user_id"], copies=False)
     return (hits.join(readable_authors(profiles), "user_id", "left_semi")
             .select("keyword", "status_id", "user_id"))
 
 
+def newest_fetches(raw_posts: DataFrame) -> DataFrame:
+    """(status_id, fetched_at) of each post's newest fetch: a narrow aggregate."""
+    return raw_posts.groupBy("status_id").agg(F.max("fetched_at").alias("fetched_at"))
+
+
+def search_fetches(terms: DataFrame, raw_posts: DataFrame, profiles: DataFrame) -> DataFrame:
+    """(keyword, status_id, user_id, fetched_at): ``search_statuses`` over raw fetches.
+
+    Equal to ``search_statuses`` over the clean post table: a post matches
+    by the text of its newest fetch, and user_id is that fetch's author.
+    Every fetch is tokenized and matched in the scan stage; matches of older
+    fetches are dropped by joining on the newest fetch time per post (on
+    status_id alone, so the aggregate's partitioning serves the join).
+    """
+    rows = raw_posts.select("status_id", F.col("author.id").alias("user_id"), "fetched_at", "text")
+    hits = _token_hits(terms, rows, ["status_id", "user_id", "fetched_at"], copies=True)
+    newest = newest_fetches(raw_posts).withColumnRenamed("fetched_at", "_newest")
+    current = (hits.join(newest, "status_id")
+               .where(F.col("fetched_at") == F.col("_newest")).drop("_newest"))
+    return (current.join(readable_authors(profiles), "user_id", "left_semi")
+            .select("keyword", "status_id", "user_id", "fetched_at"))
+
+
 def cursor_bounds(terms: DataFrame, cursors: DataFrame) -> DataFrame:
     """(keyword, max_id): the smallest saved bound applying to each keyword.
 
@@ -110,6 +149,21 @@ def search_records(matches: DataFrame, posts: DataFrame, profiles: DataFrame) ->
                     escape_text(F.col("source")).alias("source"), "mention_count"))
 
 
+def fetch_records(matches: DataFrame, raw_posts: DataFrame, profiles: DataFrame) -> DataFrame:
+    """``search_records`` for matches from ``search_fetches``, reading the raw fetches.
+
+    Only the matched fetches (status_id, fetched_at) are read from the raw
+    post rows, one copy each; store small match sets first so that Spark
+    broadcasts them into the post scan.
+    """
+    keys = matches.select("status_id", "fetched_at").distinct()
+    fetched = (raw_posts.join(keys, ["status_id", "fetched_at"], "left_semi")
+               .dropDuplicates(["status_id"])
+               .select("status_id", "text", "source", "retweet_count",
+                       F.coalesce(F.size("mentions"), F.lit(0)).cast("int").alias("mention_count")))
+    return search_records(matches, fetched, profiles)
+
+
 def keyword_author_reach(matches: DataFrame, rsd: float = 0.01) -> DataFrame:
     """(keyword, authors, posts): estimated distinct authors, exact post count.
 

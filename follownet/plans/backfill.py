@@ -106,5 +106,5 @@ def keyword_backfill_until_exhausted(spark: SparkSession, base_dir: str,
                                      out_dir: str | None = None) -> DataFrame:
     """(keyword, status_id, round) of every eligible match over all rounds."""
     t = CrawlTables(spark, base_dir)
-    matches = search.search_statuses(search.keyword_terms(t.search_terms), t.posts, t.profiles)
+    matches = search.search_fetches(search.keyword_terms(t.search_terms), t.raw_posts, t.profiles)
     return backfill(matches, out_dir or fresh_dir(spark, "keyword_backfill"), limit)

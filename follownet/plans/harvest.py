@@ -24,12 +24,13 @@ from follownet.sources import CrawlTables
 
 
 def _matches(t: CrawlTables) -> DataFrame:
-    return search.search_statuses(search.keyword_terms(t.search_terms), t.posts, t.profiles)
+    """(keyword, status_id, user_id, fetched_at) of every eligible match, from raw fetches."""
+    return search.search_fetches(search.keyword_terms(t.search_terms), t.raw_posts, t.profiles)
 
 
 def search_statuses(spark: SparkSession, base_dir: str) -> DataFrame:
     """(keyword, status_id, user_id): every eligible match, no limit."""
-    return _matches(CrawlTables(spark, base_dir))
+    return _matches(CrawlTables(spark, base_dir)).select("keyword", "status_id", "user_id")
 
 
 def newest_matches(spark: SparkSession, base_dir: str, limit: int = DEFAULT_SEARCH_LIMIT,
@@ -46,10 +47,17 @@ def search_checkpoint(spark: SparkSession, base_dir: str,
         search.newest_matches(_matches(CrawlTables(spark, base_dir)), limit))
 
 
-def search_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Seven-field records of every eligible match, no limit."""
+def search_records(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Seven-field records of every eligible match, no limit.
+
+    The matches are stored first (under ``out_dir`` or a fresh work folder),
+    so their true size decides whether they are broadcast into the scan that
+    reads the matched fetches' text.
+    """
     t = CrawlTables(spark, base_dir)
-    return search.search_records(_matches(t), t.posts, t.profiles)
+    path = out_dir or fresh_dir(spark, "search_matches")
+    _matches(t).write.mode("overwrite").parquet(path)
+    return search.fetch_records(spark.read.parquet(path), t.raw_posts, t.profiles)
 
 
 def keyword_author_reach(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -79,21 +87,26 @@ class HarvestResult:
     lines_dir: str          # quoted lines, one sub-folder per keyword slug
 
 
-def harvest(terms: DataFrame, posts: DataFrame, profiles: DataFrame, out_dir: str,
+def harvest(terms: DataFrame, raw_posts: DataFrame, profiles: DataFrame, out_dir: str,
             limit: int = DEFAULT_SEARCH_LIMIT, cursors: DataFrame | None = None) -> HarvestResult:
     """Run one harvest of ``limit`` per keyword and store its outputs.
 
-    ``terms`` are raw search terms (``keyword`` column), ``cursors`` saved
-    positions (keyword, max_id) from an earlier run or none. Records are
+    ``terms`` are raw search terms (``keyword`` column), ``raw_posts`` the
+    raw post fetches, ``cursors`` saved positions (keyword, max_id) from an
+    earlier run or none. The harvested matches are stored first under
+    ``out_dir/top``: read back, their true (small) size lets Spark broadcast
+    them into the scan that reads the matched fetches' text. Records are
     written once as Parquet under ``out_dir/records``; the quoted lines and
     the new positions are derived from that stored copy, so the search runs
     a single time however many outputs are produced.
     """
-    spark = posts.sparkSession
+    spark = raw_posts.sparkSession
     kw = search.keyword_terms(terms)
     bounds = search.cursor_bounds(kw, cursors) if cursors is not None else None
-    top = search.newest_matches(search.search_statuses(kw, posts, profiles), limit, bounds=bounds)
-    records = search.search_records(top, posts, profiles)
+    top = search.newest_matches(search.search_fetches(kw, raw_posts, profiles), limit,
+                                bounds=bounds)
+    top.write.mode("overwrite").parquet(f"{out_dir}/top")
+    records = search.fetch_records(spark.read.parquet(f"{out_dir}/top"), raw_posts, profiles)
     records.write.mode("overwrite").parquet(f"{out_dir}/records")
     stored = spark.read.parquet(f"{out_dir}/records")
 
@@ -115,7 +128,7 @@ def keyword_harvest(spark: SparkSession, base_dir: str, limit: int = DEFAULT_SEA
     """First harvest of every keyword; returns its records."""
     t = CrawlTables(spark, base_dir)
     out = out_dir or fresh_dir(spark, "keyword_harvest")
-    return harvest(t.search_terms, t.posts, t.profiles, out, limit).records
+    return harvest(t.search_terms, t.raw_posts, t.profiles, out, limit).records
 
 
 def keyword_harvest_resume(spark: SparkSession, base_dir: str, limit: int = DEFAULT_SEARCH_LIMIT,
@@ -123,7 +136,8 @@ def keyword_harvest_resume(spark: SparkSession, base_dir: str, limit: int = DEFA
     """Harvest continuing from the saved positions in ``search_cursors``."""
     t = CrawlTables(spark, base_dir)
     out = out_dir or fresh_dir(spark, "keyword_harvest_resume")
-    return harvest(t.search_terms, t.posts, t.profiles, out, limit, cursors=t.search_cursors).records
+    return harvest(t.search_terms, t.raw_posts, t.profiles, out, limit,
+                   cursors=t.search_cursors).records
 
 
 def write_search_records(spark: SparkSession, base_dir: str, limit: int = DEFAULT_SEARCH_LIMIT,
@@ -131,5 +145,5 @@ def write_search_records(spark: SparkSession, base_dir: str, limit: int = DEFAUL
     """(slug, line): the quoted lines of a first harvest, as read back."""
     t = CrawlTables(spark, base_dir)
     out = out_dir or fresh_dir(spark, "write_search_records")
-    result = harvest(t.search_terms, t.posts, t.profiles, out, limit)
+    result = harvest(t.search_terms, t.raw_posts, t.profiles, out, limit)
     return text_sink.read_search_lines(spark, result.lines_dir)

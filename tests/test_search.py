@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+
+import pytest
 from pyspark.sql import functions as F
 
 from follownet.operators import search
@@ -25,14 +28,14 @@ def test_matches_need_every_token_and_an_unprotected_author(spark, hand_dir):
 def test_resumed_harvests_have_no_gap_or_overlap(spark, hand_dir, tmp_path):
     t = CrawlTables(spark, hand_dir)
     terms = t.search_terms.where(F.col("keyword") == "spark")
-    first = harvest.harvest(terms, t.posts, t.profiles, str(tmp_path / "a"), limit=2)
+    first = harvest.harvest(terms, t.raw_posts, t.profiles, str(tmp_path / "a"), limit=2)
     assert rows(first.records, "status_id") == [(104,), (106,)]
     assert rows(first.cursors, "keyword", "max_id") == [("spark", 103)]
-    second = harvest.harvest(terms, t.posts, t.profiles, str(tmp_path / "b"), limit=2,
+    second = harvest.harvest(terms, t.raw_posts, t.profiles, str(tmp_path / "b"), limit=2,
                              cursors=first.cursors)
     assert rows(second.records, "status_id") == [(101,), (102,)]
     assert rows(second.cursors, "keyword", "max_id") == [("spark", 100)]
-    third = harvest.harvest(terms, t.posts, t.profiles, str(tmp_path / "c"), limit=2,
+    third = harvest.harvest(terms, t.raw_posts, t.profiles, str(tmp_path / "c"), limit=2,
                             cursors=second.cursors)
     assert third.records.count() == 0
     assert rows(third.cursors, "keyword", "max_id") == [("spark", 100)]
@@ -40,16 +43,16 @@ def test_resumed_harvests_have_no_gap_or_overlap(spark, hand_dir, tmp_path):
 
 def test_two_resumes_of_k_equal_one_run_of_2k(spark, hand_dir, tmp_path):
     t = CrawlTables(spark, hand_dir)
-    one = harvest.harvest(t.search_terms, t.posts, t.profiles, str(tmp_path / "one"), limit=4)
-    a = harvest.harvest(t.search_terms, t.posts, t.profiles, str(tmp_path / "a"), limit=2)
-    b = harvest.harvest(t.search_terms, t.posts, t.profiles, str(tmp_path / "b"), limit=2,
+    one = harvest.harvest(t.search_terms, t.raw_posts, t.profiles, str(tmp_path / "one"), limit=4)
+    a = harvest.harvest(t.search_terms, t.raw_posts, t.profiles, str(tmp_path / "a"), limit=2)
+    b = harvest.harvest(t.search_terms, t.raw_posts, t.profiles, str(tmp_path / "b"), limit=2,
                         cursors=a.cursors)
     assert rows(one.records) == sorted(rows(a.records) + rows(b.records))
 
 
 def test_records_and_lines(spark, hand_dir, tmp_path):
     t = CrawlTables(spark, hand_dir)
-    out = harvest.harvest(t.search_terms, t.posts, t.profiles, str(tmp_path / "h"), limit=500)
+    out = harvest.harvest(t.search_terms, t.raw_posts, t.profiles, str(tmp_path / "h"), limit=500)
     rec = {(r["keyword"], r["status_id"]): r for r in out.records.collect()}
     assert rec[("spark", 102)]["text"] == "say 'spark'\\nnow\\tplease"
     assert rec[("spark", 104)]["retweet_count"] == 0
@@ -80,3 +83,14 @@ def test_backfill_rounds_match_brute_force_and_resume(spark, hand_dir, tmp_path)
 def test_author_reach_estimate(spark, hand_dir):
     _, m = _matches(spark, hand_dir)
     assert rows(search.keyword_author_reach(m)) == [("spark", 3, 4), ("spark meetup", 2, 2)]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_matching_raw_fetches_equals_matching_clean_posts(spark, data_root, folder):
+    t = CrawlTables(spark, os.path.join(data_root, folder))
+    kw = search.keyword_terms(t.search_terms)
+    clean = search.search_statuses(kw, t.posts, t.profiles)
+    raw = search.search_fetches(kw, t.raw_posts, t.profiles)
+    assert rows(raw.drop("fetched_at")) == rows(clean) and rows(clean)
+    assert (rows(search.fetch_records(raw, t.raw_posts, t.profiles))
+            == rows(search.search_records(clean, t.posts, t.profiles)))
