@@ -62,7 +62,8 @@ def run_ego_crawl(tables: CrawlTables, out_dir: str, max_followers: int = DEFAUL
                     f"{out_dir}/adjacency_blocks")
     text_sink.write_blocks(blocks, adjacency_dir, mode)
     statuses_dir = f"{out_dir}/statuses_txt"
-    status_lines = _store(status_lines_of(posts, t.posts), f"{out_dir}/status_lines")
+    status_lines = _store(status_lines_of(posts, t.current_posts_of(posts, f"{out_dir}/fetches")),
+                          f"{out_dir}/status_lines")
     text_sink.write_status_records(status_lines, statuses_dir, mode)
 
     n_posts = posts.select("user_id", "status_id").distinct().groupBy("user_id").agg(
@@ -122,7 +123,9 @@ def write_status_records(spark: SparkSession, base_dir: str, out_dir: str | None
     out = out_dir or fresh_dir(spark, "write_status_records")
     accepted = stored_seeds(t)
     net = EgoNetwork(accepted, t.crawl_profiles, t.graph)
-    collected = timelines.universe_timelines(net.universe, t.posts, t.crawl_profiles, limit)
-    lines = _store(status_lines_of(collected, t.posts), f"{out}/lines")
+    collected = _store(timelines.universe_timelines(net.universe, t.posts, t.crawl_profiles, limit),
+                       f"{out}/collected")
+    lines = _store(status_lines_of(collected, t.current_posts_of(collected, f"{out}/fetches")),
+                   f"{out}/lines")
     text_sink.write_status_records(lines, f"{out}/text")
     return lines

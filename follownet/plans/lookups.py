@@ -125,7 +125,7 @@ def user_timeline_job(spark: SparkSession, base_dir: str,
                  .where(F.col("user_id").isNotNull()).select("user_id").distinct())
     ranked = timelines.timelines(t.posts, t.profiles, limit, authors=requested)
     names = t.profiles.select("user_id", "screen_name")
-    text = t.posts.select("status_id", "text")
+    text = t.current_posts_of(ranked).select("status_id", "text")
     return (ranked.join(text, "status_id").join(names, "user_id")
             .select("user_id", "status_id",
                     post_label(F.col("screen_name"), F.col("text")).alias("label"),

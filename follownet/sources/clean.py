@@ -19,7 +19,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from follownet.session import ensure_skew_safe_shuffles
+from follownet.session import ensure_skew_safe_shuffles, fresh_dir
 from follownet.sources.raw import read_table
 
 
@@ -204,6 +204,23 @@ class CrawlTables:
     def posts(self) -> DataFrame:
         return current_posts(self.raw_posts)
 
+    def current_posts_of(self, wanted: DataFrame, path: str | None = None) -> DataFrame:
+        """Current posts (as ``current_posts``) of the status_ids in ``wanted``.
+
+        The newest fetch time of each wanted post comes from the narrow
+        (status_id, fetched_at) reduction of all fetches; those keys are
+        written to ``path`` (default: a fresh work folder) and read back, so
+        their true size lets Spark broadcast them into the raw post scan.
+        Only the wanted posts' text leaves the scan; the text of the other
+        posts is never shuffled.
+        """
+        keys = (self.posts.select("status_id", "fetched_at")
+                .join(wanted.select("status_id").distinct(), "status_id", "left_semi"))
+        target = path or fresh_dir(self.spark, "post_fetches")
+        keys.write.mode("overwrite").parquet(target)
+        stored = self.spark.read.parquet(target)
+        return current_posts(self.raw_posts.join(stored, ["status_id", "fetched_at"], "left_semi"))
+
     @cached_property
     def seed_requests(self) -> DataFrame:
         return self.raw("seed_requests")
