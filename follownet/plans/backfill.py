@@ -6,9 +6,13 @@ result assigns every match to exactly one round: round r holds ranks
 ``limit*(r-1)+1 .. limit*r`` by descending status_id.
 
 Running one Spark job per round would cost one pass over the matches per
-round. Instead each pass computes a block of consecutive rounds at once
-(8 in the first pass, doubling after), writes them with their resume
-positions, and only keywords whose block was full go on to the next pass.
+round. Instead each pass computes a block of consecutive rounds at once,
+writes them with their resume positions, and only keywords whose block was
+full go on to the next pass. By default a pass's block is sized from the
+data: one more round than the keyword with the most remaining matches
+needs, found with one scalar aggregate over the stored matches, so a run
+normally finishes in one pass. A fixed first block (doubling in later
+passes) can be given instead.
 A keyword is a naturally hot key, and a block is larger than the limit Spark
 cuts per task before a shuffle, so the ranks come from ``ranked_within``,
 which numbers a hot keyword's matches across many tasks. The stored state is
@@ -36,9 +40,6 @@ from follownet.session import fresh_dir
 from follownet.sinks.paths import exists
 from follownet.sources import CrawlTables
 
-FIRST_PASS_ROUNDS = 8
-
-
 def _saved_passes(spark: SparkSession, out_dir: str) -> DataFrame | None:
     path = f"{out_dir}/cursors"
     if not exists(spark, path):
@@ -46,10 +47,19 @@ def _saved_passes(spark: SparkSession, out_dir: str) -> DataFrame | None:
     return spark.read.schema("keyword string, round int, max_id bigint, n bigint, pass int").parquet(path)
 
 
+def _rounds_needed(candidates: DataFrame, limit: int) -> int:
+    """One more round than the keyword with the most candidate matches needs."""
+    most = (candidates.groupBy("keyword").agg(F.count(F.lit(1)).alias("_n"))
+            .agg(F.max("_n")).first()[0]) or 0
+    return -(-most // limit) + 1
+
+
 def backfill(matches: DataFrame, out_dir: str, limit: int = DEFAULT_SEARCH_LIMIT,
-             first_pass_rounds: int = FIRST_PASS_ROUNDS, max_passes: int | None = None) -> DataFrame:
+             first_pass_rounds: int | None = None, max_passes: int | None = None) -> DataFrame:
     """Assign every match (keyword, status_id) to its harvest round; resumable.
 
+    ``first_pass_rounds`` fixes the first pass's block of rounds (doubling
+    in later passes); by default each block covers all remaining matches.
     ``max_passes`` stops the run early (the saved state stays valid); call
     again with the same ``out_dir`` to continue. Returns (keyword,
     status_id, round) of every round written so far.
@@ -74,7 +84,10 @@ def backfill(matches: DataFrame, out_dir: str, limit: int = DEFAULT_SEARCH_LIMIT
                     .select("keyword", F.col("round").alias("_r0"), F.col("max_id").alias("_b")))
             candidates = (stored.join(last, "keyword")
                           .where(F.col("status_id") <= F.col("_b")).drop("_b"))
-        block = first_pass_rounds * (2 ** pass_no)
+        if first_pass_rounds is None:
+            block = _rounds_needed(candidates, limit)
+        else:
+            block = first_pass_rounds * (2 ** pass_no)
         ranked = (ranked_within(candidates, "keyword", [F.col("status_id").desc()], "_rank")
                   .where(F.col("_rank") <= F.lit(limit * block))
                   .select("keyword", "status_id",

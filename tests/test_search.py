@@ -78,6 +78,9 @@ def test_backfill_rounds_match_brute_force_and_resume(spark, hand_dir, tmp_path)
     for kw, ids in {"spark": [106, 104, 102, 101], "spark meetup": [106, 101]}.items():
         expected += [(kw, sid, i + 1) for i, sid in enumerate(ids)]
     assert done == sorted(expected)
+    sized = backfill.backfill(m, str(tmp_path / "sized"), limit=1)
+    assert rows(sized) == sorted(expected)
+    assert sorted(os.listdir(tmp_path / "sized" / "rounds")) == ["pass=0"]
 
 
 def test_author_reach_estimate(spark, hand_dir):
