@@ -124,12 +124,16 @@ class FollowEdges:
     def from_accounts(self, accounts: DataFrame, col: str) -> DataFrame:
         """Clean edges whose src_id is a value of ``accounts[col]``."""
         keys = accounts.select(F.col(col).alias("src_id"))
-        return self._reduced(self.rows.join(keys, "src_id", "left_semi"))
+        return self._reduced(self._semi(keys, "src_id"))
 
     def to_accounts(self, accounts: DataFrame, col: str) -> DataFrame:
         """Clean edges whose dst_id is a value of ``accounts[col]``."""
         keys = accounts.select(F.col(col).alias("dst_id"))
-        return self._reduced(self.rows.join(keys, "dst_id", "left_semi"))
+        return self._reduced(self._semi(keys, "dst_id"))
+
+    def _semi(self, keys: DataFrame, key: str) -> DataFrame:
+        """Rows whose ``key`` is among ``keys``, columns in their original order."""
+        return self.rows.join(keys, key, "left_semi").select(*self.rows.columns)
 
 
 def current_posts(posts: DataFrame) -> DataFrame:

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark.sql import functions as F
+
 from follownet.operators import search, seeds
 from follownet.operators.graph import EgoNetwork
-from follownet.sources import (CrawlTables, crawl_profiles, current_posts, current_profiles,
+from follownet.sources import (CrawlTables, FollowEdges, crawl_profiles, current_posts,
+                               current_profiles,
                                edge_list, followee_list_edges, read_followee_lists,
                                read_json_table)
 from tests.conftest import rows
@@ -61,3 +64,19 @@ def test_followee_lists_explode_in_list_order(spark, tmp_path):
     read = read_followee_lists(spark, str(tmp_path / "lists"))
     assert rows(edge_list(read)) == [
         (1, 5, 0, t0), (1, 6, 1, t0), (1, 9, 2, t0), (2, 7, 0, t1), (2, 8, 1, t1)]
+
+
+def test_restricting_raw_edges_equals_restricting_the_edge_list(spark, data_root):
+    t = CrawlTables(spark, f"{data_root}/odd")
+    # Accounts that follow or are followed a lot, plus ids that occur nowhere.
+    accounts = (t.follow_edges.select(F.col("src_id").alias("user_id"))
+                .unionByName(t.follow_edges.select(F.col("dst_id").alias("user_id")))
+                .groupBy("user_id").count().orderBy(F.desc("count"), "user_id").limit(25)
+                .select("user_id")
+                .unionByName(spark.createDataFrame([(-1,), (10**15,)], "user_id bigint")))
+    raw, clean = FollowEdges(t.follow_edges, clean=False), FollowEdges.of(t.edges)
+    assert as_text(raw.from_accounts(accounts, "user_id")) == as_text(
+        clean.from_accounts(accounts, "user_id"))
+    assert as_text(raw.to_accounts(accounts, "user_id")) == as_text(
+        clean.to_accounts(accounts, "user_id"))
+    assert as_text(raw.all()) == as_text(t.edges)
