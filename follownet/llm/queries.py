@@ -11,7 +11,8 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from follownet.llm import (decontamination, language, packing, resampling, secret_scan, simhash, toxicity)
+from follownet.llm import (decontamination, language, licenses, line_rules, packing, repeated_text, resampling,
+                           secret_scan, simhash, toxicity)
 from follownet.llm.tables import fold, read
 
 SEQUENCE_LENGTH = 4096
@@ -56,6 +57,11 @@ def quality_sample(spark: SparkSession, base_dir: str) -> DataFrame:
     return resampling.importance_sample(docs, F.col("_good"), share).drop("text_hash")
 
 
+def without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What remains of every document without the strings of 400 bytes that occur more than once."""
+    return repeated_text.remove_repeats(read(spark, base_dir, "documents"), window=400).drop("kept")
+
+
 def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """(doc_id, held_out, score, predicted): how likely each document is toxic.
 
@@ -70,6 +76,17 @@ def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
                     (F.col("score") >= 0.5).cast("int").alias("predicted")))
 
 
+def cleaned_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Text measures of every document and whether it survives line-first cleaning."""
+    return line_rules.clean_lines(read(spark, base_dir, "documents").select("doc_id", "text")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def license_notices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(doc_id, license, similarity, first_line, end_line) for every licence notice in a document."""
+    return licenses.find_licenses(read(spark, base_dir, "documents"))
+
+
 def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """(doc_id, fingerprint, component_id) of every document."""
     return simhash.near_duplicates(read(spark, base_dir, "documents"), shingle_words=4, max_bits=4)

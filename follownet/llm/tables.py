@@ -14,16 +14,21 @@ from follownet.session import fresh_dir
 PACKAGE_ROOT = str(Path(__file__).resolve().parents[2])
 
 
-def read(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """The Parquet table ``<base_dir>/<name>.parquet``.
+def let_workers_import(spark: SparkSession) -> None:
+    """Have the session's Python workers look for this package where the driver found it.
 
-    From here on the session's Python workers also look for this package where
-    the driver found it, so a source checkout works without being installed.
+    A source checkout then works without being installed. On a cluster the
+    package has to be installed or shipped, as any other library.
     """
     environment = spark.sparkContext.environment
     known = environment.get("PYTHONPATH", "")
     if PACKAGE_ROOT not in known.split(os.pathsep):
         environment["PYTHONPATH"] = os.pathsep.join(filter(None, [PACKAGE_ROOT, known]))
+
+
+def read(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """The Parquet table ``<base_dir>/<name>.parquet``."""
+    let_workers_import(spark)
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
