@@ -9,9 +9,10 @@ those of its answer.
 The threshold loses nothing: a passage that holds the required share of an
 item's shingles lacks at most as many of its words as it lacks shingles, so the
 threshold is the item's score against itself less its heaviest words of that
-number. Search follows block-max WAND: each word has an upper bound over all
-items and over each block of items, passages whose bounds sum to less than the
-threshold are skipped unread, and only blocks whose bounds reach it are scored.
+number. Search follows block-max WAND: items lie in blocks, and each block has an
+upper bound for each of its rarer words and one for all common words together.
+The lists of common words, which are the long ones, are never read, and only
+blocks whose bounds for a passage sum to the threshold are scored.
 """
 
 from __future__ import annotations
@@ -20,14 +21,15 @@ import math
 import re
 from collections import Counter, defaultdict
 
-import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 K1, B = 1.2, 0.75
-BLOCK_ITEMS = 32
+BLOCK_ITEMS = 4
+#: The commonest words of an item are bounded together, up to this share of its threshold.
+COMMON_SHARE = 0.5
 WORD = re.compile(r"\w+")
 
 
@@ -57,38 +59,32 @@ class ItemIndex:
         mean = sum(sizes) / max(1, len(sizes))
         found_in = Counter(w for c in words for w in c)
         idf = {w: math.log(1 + (len(words) - n + 0.5) / (n + 0.5)) for w, n in found_in.items()}
-        self.term = {w: i for i, w in enumerate(idf)}
-        postings: dict[int, list[tuple[int, float]]] = defaultdict(list)
+        self.weights: list[dict[str, float]] = []
+        self.blocks: dict[str, dict[int, float]] = defaultdict(dict)
+        self.common = [0.0] * (len(words) // BLOCK_ITEMS + 1)
         for number, (counts, size) in enumerate(zip(words, sizes)):
             weight = {w: idf[w] * n * (K1 + 1) / (n + K1 * (1 - B + B * size / mean)) for w, n in counts.items()}
             missing = sum(math.floor((1 - overlap) * len(s) + 1e-9) for s in self.items[number][1])
             least = sum(sorted(weight.values())[:max(1, len(weight) - missing)])
-            for w, x in weight.items():
-                postings[self.term[w]].append((number, x / least))
-        self.bound = np.zeros(len(idf) + 1)
-        self.postings, self.blocks = {}, {}
-        for t, entries in postings.items():
-            at, score = np.array([e[0] for e in entries]), np.array([e[1] for e in entries])
-            block, first = np.unique(at // BLOCK_ITEMS, return_index=True)
-            self.postings[t] = (at, score)
-            self.blocks[t] = (block, np.maximum.reduceat(score, first))
-            self.bound[t] = score.max()
-
-    def search(self, terms: list[int]) -> list[int]:
-        """Numbers of all items that a passage with these distinct words reaches the threshold of."""
-        bounds = np.zeros(len(self.items) // BLOCK_ITEMS + 1)
-        for t in terms:
-            block, top = self.blocks[t]
-            bounds[block] += top
-        promising = bounds >= 1 - 1e-9
-        if not promising.any():
-            return []
-        scores = np.zeros(len(self.items))
-        for t in terms:
-            at, score = self.postings[t]
-            use = promising[at // BLOCK_ITEMS]
-            scores[at[use]] += score[use]
-        return np.flatnonzero(scores >= 1 - 1e-9).tolist()
+            weight = {w: x / least for w, x in weight.items()}
+            self.weights.append(weight)
+            block, total = number // BLOCK_ITEMS, 0.0
+            for w in sorted(weight, key=lambda w: (-found_in[w], w)):
+                if total + weight[w] < COMMON_SHARE:
+                    total += weight[w]
+                else:
+                    self.blocks[w][block] = max(weight[w], self.blocks[w].get(block, 0.0))
+            self.common[block] = max(total, self.common[block])
+
+    def search(self, words: set[str]) -> list[int]:
+        """Numbers of all items whose threshold a passage with these words reaches."""
+        bounds: dict[int, float] = {}
+        for w in words & self.blocks.keys():
+            for block, top in self.blocks[w].items():
+                bounds[block] = bounds.get(block, self.common[block]) + top
+        return [number for block, bound in bounds.items() if bound >= 1 - 1e-9
+                for number in range(block * BLOCK_ITEMS, min((block + 1) * BLOCK_ITEMS, len(self.weights)))
+                if sum(x for w, x in self.weights[number].items() if w in words) >= 1 - 1e-9]
 
     def leaks(self, text: str | None) -> dict[int, float]:
         """Item number -> smallest overlap of its parts, for each item leaked in the text.
@@ -99,18 +95,10 @@ class ItemIndex:
         words = WORD.findall((text or "").lower())
         if not words or not self.items:
             return {}
-        get, none = self.term.get, len(self.term)
-        terms = np.fromiter((get(w, none) for w in words), np.int64, len(words))
         step = self.longest
-        sums = np.add.reduceat(self.bound[terms], np.arange(0, len(words), step))
-        sums[:-1] += sums[1:]
         found: dict[int, float] = {}
-        for k in np.flatnonzero(sums >= 1 - 1e-9).tolist():
-            here = np.unique(terms[k * step:(k + 2) * step])
-            here = here[here < none]
-            if self.bound[here].sum() < 1 - 1e-9:
-                continue
-            hits = self.search(here.tolist())
+        for k in range(max(1, -(-len(words) // step) - 1)):
+            hits = self.search(set(words[k * step:(k + 2) * step]))
             if hits:
                 seen = _shingles(words[k * step:(k + 2) * step], self.shingle_words)
                 passage = " " + " ".join(words[k * step:(k + 2) * step]) + " "
