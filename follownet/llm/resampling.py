@@ -117,40 +117,62 @@ def _kth_largest(keys: DataFrame, k: int) -> int | None:
     return known
 
 
+class Sampler:
+    """Weights and draws the documents of one corpus; see ``importance_sample``."""
+
+    def __init__(self, docs: DataFrame, is_target: F.Column, seed: int, id_col: str, text_col: str):
+        shared = docs.sparkSession.sparkContext.broadcast(learn_models(docs, is_target, text_col))
+
+        @F.arrow_udf("double")
+        def log_weight(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+            hashes = TokenHashes()
+            for texts, wanted in batches:
+                yield pa.array([shared.value.log_weight(t.as_py(), w.as_py(), hashes) for t, w in zip(texts, wanted)],
+                               pa.float64())
+
+        uniform = (F.pmod(F.xxhash64(F.lit(seed), id_col, text_col), F.lit(1 << 52)) + 0.5) / float(1 << 52)
+        self.noise = -F.log(-F.log(uniform))
+        self.log_weight = log_weight(F.col(text_col), is_target)
+
+    @staticmethod
+    def key(log_weight: F.Column, noise: F.Column) -> F.Column:
+        """What the draw orders documents by, as a whole number."""
+        return ((log_weight + noise) * KEY_STEPS).cast("long")
+
+
+def _least_key(scored: DataFrame, target_share: float, k: int | None) -> int | None:
+    """The key of the last document drawn; None if none is."""
+    k = math.ceil(target_share * scored.count()) if k is None else min(k, scored.count())
+    return _kth_largest(scored, k) if k > 0 else None
+
+
 def importance_sample(docs: DataFrame, is_target: F.Column, target_share: float, k: int | None = None,
                       seed: int = 0, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, text_hash, log_weight, kept) for each document; ``kept`` tells whether it was drawn.
+    """(id, log_weight, kept) for each document; ``kept`` tells whether it was drawn.
 
     ``is_target`` marks known documents of the wanted kind; null counts as
     false. ``target_share`` is the share of all documents that are of that kind.
-    ``k`` documents are drawn, by default that share of them. Documents tied at the last place are all drawn. Null and empty texts have
-    weight 1. ``text_hash`` tells rows with equal ids apart.
+    ``k`` documents are drawn, by default that share of them. Documents tied
+    at the last place are all drawn. Null and empty texts have weight 1.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(learn_models(docs, is_target, text_col))
-
-    @F.arrow_udf("double")
-    def log_weight(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        hashes = TokenHashes()
-        for texts, wanted in batches:
-            yield pa.array([shared.value.log_weight(t.as_py(), w.as_py(), hashes) for t, w in zip(texts, wanted)],
-                           pa.float64())
-
-    uniform = (F.pmod(F.xxhash64(F.lit(seed), "id", "text_hash"), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    weighted = docs.select(F.col(id_col).alias("id"), F.xxhash64(F.col(text_col)).alias("text_hash"),
-                           log_weight(F.col(text_col), is_target).alias("log_weight"))
-    scored = stored(weighted.withColumn(
-        "key", ((F.col("log_weight") - F.log(-F.log(uniform))) * KEY_STEPS).cast("long")), "weighted_documents")
-    if k is None:
-        k = math.ceil(target_share * scored.count())
-    least = _kth_largest(scored, k) if k > 0 else None
-    drawn = F.lit(k > 0) if least is None else F.col("key") >= least
-    return scored.select(F.col("id").alias(id_col), "text_hash", "log_weight", drawn.alias("kept"))
+    sampler = Sampler(docs, is_target, seed, id_col, text_col)
+    scored = stored(docs.select(F.col(id_col).alias("id"), sampler.log_weight.alias("log_weight"),
+                                sampler.noise.alias("noise"))
+                    .select("id", "log_weight", sampler.key(F.col("log_weight"), F.col("noise")).alias("key")),
+                    "weighted_documents")
+    least = _least_key(scored, target_share, k)
+    drawn = F.lit(False) if least is None else F.col("key") >= least
+    return scored.select(F.col("id").alias(id_col), "log_weight", drawn.alias("kept"))
 
 
 def keep_sample(docs: DataFrame, is_target: F.Column, target_share: float, k: int | None = None, seed: int = 0,
                 id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The drawn documents, with all columns that ``is_target`` doesn't need beside them."""
-    left_out = (importance_sample(docs, is_target, target_share, k, seed, id_col, text_col)
-                .where(~F.col("kept")).select(F.col(id_col).alias("_id"), F.col("text_hash").alias("_hash")).distinct())
-    same = docs[id_col].eqNullSafe(left_out["_id"]) & (F.xxhash64(docs[text_col]) == left_out["_hash"])
-    return docs.join(left_out, same, "left_anti")
+    """The documents that ``importance_sample`` draws, with all their columns.
+
+    Weights are computed once to find the last key drawn and again to filter
+    by it, which costs less than joining the texts with their weights.
+    """
+    sampler = Sampler(docs, is_target, seed, id_col, text_col)
+    key = sampler.key(sampler.log_weight, sampler.noise)
+    least = _least_key(stored(docs.select(key.alias("key")), "sampling_keys"), target_share, k)
+    return docs.where(F.lit(False) if least is None else key >= least)
