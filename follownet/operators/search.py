@@ -22,7 +22,7 @@ are.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from follownet.functions.text import escape_text, trim_ws, word_tokens
@@ -90,15 +90,20 @@ def search_fetches(terms: DataFrame, raw_posts: DataFrame, profiles: DataFrame)
             .select("keyword", "status_id", "user_id", "fetched_at"))
 
 
+def cursor_key(keyword: Column) -> Column:
+    """What a keyword and a saved position must share: the keyword trimmed, in lower case."""
+    return F.lower(trim_ws(keyword))
+
+
 def cursor_bounds(terms: DataFrame, cursors: DataFrame) -> DataFrame:
     """(keyword, max_id): the smallest saved bound applying to each keyword.
 
     A saved cursor applies to a keyword when both, trimmed and lower-cased,
     are equal; keywords without a cursor get no row.
     """
-    c = (cursors.select(F.lower(trim_ws(F.col("keyword"))).alias("_k"), "max_id")
+    c = (cursors.select(cursor_key(F.col("keyword")).alias("_k"), "max_id")
          .groupBy("_k").agg(F.min("max_id").alias("max_id")))
-    k = terms.select("keyword", F.lower(trim_ws(F.col("keyword"))).alias("_k"))
+    k = terms.select("keyword", cursor_key(F.col("keyword")).alias("_k"))
     return k.join(c, "_k").select("keyword", "max_id")
 
 

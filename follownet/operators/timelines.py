@@ -36,14 +36,14 @@ def timelines(posts: DataFrame, profiles: DataFrame, limit: int = CRAWL_TIMELINE
 
     Authors without a profile and protected authors are skipped. When
     ``authors`` (a ``user_id`` column) is given, only those authors are
-    ranked; the restriction is applied before ranking so that the shuffle
-    carries only their posts.
+    returned. Posts are ranked before authors are restricted: the per-author
+    limit then runs in every task before the shuffle, and a hot author's posts
+    never meet in one task.
     """
     readers = readable_authors(profiles)
     if authors is not None:
         readers = readers.join(authors.select("user_id").distinct(), "user_id", "left_semi")
-    candidate = posts.select("user_id", "status_id").join(readers, "user_id", "left_semi")
-    return newest_posts(candidate, limit)
+    return newest_posts(posts, limit).join(readers, "user_id", "left_semi")
 
 
 def universe_timelines(universe: DataFrame, posts: DataFrame, profiles: DataFrame,

@@ -56,12 +56,6 @@ def lookup_by_name(keys: DataFrame, profiles: DataFrame) -> DataFrame:
             .dropDuplicates(["batch_id", "user_id"]))
 
 
-# The query table is broadcast and tested against every profile in one pass
-# only while it has at most this many rows: that costs |queries| substring
-# tests per profile, about what exploding one profile's n-grams costs. A
-# larger table is matched through an n-gram equi-join instead.
-MAX_BROADCAST_QUERIES = 64
-
 # Longest n-gram used to find candidate profiles for a query.
 _GRAM = 3
 
@@ -119,27 +113,21 @@ def _match_by_grams(q: DataFrame, p: DataFrame) -> DataFrame:
 
 
 def search_users(queries: DataFrame, profiles: DataFrame,
-                 limit: int = DEFAULT_USER_SEARCH_LIMIT,
-                 max_broadcast_rows: int = MAX_BROADCAST_QUERIES) -> DataFrame:
+                 limit: int = DEFAULT_USER_SEARCH_LIMIT) -> DataFrame:
     """(query, user_id, rank): profiles matching each query, most-followed first.
 
     A profile matches when the trimmed query is a case-insensitive substring
     of its screen_name, name or description (nulls never match); empty
     queries match nothing. Rank orders by followers_count descending, then
-    user_id. When the query table is within ``max_broadcast_rows`` (checked
-    with a count of at most that many rows) it is broadcast and every
-    profile is tested against every query in one pass; a larger table is
-    matched through ``_match_by_grams``. The top ``limit`` per query is cut
+    user_id. Candidates come from an n-gram equi-join (``_match_by_grams``),
+    however many queries there are. The top ``limit`` per query is cut
     per map task before the shuffle.
     """
     q = (queries.select("query").distinct()
          .withColumn("_needle", F.lower(trim_ws(F.col("query"))))
          .where(F.col("_needle") != F.lit("")))
     p = _profile_text(profiles)
-    if q.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
-        matched = p.join(F.broadcast(q), _hit())
-    else:
-        matched = _match_by_grams(q, p)
+    matched = _match_by_grams(q, p)
     w = Window.partitionBy("query").orderBy(F.col("followers_count").desc(), F.col("user_id").asc())
     return (matched.select("query", "user_id", F.row_number().over(w).alias("rank"))
             .where(F.col("rank") <= F.lit(limit)))

@@ -5,113 +5,69 @@ previous round's oldest one; a keyword stops after an empty round. The
 result assigns every match to exactly one round: round r holds ranks
 ``limit*(r-1)+1 .. limit*r`` by descending status_id.
 
-Running one Spark job per round would cost one pass over the matches per
-round. Instead each pass computes a block of consecutive rounds at once,
-writes them with their resume positions, and only keywords whose block was
-full go on to the next pass. By default a pass's block is sized from the
-data: one more round than the keyword with the most remaining matches
-needs, found with one scalar aggregate over the stored matches, so a run
-normally finishes in one pass. A fixed first block (doubling in later
-passes) can be given instead.
-A keyword is a naturally hot key, and a block is larger than the limit Spark
-cuts per task before a shuffle, so the ranks come from ``ranked_within``,
-which numbers a hot keyword's matches across many tasks. The stored state is
+The matches are ranked once and stored with their round. Rounds are then
+written in groups, each committed with its resume positions before the next
+begins. Groups double in size, so a keyword with very many rounds takes few
+jobs, and progress is saved early and often. A keyword is a naturally hot key;
+``ranked_within`` numbers its matches across many tasks. The stored state is
 what makes the job restartable:
 
-* ``matches``: all eligible matches, searched and stored once;
-* ``rounds/pass=P``: (keyword, status_id, round) found by pass P;
-* ``cursors/pass=P``: per keyword and round, the next bound ``max_id`` and
-  the round's size ``n``, saved when the pass's rounds are written.
+* ``ranks``: (keyword, status_id, round) of every eligible match;
+* ``rounds/until=R``: the matches of the group of rounds that ends with R;
+* ``cursors/until=R``: per keyword and round of the group, the next bound
+  ``max_id`` and the round's size ``n``. Written last, it commits the group.
 
-A restarted run reads the saved positions and continues with the next pass;
-a pass that stopped halfway is redone and overwrites its own folders, so no
-match is lost or written twice.
+A restarted run continues after the last committed group. A group that stopped
+halfway is redone and overwrites its own folders, so no match is lost or
+written twice.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from follownet.operators import search
 from follownet.operators.ranking import ranked_within
 from follownet.operators.search import DEFAULT_SEARCH_LIMIT
 from follownet.session import fresh_dir
-from follownet.sinks.paths import exists
+from follownet.sinks.paths import committed_folders, exists
 from follownet.sources import CrawlTables
 
-def _saved_passes(spark: SparkSession, out_dir: str) -> DataFrame | None:
-    path = f"{out_dir}/cursors"
-    if not exists(spark, path):
-        return None
-    return spark.read.schema("keyword string, round int, max_id bigint, n bigint, pass int").parquet(path)
-
-
-def _rounds_needed(candidates: DataFrame, limit: int) -> int:
-    """One more round than the keyword with the most candidate matches needs."""
-    most = (candidates.groupBy("keyword").agg(F.count(F.lit(1)).alias("_n"))
-            .agg(F.max("_n")).first()[0]) or 0
-    return -(-most // limit) + 1
-
 
 def backfill(matches: DataFrame, out_dir: str, limit: int = DEFAULT_SEARCH_LIMIT,
-             first_pass_rounds: int | None = None, max_passes: int | None = None) -> DataFrame:
+             first_pass_rounds: int = 8, max_passes: int | None = None) -> DataFrame:
     """Assign every match (keyword, status_id) to its harvest round; resumable.
 
-    ``first_pass_rounds`` fixes the first pass's block of rounds (doubling
-    in later passes); by default each block covers all remaining matches.
-    ``max_passes`` stops the run early (the saved state stays valid); call
-    again with the same ``out_dir`` to continue. Returns (keyword,
-    status_id, round) of every round written so far.
+    The first group has ``first_pass_rounds`` rounds and each later one twice
+    as many. ``max_passes`` stops the run after that many groups (the saved
+    state stays valid); call again with the same ``out_dir`` to continue.
+    Returns (keyword, status_id, round) of every committed round.
     """
     spark = matches.sparkSession
-    stored_path = f"{out_dir}/matches"
-    if not exists(spark, f"{stored_path}/_SUCCESS"):
-        matches.select("keyword", "status_id").write.mode("overwrite").parquet(stored_path)
-    stored = spark.read.parquet(stored_path)
-
+    ranks_path = f"{out_dir}/ranks"
+    if not exists(spark, f"{ranks_path}/_SUCCESS"):
+        (ranked_within(matches.select("keyword", "status_id"), "keyword", [F.col("status_id").desc()], "_rank")
+         .select("keyword", "status_id", F.ceil(F.col("_rank") / F.lit(limit)).cast("int").alias("round"))
+         .write.mode("overwrite").parquet(ranks_path))
+    ranks = spark.read.parquet(ranks_path)
+    last_round = ranks.agg(F.max("round")).first()[0] or 0
+
+    done = sorted(int(r) for r in committed_folders(spark, f"{out_dir}/cursors", "until="))
     passes_run = 0
-    while max_passes is None or passes_run < max_passes:
-        saved = _saved_passes(spark, out_dir)
-        if saved is None:
-            pass_no, candidates = 0, stored.select("keyword", "status_id",
-                                                   F.lit(0).alias("_r0"))
-        else:
-            pass_no = saved.agg(F.max("pass")).first()[0] + 1
-            last = (saved.withColumn("_k", F.row_number().over(
-                        Window.partitionBy("keyword").orderBy(F.col("round").desc())))
-                    .where((F.col("_k") == 1) & (F.col("n") == F.lit(limit)))
-                    .select("keyword", F.col("round").alias("_r0"), F.col("max_id").alias("_b")))
-            candidates = (stored.join(last, "keyword")
-                          .where(F.col("status_id") <= F.col("_b")).drop("_b"))
-        if first_pass_rounds is None:
-            block = _rounds_needed(candidates, limit)
-        else:
-            block = first_pass_rounds * (2 ** pass_no)
-        ranked = (ranked_within(candidates, "keyword", [F.col("status_id").desc()], "_rank")
-                  .where(F.col("_rank") <= F.lit(limit * block))
-                  .select("keyword", "status_id",
-                          (F.col("_r0") + F.ceil(F.col("_rank") / F.lit(limit)))
-                          .cast("int").alias("round")))
-        ranked.write.mode("overwrite").parquet(f"{out_dir}/rounds/pass={pass_no}")
-        written = spark.read.parquet(f"{out_dir}/rounds/pass={pass_no}")
-        cursors = (written.groupBy("keyword", "round")
-                   .agg((F.min("status_id") - 1).alias("max_id"),
-                        F.count(F.lit(1)).alias("n")))
-        cursors.write.mode("overwrite").parquet(f"{out_dir}/cursors/pass={pass_no}")
+    while (done[-1] if done else 0) < last_round and (max_passes is None or passes_run < max_passes):
+        after = done[-1] if done else 0
+        until = after + first_pass_rounds * 2 ** len(done)
+        group = f"{out_dir}/rounds/until={until}"
+        ranks.where((F.col("round") > after) & (F.col("round") <= until)).write.mode("overwrite").parquet(group)
+        (spark.read.parquet(group).groupBy("keyword", "round")
+         .agg((F.min("status_id") - 1).alias("max_id"), F.count(F.lit(1)).alias("n"))
+         .write.mode("overwrite").parquet(f"{out_dir}/cursors/until={until}"))
+        done.append(until)
         passes_run += 1
-        more = (spark.read.parquet(f"{out_dir}/cursors/pass={pass_no}")
-                .groupBy("keyword").agg(F.max("round").alias("r"), F.max_by("n", "round").alias("n"))
-                .join(written.groupBy("keyword").agg(F.min("round").alias("r_first")), "keyword")
-                .where((F.col("n") == F.lit(limit))
-                       & (F.col("r") - F.col("r_first") + 1 == F.lit(block)))
-                .limit(1).count())
-        if more == 0:
-            break
-    if not exists(spark, f"{out_dir}/rounds"):
-        return stored.limit(0).select("keyword", "status_id", F.lit(0).alias("round"))
-    return (spark.read.schema("keyword string, status_id bigint, round int, pass int")
-            .parquet(f"{out_dir}/rounds").select("keyword", "status_id", "round"))
+    if not done:
+        return ranks.limit(0)
+    return spark.read.schema(ranks.schema).parquet(*[f"{out_dir}/rounds/until={until}" for until in done])
 
 
 def keyword_backfill_until_exhausted(spark: SparkSession, base_dir: str,

@@ -52,7 +52,7 @@ def run_ego_crawl(tables: CrawlTables, out_dir: str, max_followers: int = DEFAUL
     net = EgoNetwork(accepted, t.crawl_profiles, t.graph, max_followers, fanout).materialized(
         lambda df, name: _store(df, f"{out_dir}/{name}"))
     universe = _store(net.universe, f"{out_dir}/universe")
-    posts = _store(timelines.universe_timelines(universe, t.posts, t.crawl_profiles, limit),
+    posts = _store(timelines.timelines(t.posts, t.crawl_profiles, limit, authors=universe),
                    f"{out_dir}/posts")
 
     friends_dir = f"{out_dir}/friends_txt"
@@ -66,8 +66,7 @@ def run_ego_crawl(tables: CrawlTables, out_dir: str, max_followers: int = DEFAUL
                           f"{out_dir}/status_lines")
     text_sink.write_status_records(status_lines, statuses_dir, mode)
 
-    n_posts = posts.select("user_id", "status_id").distinct().groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("_n"))
+    n_posts = posts.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"))
     summary = _store(
         net.membership.join(n_posts, "user_id", "left")
         .select("seed_id", "user_id", "is_seed", "in_hop1", "is_friend", "in_hop2",
@@ -77,10 +76,9 @@ def run_ego_crawl(tables: CrawlTables, out_dir: str, max_followers: int = DEFAUL
 
 
 def status_lines_of(collected: DataFrame, posts: DataFrame) -> DataFrame:
-    """(user_id, status_id, line), one per post however many seeds reached it."""
-    distinct = collected.select("user_id", "status_id").distinct()
+    """(user_id, status_id, line) of the collected posts."""
     return text_sink.status_record_lines(
-        distinct.join(posts.select("status_id", "text"), "status_id"))
+        collected.select("user_id", "status_id").join(posts.select("status_id", "text"), "status_id"))
 
 
 def ego_network_crawl(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -123,7 +121,7 @@ def write_status_records(spark: SparkSession, base_dir: str, out_dir: str | None
     out = out_dir or fresh_dir(spark, "write_status_records")
     accepted = stored_seeds(t)
     net = EgoNetwork(accepted, t.crawl_profiles, t.graph)
-    collected = _store(timelines.universe_timelines(net.universe, t.posts, t.crawl_profiles, limit),
+    collected = _store(timelines.timelines(t.posts, t.crawl_profiles, limit, authors=net.universe),
                        f"{out}/collected")
     lines = _store(status_lines_of(collected, t.current_posts_of(collected, f"{out}/fetches")),
                    f"{out}/lines")

@@ -4,7 +4,8 @@ A harvest takes, for every keyword, the newest ``limit`` eligible matching
 posts (optionally below a saved position), turns them into seven-field
 records, appends them as quoted lines to one output per keyword, and saves
 the next resume position per keyword: the smallest harvested id minus one.
-A keyword that finds nothing keeps its previous position.
+Every saved position that did not advance is kept, also those of keywords that
+are not searched in this run.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from follownet.sources import CrawlTables
 
 def _matches(t: CrawlTables) -> DataFrame:
     """(keyword, status_id, user_id, fetched_at) of every eligible match, from raw fetches."""
-    return search.search_fetches(search.keyword_terms(t.search_terms), t.raw_posts, t.profiles)
+    return search.search_fetches(search.keyword_terms(t.search_terms), t.raw_posts, t.stored_profiles)
 
 
 def search_statuses(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -57,7 +58,7 @@ def search_records(spark: SparkSession, base_dir: str, out_dir: str | None = Non
     t = CrawlTables(spark, base_dir)
     path = out_dir or fresh_dir(spark, "search_matches")
     _matches(t).write.mode("overwrite").parquet(path)
-    return search.fetch_records(spark.read.parquet(path), t.raw_posts, t.profiles)
+    return search.fetch_records(spark.read.parquet(path), t.raw_posts, t.stored_profiles)
 
 
 def keyword_author_reach(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -116,7 +117,8 @@ def harvest(terms: DataFrame, raw_posts: DataFrame, profiles: DataFrame, out_dir
     advanced = (search.search_checkpoint(stored)
                 .select("keyword", "max_id", F.current_timestamp().alias("saved_at")))
     if bounds is not None:
-        kept = (bounds.join(advanced.select("keyword"), "keyword", "left_anti")
+        moved = advanced.select(search.cursor_key(F.col("keyword")).alias("_moved")).distinct()
+        kept = (cursors.join(moved, search.cursor_key(F.col("keyword")) == F.col("_moved"), "left_anti")
                 .select("keyword", "max_id", F.current_timestamp().alias("saved_at")))
         advanced = advanced.unionByName(kept)
     advanced.write.mode("overwrite").parquet(f"{out_dir}/cursors")
@@ -128,7 +130,7 @@ def keyword_harvest(spark: SparkSession, base_dir: str, limit: int = DEFAULT_SEA
     """First harvest of every keyword; returns its records."""
     t = CrawlTables(spark, base_dir)
     out = out_dir or fresh_dir(spark, "keyword_harvest")
-    return harvest(t.search_terms, t.raw_posts, t.profiles, out, limit).records
+    return harvest(t.search_terms, t.raw_posts, t.stored_profiles, out, limit).records
 
 
 def keyword_harvest_resume(spark: SparkSession, base_dir: str, limit: int = DEFAULT_SEARCH_LIMIT,
@@ -136,7 +138,7 @@ def keyword_harvest_resume(spark: SparkSession, base_dir: str, limit: int = DEFA
     """Harvest continuing from the saved positions in ``search_cursors``."""
     t = CrawlTables(spark, base_dir)
     out = out_dir or fresh_dir(spark, "keyword_harvest_resume")
-    return harvest(t.search_terms, t.raw_posts, t.profiles, out, limit,
+    return harvest(t.search_terms, t.raw_posts, t.stored_profiles, out, limit,
                    cursors=t.search_cursors).records
 
 
@@ -145,5 +147,5 @@ def write_search_records(spark: SparkSession, base_dir: str, limit: int = DEFAUL
     """(slug, line): the quoted lines of a first harvest, as read back."""
     t = CrawlTables(spark, base_dir)
     out = out_dir or fresh_dir(spark, "write_search_records")
-    result = harvest(t.search_terms, t.raw_posts, t.profiles, out, limit)
+    result = harvest(t.search_terms, t.raw_posts, t.stored_profiles, out, limit)
     return text_sink.read_search_lines(spark, result.lines_dir)

@@ -82,20 +82,41 @@ def read_friend_pairs(spark: SparkSession, store_dir: str) -> DataFrame:
             .select("seed_id", "friend_id").distinct())
 
 
+def _with_new_seeds(seed_ids: DataFrame, path: str, n_batches: int) -> DataFrame:
+    """(seed_id, batch) of all seeds stored under ``path``, after adding the new ones in batches of their own."""
+    spark = seed_ids.sparkSession
+    schema = "seed_id bigint, batch int"
+
+    def known() -> DataFrame:
+        parts = [f"{path}/added={n}" for n in committed_folders(spark, path, "added=")]
+        return spark.read.schema(schema).parquet(*parts) if parts else spark.createDataFrame([], schema)
+
+    before = known()
+    first = before.agg(F.max("batch")).first()[0]
+    first = 0 if first is None else first + 1
+    new = (seed_ids.join(before, "seed_id", "left_anti")
+           .withColumn("batch", (F.lit(first) + F.pmod(F.xxhash64("seed_id"), F.lit(n_batches))).cast("int")))
+    if not new.isEmpty():
+        new.write.mode("overwrite").parquet(f"{path}/added={first}")
+    return known()
+
+
 def resumable_crawl(accepted: DataFrame, profiles: DataFrame, edges: DataFrame, store_dir: str,
                     n_batches: int = 16, max_batches: int | None = None,
                     max_followers: int = DEFAULT_MAX_FOLLOWERS,
                     fanout: int = DEFAULT_FANOUT) -> DataFrame:
     """Crawl the universe of every accepted seed in hash batches, resumably.
 
-    Seeds go to batch ``pmod(xxhash64(seed_id), n_batches)``. The seed list,
-    the clean profile and edge tables are stored once in ``store_dir``, so
-    every batch reads stored inputs. For each batch not yet finished, its
-    universe rows are written to ``universe/batch=K`` and then its seeds to
-    ``finished/batch=K``; a restart skips every batch with a finished
-    record, and a batch interrupted before its record is redone in place.
-    ``max_batches`` ends this run after that many batches. Returns the
-    stored (seed_id, user_id) rows of all finished batches.
+    Every start compares the accepted seeds with those stored by earlier ones
+    and adds the new ones as up to ``n_batches`` further batches; stored seeds
+    keep their batch, whatever ``n_batches`` is now. The clean profile and edge
+    tables are stored once in ``store_dir``, so every batch reads stored inputs.
+    For each batch not yet finished, its universe rows are written to
+    ``universe/batch=K`` and then its seeds to ``finished/batch=K``; a restart
+    skips every batch with a finished record, and a batch interrupted before
+    its record is redone in place. ``max_batches`` ends this run after that
+    many batches. Returns the stored (seed_id, user_id) rows of all finished
+    batches.
     """
     spark = accepted.sparkSession
 
@@ -105,16 +126,14 @@ def resumable_crawl(accepted: DataFrame, profiles: DataFrame, edges: DataFrame,
             df.write.mode("overwrite").parquet(path)
         return spark.read.parquet(path)
 
-    seed_table = stored(accepted.select("seed_id").distinct()
-                        .withColumn("batch", F.pmod(F.xxhash64("seed_id"), F.lit(n_batches))
-                                    .cast("int")), "seeds")
+    seed_table = _with_new_seeds(accepted.select("seed_id").distinct(), f"{store_dir}/seeds", n_batches)
     prof = stored(profiles.select("user_id", "screen_name", "followers_count", "is_protected",
                                   "has_status"), "profiles")
     edge_table = stored(edges.select("src_id", "dst_id", "list_pos"), "edges")
 
     finished = {int(b) for b in committed_folders(spark, f"{store_dir}/finished", "batch=")}
     done_now = 0
-    for k in range(n_batches):
+    for k in sorted(r["batch"] for r in seed_table.select("batch").distinct().collect()):
         if k in finished:
             continue
         if max_batches is not None and done_now >= max_batches:

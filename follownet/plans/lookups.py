@@ -19,10 +19,21 @@ from follownet.sinks.tables import write_split
 from follownet.sources import CrawlTables
 
 
-def explode_keys(spark: SparkSession, base_dir: str) -> DataFrame:
-    """(batch_id, token, key_id): one row per distinct key token of each batch."""
+def _report_malformed_ids(keys: DataFrame, out_dir: str) -> None:
+    """Write the id tokens that are no ids, with their batch, to ``out_dir/quarantine``."""
+    (keys.where((F.col("kind") == users.KIND_IDS) & F.col("key_id").isNull())
+     .select("batch_id", "token").write.mode("overwrite").parquet(f"{out_dir}/quarantine"))
+
+
+def explode_keys(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """(batch_id, token, key_id): one row per distinct key token of each batch.
+
+    Malformed id tokens are also written to ``out_dir/quarantine``.
+    """
     t = CrawlTables(spark, base_dir)
-    return users.explode_keys(t.lookup_batches).select("batch_id", "token", "key_id")
+    keys = users.explode_keys(t.lookup_batches)
+    _report_malformed_ids(keys, out_dir or fresh_dir(spark, "explode_keys"))
+    return keys.select("batch_id", "token", "key_id")
 
 
 def validate_lookup_batches(spark: SparkSession, base_dir: str,
@@ -64,8 +75,7 @@ def lookup_users_job(spark: SparkSession, base_dir: str, out_dir: str | None = N
     t = CrawlTables(spark, base_dir)
     out = out_dir or fresh_dir(spark, "lookup_users_job")
     keys = users.explode_keys(t.lookup_batches)
-    (keys.where((F.col("kind") == users.KIND_IDS) & F.col("key_id").isNull())
-     .select("batch_id", "token").write.mode("overwrite").parquet(f"{out}/quarantine"))
+    _report_malformed_ids(keys, out)
     found = (users.lookup_by_id(keys, t.profiles).select("batch_id", "user_id", "screen_name",
                                                          "is_protected")
              .unionByName(users.lookup_by_name(keys, t.profiles)
@@ -142,7 +152,7 @@ def label_users_search(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def label_statuses(spark: SparkSession, base_dir: str) -> DataFrame:
     t = CrawlTables(spark, base_dir)
-    return records.label_statuses(t.posts, t.profiles)
+    return records.label_statuses(t.posts, t.stored_profiles)
 
 
 def status_records_json(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -166,19 +176,26 @@ def reference_integrity_check(spark: SparkSession, base_dir: str,
     """(kind, row_key, other_id, missing_id) of references to unknown accounts.
 
     Edges and posts are written apart: ``out_dir/edges`` and ``out_dir/posts``
-    hold the rows whose references resolve, ``out_dir/quarantine`` the
-    report, which is also returned.
+    hold the rows whose references resolve, ``out_dir/bad_edges`` and
+    ``out_dir/bad_posts`` the full other rows, and ``out_dir/quarantine`` the
+    report, which is also returned. Rows are told apart by the stored missing
+    ids, normally far fewer than the known accounts.
     """
     t = CrawlTables(spark, base_dir)
     out = out_dir or fresh_dir(spark, "reference_integrity_check")
     report = integrity.dangling_references(t.follow_edges, t.raw_posts, t.accounts)
     report.write.mode("overwrite").parquet(f"{out}/quarantine")
     stored = spark.read.parquet(f"{out}/quarantine")
-    known = integrity.known_accounts(t.accounts)
-    (t.follow_edges.join(known.withColumnRenamed("user_id", "src_id"), "src_id", "left_semi")
-     .join(known.withColumnRenamed("user_id", "dst_id"), "dst_id", "left_semi")
-     .write.mode("overwrite").parquet(f"{out}/edges"))
-    (t.raw_posts.join(known.withColumnRenamed("user_id", "_author"),
-                      F.col("author.id") == F.col("_author"), "left_semi")
-     .write.mode("overwrite").parquet(f"{out}/posts"))
+    missing = stored.select(F.col("missing_id").alias("_missing")).distinct()
+    missing.write.mode("overwrite").parquet(f"{out}/missing_ids")
+    missing = spark.read.parquet(f"{out}/missing_ids")
+    for rows, ids, name in ((t.follow_edges, ("src_id", "dst_id"), "edges"),
+                            (t.raw_posts, ("author.id",), "posts")):
+        clean, bad = rows, None
+        for c in ids:
+            dangling = clean.join(missing, F.col(c) == F.col("_missing"), "left_semi")
+            bad = dangling if bad is None else bad.unionByName(dangling)
+            clean = clean.join(missing, F.col(c) == F.col("_missing"), "left_anti")
+        clean.write.mode("overwrite").parquet(f"{out}/{name}")
+        bad.write.mode("overwrite").parquet(f"{out}/bad_{name}")
     return stored

@@ -23,6 +23,10 @@ from follownet.session import ensure_skew_safe_shuffles, fresh_dir
 from follownet.sources.raw import read_table
 
 
+# A UTC date follows from the time itself, whatever time zone the session has.
+MICROS_PER_DAY = 86_400_000_000
+
+
 def newest_per_key(df: DataFrame, key: str | list[str], order_col: str) -> DataFrame:
     """Keep the row with the largest ``order_col`` per key (ties: any one)."""
     keys = [key] if isinstance(key, str) else list(key)
@@ -151,7 +155,8 @@ def current_posts(posts: DataFrame) -> DataFrame:
         "text", "source", "retweet_count", "mentions",
         F.coalesce(F.size("mentions"), F.lit(0)).cast("int").alias("mention_count"),
         "in_reply_to_status_id", "lang", "created_at",
-        F.to_date("created_at").alias("created_date"),
+        F.date_from_unix_date(F.floor(F.unix_micros("created_at") / MICROS_PER_DAY).cast("int"))
+        .alias("created_date"),
         "fetched_at",
     )
 
@@ -190,6 +195,17 @@ class CrawlTables:
     def profiles(self) -> DataFrame:
         return current_profiles(self.accounts)
 
+    @cached_property
+    def stored_profiles(self) -> DataFrame:
+        """(user_id, screen_name, is_protected) of all current profiles, stored once and read back.
+
+        A join of posts with a stored table has plain shuffles on both sides,
+        which adaptive execution splits where one author wrote very many posts.
+        """
+        path = fresh_dir(self.spark, "profile_names")
+        self.profiles.select("user_id", "screen_name", "is_protected").write.parquet(path)
+        return self.spark.read.parquet(path)
+
     @cached_property
     def crawl_profiles(self) -> DataFrame:
         return crawl_profiles(self.accounts)

@@ -2,19 +2,19 @@
 
 Every job reads a folder of raw Parquet files as a stream (new files are new
 fetches), checkpoints its progress, and writes each micro-batch with
-``foreachBatch`` into its own ``batch=<epoch>`` folder of the target table,
-replacing that folder if the epoch is replayed after a failure. Readers
+``foreachBatch`` into its own folder of the target table, named after the
+checkpoint and the epoch. It is replaced if the epoch is replayed after a
+failure, and several streams can write to one table. Readers
 fold the batches to the newest row per key, so a fetch that arrives late,
 even months after the post was created, is merged like any other: no
 watermark ever drops it.
 
 * ``start_post_ingest``: the newest fetch per post (de-duplicated per batch,
   folded across batches on read).
-* ``start_edge_ingest``: a stateful streaming aggregate keeps the smallest
-  list position per followed pair; each batch emits the pairs it changed.
-* ``start_profile_ingest``: a stateful streaming aggregate keeps the newest
-  snapshot per account, so an older snapshot arriving after a newer one
-  never replaces it.
+* ``start_edge_ingest``: the smallest list position per followed pair, in each
+  batch and again on read. The stream keeps no state.
+* ``start_profile_ingest``: the newest snapshot per account, likewise, so an
+  older snapshot arriving after a newer one never replaces it.
 * ``start_keyword_harvest``: matches each batch of posts against the keyword
   table and appends search records, with the fetch they came from.
 
@@ -25,6 +25,8 @@ are processed.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -32,8 +34,8 @@ from pyspark.sql.streaming import StreamingQuery
 from follownet import schemas
 from follownet.operators import search
 from follownet.plans.incremental import POST_ROW, PROFILE_ROW, post_rows, profile_rows
-from follownet.sinks.paths import exists
-from follownet.sources.clean import current_posts, newest_per_key
+from follownet.sinks.paths import committed_folders, exists
+from follownet.sources.clean import current_posts, edge_list, newest_per_key
 
 
 def _source(spark: SparkSession, source_dir: str, schema, max_files_per_trigger: int | None):
@@ -54,8 +56,10 @@ def _start(stream: DataFrame, write_batch, checkpoint_dir: str, output_mode: str
     return writer.start()
 
 
-def _batch_path(table_dir: str, epoch_id: int) -> str:
-    return f"{table_dir.rstrip('/')}/batch={epoch_id}"
+def _batch_path(table_dir: str, checkpoint_dir: str, epoch_id: int) -> str:
+    """Folder of one micro-batch: epochs count from 0 in every checkpoint, so its path is part of the name."""
+    stream = hashlib.sha256(checkpoint_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{table_dir.rstrip('/')}/batch=s{stream}-{epoch_id}"
 
 
 def start_post_ingest(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
@@ -64,7 +68,7 @@ def start_post_ingest(spark: SparkSession, source_dir: str, table_dir: str, chec
     """Stream raw post fetches into a post table keyed by status_id."""
     def write_batch(df: DataFrame, epoch_id: int) -> None:
         (newest_per_key(post_rows(df), "status_id", "fetched_at")
-         .write.mode("overwrite").parquet(_batch_path(table_dir, epoch_id)))
+         .write.mode("overwrite").parquet(_batch_path(table_dir, checkpoint_dir, epoch_id)))
 
     stream = _source(spark, source_dir, schemas.POSTS, max_files_per_trigger)
     return _start(stream, write_batch, checkpoint_dir, "append", available_now, name)
@@ -81,16 +85,14 @@ def start_edge_ingest(spark: SparkSession, source_dir: str, table_dir: str, chec
                       name: str | None = None) -> StreamingQuery:
     """Stream raw followee-list rows into an edge table with first positions.
 
-    The state store holds one small row per followed pair (its smallest
-    position so far); a row with a later but smaller position still lowers it.
+    Each batch stores every pair once; ``read_edge_table`` takes the smallest
+    position over all batches, so a late row can still lower it.
     """
     def write_batch(df: DataFrame, epoch_id: int) -> None:
-        df.write.mode("overwrite").parquet(_batch_path(table_dir, epoch_id))
+        edge_list(df).select("src_id", "dst_id", "list_pos").write.mode("overwrite").parquet(_batch_path(table_dir, checkpoint_dir, epoch_id))
 
-    stream = (_source(spark, source_dir, schemas.FOLLOW_EDGES, max_files_per_trigger)
-              .where(F.col("src_id") != F.col("dst_id"))
-              .groupBy("src_id", "dst_id").agg(F.min("list_pos").alias("list_pos")))
-    return _start(stream, write_batch, checkpoint_dir, "update", available_now, name)
+    stream = _source(spark, source_dir, schemas.FOLLOW_EDGES, max_files_per_trigger)
+    return _start(stream, write_batch, checkpoint_dir, "append", available_now, name)
 
 
 def read_edge_table(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -104,19 +106,15 @@ def start_profile_ingest(spark: SparkSession, source_dir: str, table_dir: str,
                          available_now: bool = True, name: str | None = None) -> StreamingQuery:
     """Stream raw profile snapshots into the current profile per account.
 
-    A stateful aggregate keeps, per account, the snapshot with the latest
-    fetch time; each micro-batch writes the accounts whose current profile
-    changed.
+    Each micro-batch stores the newest snapshot per account that it saw;
+    ``read_profile_table`` takes the newest over all batches.
     """
-    fields = [c for c in PROFILE_ROW if c != "user_id"]
-
     def write_batch(df: DataFrame, epoch_id: int) -> None:
-        df.select("user_id", "p.*").write.mode("overwrite").parquet(_batch_path(table_dir, epoch_id))
+        (newest_per_key(profile_rows(df), "user_id", "fetched_at")
+         .write.mode("overwrite").parquet(_batch_path(table_dir, checkpoint_dir, epoch_id)))
 
-    stream = (profile_rows(_source(spark, source_dir, schemas.ACCOUNTS, max_files_per_trigger))
-              .groupBy("user_id")
-              .agg(F.max_by(F.struct(*fields), "fetched_at").alias("p")))
-    return _start(stream, write_batch, checkpoint_dir, "update", available_now, name)
+    stream = _source(spark, source_dir, schemas.ACCOUNTS, max_files_per_trigger)
+    return _start(stream, write_batch, checkpoint_dir, "append", available_now, name)
 
 
 def read_profile_table(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -132,29 +130,41 @@ def start_keyword_harvest(spark: SparkSession, source_dir: str, out_dir: str, ch
     """Match arriving posts against every keyword and append search records.
 
     ``terms`` (keyword column) and ``profiles`` (clean profile table) are
-    static; they are stored under ``out_dir`` once so that micro-batches read
-    them instead of recomputing them. Each batch writes its matched records
-    with the fetch time they came from, and the (status_id, fetched_at) of
-    every fetch it saw; ``read_harvest`` keeps a record only if it comes
-    from the newest fetch of its post, so a refetched post is reported once,
-    with its latest retweet count, and never twice.
+    static while the stream runs. Every start stores what it was given, so that
+    micro-batches read it instead of recomputing it, and first matches keywords
+    that earlier starts did not have against the posts already ingested. Each
+    batch writes its matched records with the fetch time they came from, and the
+    (status_id, fetched_at) of every fetch it saw; ``read_harvest`` keeps a
+    record only if it comes from the newest fetch of its post, so a refetched
+    post is reported once, with its latest retweet count, and never twice.
     """
-    for name_, df in (("terms", terms.select("keyword")),
-                      ("profiles", profiles.select("user_id", "screen_name", "is_protected"))):
-        path = f"{out_dir}/{name_}"
-        if not exists(spark, f"{path}/_SUCCESS"):
-            df.write.mode("overwrite").parquet(path)
-    kw = search.keyword_terms(spark.read.parquet(f"{out_dir}/terms"))
-    prof = spark.read.parquet(f"{out_dir}/profiles")
+    started = [int(n) for n in committed_folders(spark, f"{out_dir}/terms", "start=")]
+    this = max(started, default=-1) + 1
+    profiles_path, terms_path = f"{out_dir}/profiles/start={this}", f"{out_dir}/terms/start={this}"
+    profiles.select("user_id", "screen_name", "is_protected").write.mode("overwrite").parquet(profiles_path)
+    prof = spark.read.parquet(profiles_path)
+
+    def records_of(keywords: DataFrame, posts: DataFrame) -> DataFrame:
+        records = search.search_records(search.search_statuses(keywords, posts, prof), posts, prof)
+        return records.join(posts.select("status_id", "fetched_at"), "status_id")
+
+    if started and exists(spark, f"{out_dir}/fetches"):
+        before = spark.read.parquet(f"{out_dir}/terms/start={this - 1}")
+        added = search.keyword_terms(terms.select("keyword").join(before, "keyword", "left_anti"))
+        seen = spark.read.parquet(f"{out_dir}/fetches").select("status_id", "fetched_at").distinct()
+        earlier = (spark.read.schema(schemas.POSTS).option("recursiveFileLookup", "true").parquet(source_dir)
+                   .join(seen, ["status_id", "fetched_at"], "left_semi"))
+        (records_of(added, current_posts(earlier)).write.mode("overwrite")
+         .parquet(_batch_path(f"{out_dir}/records", terms_path, this)))
+    terms.select("keyword").distinct().write.mode("overwrite").parquet(terms_path)
+    kw = search.keyword_terms(spark.read.parquet(terms_path))
 
     def write_batch(df: DataFrame, epoch_id: int) -> None:
         posts = current_posts(df)
         posts.select("status_id", "fetched_at").write.mode("overwrite").parquet(
-            _batch_path(f"{out_dir}/fetches", epoch_id))
-        matches = search.search_statuses(kw, posts, prof)
-        records = search.search_records(matches, posts, prof)
-        (records.join(posts.select("status_id", "fetched_at"), "status_id")
-         .write.mode("overwrite").parquet(_batch_path(f"{out_dir}/records", epoch_id)))
+            _batch_path(f"{out_dir}/fetches", checkpoint_dir, epoch_id))
+        records_of(kw, posts).write.mode("overwrite").parquet(
+            _batch_path(f"{out_dir}/records", checkpoint_dir, epoch_id))
 
     stream = _source(spark, source_dir, schemas.POSTS, max_files_per_trigger)
     return _start(stream, write_batch, checkpoint_dir, "append", available_now, name)

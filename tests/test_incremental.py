@@ -49,3 +49,14 @@ def test_resumable_crawl_equals_uninterrupted_run(spark, hand_dir, tmp_path):
     expected = rows(EgoNetwork(accepted, t.crawl_profiles, t.edges).universe)
     assert partial.count() < len(expected)
     assert rows(full) == expected and rows(again) == expected
+
+
+def test_resumed_crawl_takes_new_seeds_and_any_batch_count(spark, hand_dir, tmp_path):
+    t = CrawlTables(spark, hand_dir)
+    ids = [(s,) for s in (1, 2, 6, 10, 11)]
+    store = str(tmp_path / "crawl")
+    first = spark.createDataFrame(ids[:4], "seed_id bigint")
+    incremental.resumable_crawl(first, t.crawl_profiles, t.edges, store, n_batches=4, max_batches=1)
+    everyone = spark.createDataFrame(ids, "seed_id bigint")
+    got = incremental.resumable_crawl(everyone, t.crawl_profiles, t.edges, store, n_batches=2)
+    assert rows(got) == rows(EgoNetwork(everyone, t.crawl_profiles, t.edges).universe)

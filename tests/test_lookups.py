@@ -66,8 +66,11 @@ def test_payloads(spark, hand_dir):
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
-def test_search_users_gram_join_equals_broadcast(spark, data_root, folder):
+def test_search_users_equals_testing_every_profile(spark, data_root, folder):
     t = CrawlTables(spark, os.path.join(data_root, folder))
-    broadcast = rows(users.search_users(t.user_queries, t.profiles))
-    grams = rows(users.search_users(t.user_queries, t.profiles, max_broadcast_rows=0))
-    assert broadcast == grams and len(broadcast) > 0
+    found = users.search_users(t.user_queries, t.profiles, limit=10**6).select("query", "user_id")
+    needles = {r["query"]: r["query"].strip().lower() for r in t.user_queries.collect()}
+    expected = sorted((q, p["user_id"]) for p in t.profiles.collect() for q, needle in needles.items()
+                      if needle and any(needle in (p[c] or "").lower()
+                                        for c in ("screen_name", "name", "description")))
+    assert rows(found) == expected and expected

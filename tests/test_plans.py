@@ -24,12 +24,18 @@ def test_no_python_and_no_cartesian_product(spark, sf_small, job):
     assert "CartesianProduct" not in plan
 
 
-@pytest.mark.parametrize("job", [network.following_ids, network.second_hop, network.timelines_job,
-                                 harvest.newest_matches, lookups.search_users,
-                                 lookups.user_timeline_job])
-def test_per_key_limit_runs_before_the_shuffle(spark, sf_small, job):
-    plan = _plan(job(spark, sf_small))
-    assert any("WindowGroupLimit" in line and "Partial" in line for line in plan.splitlines())
+@pytest.mark.parametrize(("job", "key"), [
+    (network.following_ids, "src_id"), (network.second_hop, "src_id"), (network.timelines_job, "user_id"),
+    (harvest.newest_matches, "keyword"), (lookups.search_users, "query"), (lookups.user_timeline_job, "user_id")])
+def test_per_key_limit_runs_before_the_shuffle(spark, sf_small, job, key):
+    """The limit that counts is the one on the ranking key, also when nothing is broadcast."""
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(job(spark, sf_small))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert any(f"WindowGroupLimit [{key}#" in line and "Partial" in line for line in plan.splitlines())
 
 
 def test_keyword_match_is_an_equi_join(spark, sf_small):

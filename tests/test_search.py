@@ -80,7 +80,24 @@ def test_backfill_rounds_match_brute_force_and_resume(spark, hand_dir, tmp_path)
     assert done == sorted(expected)
     sized = backfill.backfill(m, str(tmp_path / "sized"), limit=1)
     assert rows(sized) == sorted(expected)
-    assert sorted(os.listdir(tmp_path / "sized" / "rounds")) == ["pass=0"]
+
+
+def test_backfill_survives_interrupted_writes_and_no_matches(spark, hand_dir, tmp_path):
+    _, m = _matches(spark, hand_dir)
+    out = tmp_path / "stopped"
+    backfill.backfill(m, str(out), limit=1, first_pass_rounds=1, max_passes=1)
+    os.remove(out / "cursors" / "until=1" / "_SUCCESS")
+    again = rows(backfill.backfill(m, str(out), limit=1, first_pass_rounds=2))
+    assert again == rows(backfill.backfill(m, str(tmp_path / "whole"), limit=1))
+    for _ in range(2):
+        assert backfill.backfill(m.limit(0), str(tmp_path / "none")).count() == 0
+
+
+def test_positions_of_keywords_left_out_are_kept(spark, hand_dir, tmp_path):
+    t = CrawlTables(spark, hand_dir)
+    saved = spark.createDataFrame([("other word", 77), (" SPARK ", 103)], "keyword string, max_id bigint")
+    out = harvest.harvest(t.search_terms, t.raw_posts, t.profiles, str(tmp_path / "h"), limit=1, cursors=saved)
+    assert dict(rows(out.cursors, "keyword", "max_id")) == {"other word": 77, "spark": 101, "spark meetup": 105}
 
 
 def test_author_reach_estimate(spark, hand_dir):

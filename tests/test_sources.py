@@ -80,3 +80,16 @@ def test_restricting_raw_edges_equals_restricting_the_edge_list(spark, data_root
     assert as_text(raw.to_accounts(accounts, "user_id")) == as_text(
         clean.to_accounts(accounts, "user_id"))
     assert as_text(raw.all()) == as_text(t.edges)
+
+
+def test_created_date_is_the_utc_date_in_any_session(spark):
+    posts = spark.sql("""SELECT 1L AS status_id, struct(1L AS id, 'a' AS screen_name) AS author, 't' AS text, '' AS source,
+        0 AS retweet_count, array('x') AS mentions, 0L AS in_reply_to_status_id, 'en' AS lang,
+        timestamp_seconds(1735783200) AS created_at, timestamp_seconds(1735783200) AS fetched_at""")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        date = current_posts(posts).select("created_date").first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert date.isoformat() == "2025-01-02"

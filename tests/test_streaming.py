@@ -75,3 +75,25 @@ def test_streaming_harvest_reports_each_post_once(spark, tmp_path):
         search.search_statuses(search.keyword_terms(tables["search_terms"]), cur, profiles),
         cur, profiles))
     assert got == expected
+
+
+def test_two_streams_share_a_table(spark, tmp_path):
+    posts = hand_tables(spark)["posts"]
+    table = str(tmp_path / "table")
+    for name, part in (("a", posts.where("status_id < 104")), ("b", posts.where("status_id >= 104"))):
+        part.write.parquet(str(tmp_path / name))
+        streams.start_post_ingest(spark, str(tmp_path / name), table, str(tmp_path / f"ckpt_{name}")).awaitTermination()
+    assert streams.read_post_table(spark, table).count() == 7
+
+
+def test_keyword_added_at_a_restart_finds_earlier_posts_too(spark, tmp_path):
+    tables = hand_tables(spark)
+    posts, profiles = tables["posts"], current_profiles(tables["accounts"])
+    out, land, ckpt = (str(tmp_path / n) for n in ("out", "land", "ckpt"))
+    for part, words in ((posts.where("status_id < 104"), ["spark meetup"]),
+                        (posts.where("status_id >= 104"), ["spark meetup", "spark"])):
+        part.write.mode("append").parquet(land)
+        terms = spark.createDataFrame([(w,) for w in words], "keyword string")
+        streams.start_keyword_harvest(spark, land, out, ckpt, terms, profiles).awaitTermination()
+    assert rows(streams.read_harvest(spark, out), "keyword", "status_id") == [
+        ("spark", 101), ("spark", 102), ("spark", 104), ("spark", 106), ("spark meetup", 101), ("spark meetup", 106)]
