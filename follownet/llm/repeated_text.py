@@ -9,15 +9,17 @@ An entry covers the windows of ``window`` bytes that share a trigger. If its
 string occurs twice in the parse, all its windows are repeated. Otherwise a
 window can only equal one of an entry with the same text after the trigger.
 Those entries are ordered against each other by refinement, as suffix sorting by
-ever longer keys does: ranges of windows are split, and a range goes on only
-while the string that all its windows share is found in another entry too. The
-order is needed to the depth of one window, so it ends at single windows.
+ever longer keys does. Ranges of windows that agree in all their bytes are
+repeated as they are, and one of them stands for all from then on. Ranges that
+agree only in what their windows have in common are split further. The order is
+needed to the depth of one window, so it ends at single windows.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
 import xxhash
@@ -37,6 +39,11 @@ def _digest(data: bytes) -> bytes:
     return xxhash.xxh3_128_digest(data)
 
 
+def _short_digest(data: bytes) -> bytes:
+    """For strings that are only compared to find candidates: a collision costs work, not correctness."""
+    return xxhash.xxh3_64_digest(data)
+
+
 def _parse(window: int) -> F.Column:
     """For each text its phrases: trigger, range of windows, and digests of the gram and the whole string."""
     kind = pa.list_(pa.struct([(name, pa.int64()) for name in ("trigger", "first", "last")]
@@ -47,7 +54,8 @@ def _parse(window: int) -> F.Column:
         rows = []
         for text in texts:
             data = (text.as_py() or "").encode("utf-8", "surrogatepass")
-            rows.append([{"trigger": x, "first": a, "last": z, "gram": _digest(data[x:x + GRAM]), "entry": _digest(data[a:z + window])}
+            rows.append([{"trigger": x, "first": a, "last": z, "gram": _short_digest(data[x:x + GRAM]),
+                          "entry": _digest(data[a:z + window])}
                          for found in triggers(data, window, GRAM)
                          for x, a, z in zip(*(part.tolist() for part in found))])
         return pa.array(rows, kind)
@@ -80,20 +88,27 @@ def _strings_of(docs: DataFrame, entries: DataFrame, window: int) -> DataFrame:
 
 
 def _split(strings: F.Column, window: int, step: int) -> F.Column:
-    """Ranges of ``step`` windows within larger ones, with a digest of what their windows share.
+    """Ranges of ``step`` windows within larger ones.
 
     A range is named by the least distance ``back`` from its windows' starts to
     the trigger, which is the same for equal windows of different entries.
+    ``shared`` is a digest of the bytes that all its windows have in common,
+    ``whole`` one of all their bytes; its ``size`` windows begin at ``at``.
     """
-    kind = pa.list_(pa.struct([("back", pa.int64()), ("shared", pa.binary())]))
+    kind = pa.list_(pa.struct([("back", pa.int64()), ("shared", pa.binary()), ("whole", pa.binary()),
+                               ("at", pa.int64()), ("size", pa.int64())]))
+
+    def part(data: bytes, trigger: int, size: int, back: int) -> dict:
+        first, last = max(trigger - back - step + 1, 0), min(trigger - back, size - 1)
+        return {"back": back, "shared": _short_digest(data[trigger - back:trigger - back - step + 1 + window]),
+                "whole": _digest(data[first:last + window]), "at": first, "size": last - first + 1}
 
-    @F.arrow_udf("array<struct<back:bigint,shared:binary>>")
+    @F.arrow_udf("array<struct<back:bigint,shared:binary,whole:binary,at:bigint,size:bigint>>")
     def split(strings: pa.Array, triggers: pa.Array, sizes: pa.Array, backs: pa.Array) -> pa.Array:
         rows = []
         for string, trigger, size, back in zip(strings, triggers.to_pylist(), sizes.to_pylist(), backs.to_pylist()):
             data = string.as_py()
-            rows.append([{"back": b, "shared": _digest(data[trigger - b:trigger - b - step + 1 + window])}
-                         for b in range(back, back + SPLIT * step, step)
+            rows.append([part(data, trigger, size, b) for b in range(back, back + SPLIT * step, step)
                          if b <= trigger and b + step > trigger - size + 1])
         return pa.array(rows, kind)
 
@@ -101,24 +116,25 @@ def _split(strings: F.Column, window: int, step: int) -> F.Column:
 
 
 def _shared_windows(dictionary: DataFrame, window: int) -> DataFrame:
-    """(entry, at) for each window, counted from the entry's first, that another entry has too."""
+    """(entry, at, size): ``size`` windows, from the entry's window ``at`` on, that another entry has too."""
     step = 1
     while step * SPLIT <= window - GRAM:
         step *= SPLIT
     ranges = dictionary.select("entry", F.explode(F.array(*[
         F.lit(back).cast("long") for back in range(0, window - GRAM + 1, step * SPLIT)])).alias("back"))
+    found = []
     while step:
         parts = stored(dictionary.join(ranges, "entry")
-                       .select("entry", "trigger", F.explode(_split(F.col("string"), window, step)).alias("p"))
-                       .select("entry", "trigger", "p.*"), "window_ranges")
-        common = (parts.groupBy("back", "shared").agg(F.min("entry").alias("a"), F.max("entry").alias("z"))
-                  .where("a != z").select("back", "shared"))
-        found = parts.join(common, ["back", "shared"], "left_semi")
-        ranges = stored(found.select("entry", "back", (F.col("trigger") - F.col("back")).alias("at")), "shared_ranges")
+                       .select("entry", F.explode(_split(F.col("string"), window, step)).alias("p"))
+                       .select("entry", "p.*"), "window_ranges")
+        classes = stored(parts.groupBy("back", "shared", "whole").agg(F.min("entry").alias("entry"),
+                                                                      F.count("*").alias("n")), "range_classes")
+        found.append(parts.join(classes.where("n > 1").select("whole"), "whole", "left_semi")
+                     .select("entry", "at", "size"))
+        differing = classes.groupBy("back", "shared").agg(F.count("*").alias("m")).where("m > 1")
+        ranges = classes.join(differing, ["back", "shared"], "left_semi").select("entry", "back")
         step //= SPLIT
-        if step:
-            ranges = ranges.drop("at")
-    return ranges.select("entry", "at")
+    return reduce(DataFrame.union, found)
 
 
 def remove_repeats(docs: DataFrame, window: int = 400, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -132,16 +148,18 @@ def remove_repeats(docs: DataFrame, window: int = 400, id_col: str = "doc_id", t
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     texts = texts.withColumn("key", F.unhex(F.md5("text")))
     parse = stored(texts.select("key", F.explode(_parse(window)).alias("p")).select("key", "p.*"), "parse")
-    entries = stored(parse.groupBy("gram", "entry").agg(
+    again = parse.groupBy("gram").agg(F.count("*").alias("m")).where("m > 1")
+    phrases = stored(parse.join(again, "gram", "left_semi"), "recurring_phrases")
+    entries = stored(phrases.groupBy("gram", "entry").agg(
         F.count("*").alias("n"), F.min(F.struct("key", "trigger", "first", "last")).alias("place")), "phrase_entries")
-    several = entries.groupBy("gram").agg(F.count("*").alias("m")).where("m > 1").select("gram")
+    several = entries.groupBy("gram").agg(F.count("*").alias("m")).where("m > 1")
     dictionary = stored(_strings_of(texts, entries.join(several, "gram", "left_semi"), window), "dictionary")
-    whole = entries.where("n > 1").select("entry", F.lit(None).cast("long").alias("at"))
+    whole = entries.where("n > 1").select("entry", F.lit(0).cast("long").alias("at"), F.lit(None).cast("long").alias("size"))
     repeated = whole.union(_shared_windows(dictionary, window).join(whole.select("entry"), "entry", "left_anti"))
-    spans = (parse.select("key", "entry", "first", "last").distinct().join(repeated, "entry")
-             .groupBy("key").agg(F.collect_list(F.struct(
-                 F.coalesce(F.col("first") + F.col("at"), "first").alias("a"),
-                 (F.coalesce(F.col("first") + F.col("at"), "last") + window).alias("z"))).alias("spans")))
+    start = F.col("first") + F.col("at")
+    spans = (phrases.select("key", "entry", "first", "last").join(repeated, "entry")
+             .groupBy("key").agg(F.collect_set(F.struct(
+                 start.alias("a"), (F.coalesce(start + F.col("size") - 1, "last") + window).alias("z"))).alias("spans")))
     kind = pa.struct([("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()),
                       ("kept_sha256", pa.string()), ("kept", pa.binary())])
 
