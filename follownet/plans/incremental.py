@@ -21,9 +21,10 @@ from follownet.operators.graph import DEFAULT_FANOUT, EgoNetwork
 from follownet.sinks.paths import committed_folders, exists
 from follownet.sinks.tables import merge_latest, read_latest
 
-PROFILE_ROW = ["user_id", "screen_name", "followers_count", "is_protected", "latest_status_text",
-               "fetched_at"]
-POST_ROW = ["status_id", "user_id", "text", "retweet_count", "created_at", "fetched_at"]
+PROFILE_ROW = ("user_id bigint, screen_name string, followers_count int, is_protected boolean, "
+               "latest_status_text string, fetched_at timestamp")
+POST_ROW = ("status_id bigint, user_id bigint, text string, retweet_count int, created_at timestamp, "
+            "fetched_at timestamp")
 
 
 def profile_rows(accounts: DataFrame) -> DataFrame:
@@ -38,22 +39,22 @@ def post_rows(posts: DataFrame) -> DataFrame:
                         "retweet_count", "created_at", "fetched_at")
 
 
-def upsert_profiles(batch: DataFrame, table_path: str, batch_name: str) -> None:
+def upsert_profiles(batch: DataFrame, table_path: str) -> None:
     """Merge raw snapshots into the profile table; newest fetch per account wins."""
-    merge_latest(profile_rows(batch), table_path, batch_name, ["user_id"], "fetched_at")
+    merge_latest(profile_rows(batch), table_path, ["user_id"], "fetched_at")
 
 
 def read_profiles(spark: SparkSession, table_path: str) -> DataFrame:
-    return read_latest(spark, table_path, ["user_id"], "fetched_at").select(*PROFILE_ROW)
+    return read_latest(spark, table_path, PROFILE_ROW)
 
 
-def upsert_posts(batch: DataFrame, table_path: str, batch_name: str) -> None:
+def upsert_posts(batch: DataFrame, table_path: str) -> None:
     """Merge raw post fetches into the post table; newest fetch per post wins."""
-    merge_latest(post_rows(batch), table_path, batch_name, ["status_id"], "fetched_at")
+    merge_latest(post_rows(batch), table_path, ["status_id"], "fetched_at")
 
 
 def read_posts(spark: SparkSession, table_path: str) -> DataFrame:
-    return read_latest(spark, table_path, ["status_id"], "fetched_at").select(*POST_ROW)
+    return read_latest(spark, table_path, POST_ROW)
 
 
 def merge_friend_pairs(requests: DataFrame, profiles: DataFrame, edges: DataFrame,

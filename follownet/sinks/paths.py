@@ -17,6 +17,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job has written itself."""
+    fs, jpath = _fs_path(spark, path)
+    fs.delete(jpath, True)
+
+
 def committed_folders(spark: SparkSession, path: str, prefix: str) -> list[str]:
     """Names after ``prefix`` of sub-folders ``<path>/<prefix><name>`` holding a _SUCCESS marker.
 

@@ -1,29 +1,19 @@
-"""Stored Parquet tables: plain writes, clean/quarantine splits, keyed merges.
+"""Stored Parquet tables: clean/quarantine splits and keyed merges.
 
-``merge_latest`` keeps a table keyed by some columns where each key holds its
-newest row. It is merge-on-read: every merged batch is stored once, under its
-own ``batch=<name>`` folder, and readers take the newest row per key across
-all batches. Writing a batch replaces only its own folder, so merging the
-same batch twice, or rerunning a merge that stopped halfway, leaves the table
-as one merge would. ``compact`` folds all batches into one, so readers do not
-slow down as batches pile up.
+``merge_latest`` keeps a table with one row per key, the newest. The table is
+plain Parquet that any reader can open. It is split into ``part=N`` folders by
+a hash of the key, and a merge rewrites only the parts that its batch has keys in.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from follownet.sinks.paths import exists, remove
 from follownet.sources.clean import newest_per_key
 
-BATCH_COLUMN = "batch"
-
-
-def write_table(df: DataFrame, path: str, mode: str = "overwrite",
-                partition_by: list[str] | None = None) -> None:
-    writer = df.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+PART_COLUMN = "part"
 
 
 def write_split(df: DataFrame, is_clean: Column, clean_path: str, quarantine_path: str,
@@ -33,40 +23,36 @@ def write_split(df: DataFrame, is_clean: Column, clean_path: str, quarantine_pat
     df.where(~is_clean).write.mode(mode).parquet(quarantine_path)
 
 
-def merge_latest(batch: DataFrame, table_path: str, batch_name: str, key: list[str],
-                 order_col: str) -> None:
-    """Merge one batch into a keyed table; the row with the larger ``order_col`` wins.
-
-    The batch is first reduced to its newest row per key, then stored as
-    ``<table_path>/batch=<batch_name>``. An incoming row with an equal or
-    older ``order_col`` than the stored one never replaces it, whatever order
-    batches arrive in.
-    """
-    (newest_per_key(batch, key, order_col)
-     .write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/{BATCH_COLUMN}={batch_name}"))
-
-
-def read_latest(spark: SparkSession, table_path: str, key: list[str], order_col: str,
-                schema=None) -> DataFrame:
-    """The current content of a ``merge_latest`` table: newest row per key."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    df = reader.parquet(table_path)
-    if BATCH_COLUMN in df.columns:
-        df = df.drop(BATCH_COLUMN)
-    return newest_per_key(df, key, order_col)
+def _replace_parts(spark: SparkSession, merged_path: str, table_path: str) -> None:
+    """Put the parts stored under ``merged_path`` in place of the table's own."""
+    (spark.read.parquet(merged_path).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(PART_COLUMN).parquet(table_path))
 
 
-def compact(spark: SparkSession, table_path: str, key: list[str], order_col: str,
-            batch_name: str) -> str:
-    """Fold a ``merge_latest`` table into a single new batch folder.
+def merge_latest(batch: DataFrame, table_path: str, key: list[str], order_col: str, parts: int = 16) -> None:
+    """Merge one batch into a keyed table; the row with the larger ``order_col`` wins.
 
-    Writes the current content to a fresh table path ``<table_path>.compact-
-    <batch_name>`` and returns it; readers switch to the returned path, and
-    the old folder can be retired by whoever owns it.
+    An older row never replaces a newer one, whatever order batches arrive in,
+    and merging a batch again changes nothing. The merged parts are first stored
+    whole beside the table, as ``<table_path>.merging``, and then replace the
+    old ones. A merge that was stopped while replacing them is completed by the
+    next. One merge may run at a time, and ``parts`` must stay the same for a table.
     """
-    target = f"{table_path.rstrip('/')}.compact-{batch_name}"
-    current = read_latest(spark, table_path, key, order_col)
-    current.write.mode("overwrite").parquet(f"{target}/{BATCH_COLUMN}={batch_name}")
-    return target
+    spark = batch.sparkSession
+    merging = f"{table_path.rstrip('/')}.merging"
+    if exists(spark, f"{merging}/_SUCCESS"):
+        _replace_parts(spark, merging, table_path)
+    rows = batch.withColumn(PART_COLUMN, F.pmod(F.xxhash64(*key), F.lit(parts)).cast("int"))
+    if exists(spark, table_path):
+        touched = [r[PART_COLUMN] for r in rows.select(PART_COLUMN).distinct().collect()]
+        before = spark.read.schema(rows.schema).parquet(table_path)
+        rows = rows.unionByName(before.where(F.col(PART_COLUMN).isin(touched)))
+    (newest_per_key(rows, key, order_col).hint("rebalance", F.col(PART_COLUMN))
+     .write.mode("overwrite").parquet(merging))
+    _replace_parts(spark, merging, table_path)
+    remove(spark, merging)
+
+
+def read_latest(spark: SparkSession, table_path: str, schema: str) -> DataFrame:
+    """The current content of a ``merge_latest`` table with these columns: one row per key."""
+    return spark.read.schema(schema).parquet(table_path).drop(PART_COLUMN)

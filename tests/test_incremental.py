@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from follownet.operators import seeds
 from follownet.operators.graph import EgoNetwork
 from follownet.plans import incremental
+from follownet.sinks.tables import merge_latest
 from follownet.sources import CrawlTables
 from tests.conftest import hand_tables, rows, ts
 
@@ -16,14 +17,39 @@ def test_upsert_keeps_newest_and_replays_change_nothing(spark, tmp_path):
     table = str(tmp_path / "profiles")
     newer = accounts.where(F.col("fetched_at") >= ts(10))
     older = accounts.where(F.col("fetched_at") < ts(10))
-    incremental.upsert_profiles(newer, table, "b1")
-    incremental.upsert_profiles(older, table, "b2")   # older rows arrive later
-    incremental.upsert_profiles(older, table, "b2")   # and are replayed
+    incremental.upsert_profiles(newer, table)
+    incremental.upsert_profiles(older, table)   # older rows arrive later
+    incremental.upsert_profiles(older, table)   # and are replayed
     got = {r["user_id"]: r for r in incremental.read_profiles(spark, table).collect()}
     assert len(got) == 12
     assert got[1]["followers_count"] == 50 and got[3]["screen_name"] == "cat"
 
 
+def test_merge_rewrites_only_touched_parts_and_finishes_a_stopped_one(spark, tmp_path):
+    table = str(tmp_path / "numbers")
+
+    def merge(ids: range, version: int) -> None:
+        merge_latest(spark.range(ids.start, ids.stop).withColumn("version", F.lit(version)), table, ["id"], "version")
+
+    def files() -> dict[str, set[str]]:
+        return {p.name: {f.name for f in p.glob("*.parquet")} for p in (tmp_path / "numbers").glob("part=*")}
+
+    merge(range(100), 1)
+    before = files()
+    merge(range(7, 8), 2)
+    after = files()
+    assert len(before) == 16 and sum(before[p] != after[p] for p in before) == 1
+    # the state that a merge leaves when it stops before replacing any part
+    stopped = spark.read.parquet(table).where("id = 8").select("part").first()["part"]
+    (spark.read.parquet(table).where(F.col("part") == stopped).withColumn("version", F.lit(3))
+     .write.parquet(f"{table}.merging"))
+    merge(range(0), 4)
+    got = {r["id"]: (r["version"], r["part"]) for r in spark.read.parquet(table).collect()}
+    assert len(got) == spark.read.parquet(table).count() == 100
+    assert all(version == (3 if part == stopped else 2 if i == 7 else 1) for i, (version, part) in got.items())
+    assert not (tmp_path / "numbers.merging").exists()
+
+
 def test_friend_pairs_merge_batches(spark, hand_dir, tmp_path):
     t = CrawlTables(spark, hand_dir)
     store = str(tmp_path / "pairs")
