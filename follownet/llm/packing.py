@@ -35,7 +35,8 @@ from follownet.llm.tables import stored
 
 #: How the tokenizer file divides text into the parts that it encodes by themselves.
 PART = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
-SPECIAL = ("<|startoftext|>", "<|endoftext|>")
+#: Texts with one of these are encoded whole: special tokens, and controls that only Python counts as white space.
+UNSPLIT = ("<|startoftext|>", "<|endoftext|>", "\x1c", "\x1d", "\x1e", "\x1f")
 CACHED_WORDS = 1_000_000
 JOINED = 64
 #: A round places pieces longer than this share of the longest one left, so short ones remain to fill small gaps.
@@ -48,7 +49,7 @@ class WordEncoder:
     The tokenizer drops white space and encodes each part of a word alone, so a
     text's ids are those of its words in order. New parts are encoded in bulk,
     many per call; the last id of each part is one that ends a word. Texts with
-    the name of a special token go through the tokenizer whole.
+    one of ``UNSPLIT`` go through the tokenizer whole.
     """
 
     def __init__(self, path: str):
@@ -86,14 +87,15 @@ class WordEncoder:
         if len(self.parts) > CACHED_WORDS:
             self.parts = {}
         new = set().union(*texts).difference(self.words)
-        split = {w: PART.findall(unicodedata.normalize("NFC", w).lower()) for w in new}
+        # The tokenizer lower-cases each letter alone, so a capital sigma never becomes a final one.
+        split = {w: PART.findall(unicodedata.normalize("NFC", w).replace("\u03a3", "\u03c3").lower()) for w in new}
         self._learn_parts(list(set().union(*split.values()).difference(self.parts)))
         parts = self.parts
         for word, own in split.items():
             self.words[word] = b"".join([parts[p] for p in own])
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
-        split = [[] if any(s in t for s in SPECIAL) else t.split() for t in texts]
+        split = [[] if any(s in t for s in UNSPLIT) else t.split() for t in texts]
         self.learn(split)
         words = self.words
         for text, own in zip(texts, split):

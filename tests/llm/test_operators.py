@@ -54,7 +54,8 @@ def test_near_duplicates_equal_all_pairs(spark):
 
 
 def test_packing_holds_every_id_once_without_gaps(spark):
-    texts = [prose(i, 1 + i * 7 % 90) + " Don't! <|endoftext|>" * (i % 9 == 0) for i in range(80)] + [None, "", "Été 2024…"]
+    texts = [prose(i, 1 + i * 7 % 90) + " Don't! <|endoftext|>" * (i % 9 == 0) for i in range(80)]
+    texts += [None, "", "Été 2024…", "ΛΌΓΟΣ ΣΟΦΟΣ", "a\x1cb \x1f", "a\x85b\u3000c"]
     capacity, path = 64, packing.tokenizer_file()
     rows = packing.pack_documents(frame(spark, texts), path, capacity).collect()
     tokenizer = Tokenizer.from_file(path)
