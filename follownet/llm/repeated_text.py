@@ -144,18 +144,24 @@ def remove_repeats(docs: DataFrame, window: int = 400, id_col: str = "doc_id", t
     that lies in a string of ``window`` bytes that also starts anywhere else,
     in the same document or another. ``n_spans`` counts maximal removed runs
     and ``kept`` holds the remaining bytes. Repeated rows remove each other.
+
+    Texts are joined by a key of text and id, so that copies of a text are
+    spread over tasks. Grams and entries that very many texts share remain: what
+    they are joined with is stored first, which lets Spark split them.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    texts = texts.withColumn("key", F.unhex(F.md5("text")))
+    own_id = F.coalesce(F.col("id").cast("string"), F.lit(""))
+    texts = texts.withColumn("key", F.unhex(F.md5(F.concat(F.md5("text"), own_id))))
     parse = stored(texts.select("key", F.explode(_parse(window)).alias("p")).select("key", "p.*"), "parse")
-    again = parse.groupBy("gram").agg(F.count("*").alias("m")).where("m > 1")
+    again = stored(parse.groupBy("gram").agg(F.count("*").alias("m")).where("m > 1").select("gram"), "recurring_grams")
     phrases = stored(parse.join(again, "gram", "left_semi"), "recurring_phrases")
     entries = stored(phrases.groupBy("gram", "entry").agg(
         F.count("*").alias("n"), F.min(F.struct("key", "trigger", "first", "last")).alias("place")), "phrase_entries")
     several = entries.groupBy("gram").agg(F.count("*").alias("m")).where("m > 1")
     dictionary = stored(_strings_of(texts, entries.join(several, "gram", "left_semi"), window), "dictionary")
     whole = entries.where("n > 1").select("entry", F.lit(0).cast("long").alias("at"), F.lit(None).cast("long").alias("size"))
-    repeated = whole.union(_shared_windows(dictionary, window).join(whole.select("entry"), "entry", "left_anti"))
+    repeated = stored(whole.union(_shared_windows(dictionary, window)
+                                  .join(whole.select("entry"), "entry", "left_anti")), "repeated_ranges")
     start = F.col("first") + F.col("at")
     spans = (phrases.select("key", "entry", "first", "last").join(repeated, "entry")
              .groupBy("key").agg(F.collect_set(F.struct(
