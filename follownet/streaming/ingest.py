@@ -33,7 +33,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from follownet import schemas
 from follownet.operators import search
-from follownet.plans.incremental import POST_ROW, PROFILE_ROW, post_rows, profile_rows
+from follownet.plans.incremental import post_rows, profile_rows
 from follownet.sinks.paths import committed_folders, exists
 from follownet.sources.clean import current_posts, edge_list, newest_per_key
 
@@ -77,7 +77,8 @@ def start_post_ingest(spark: SparkSession, source_dir: str, table_dir: str, chec
 def read_post_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """(status_id, user_id, text, retweet_count, created_at, fetched_at), newest per post."""
     df = spark.read.parquet(table_dir).drop("batch")
-    return newest_per_key(df, "status_id", "fetched_at").select(*POST_ROW)
+    return newest_per_key(df, "status_id", "fetched_at").select(
+        "status_id", "user_id", "text", "retweet_count", "created_at", "fetched_at")
 
 
 def start_edge_ingest(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
@@ -120,7 +121,8 @@ def start_profile_ingest(spark: SparkSession, source_dir: str, table_dir: str,
 def read_profile_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """(user_id, screen_name, followers_count, is_protected, latest_status_text, fetched_at)."""
     df = spark.read.parquet(table_dir).drop("batch")
-    return newest_per_key(df, "user_id", "fetched_at").select(*PROFILE_ROW)
+    return newest_per_key(df, "user_id", "fetched_at").select(
+        "user_id", "screen_name", "followers_count", "is_protected", "latest_status_text", "fetched_at")
 
 
 def start_keyword_harvest(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,

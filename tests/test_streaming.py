@@ -35,7 +35,9 @@ def test_post_stream_keeps_newest_fetch(spark, tmp_path):
     # the newer fetch of post 104 arrives first, the older one later
     _run(_drops(posts, land, [ts(150)]),
          lambda: streams.start_post_ingest(spark, land, table, ckpt, 1))
-    got = {r["status_id"]: r for r in streams.read_post_table(spark, table).collect()}
+    stored = streams.read_post_table(spark, table)
+    assert stored.columns == ["status_id", "user_id", "text", "retweet_count", "created_at", "fetched_at"]
+    got = {r["status_id"]: r for r in stored.collect()}
     assert len(got) == 7 and got[104]["retweet_count"] == 0
 
 
@@ -55,7 +57,10 @@ def test_profile_stream_never_regresses(spark, tmp_path):
     landing = [lambda: newest_first.where(~F.col("_late")).drop("_late").write.parquet(f"{land}/a"),
                lambda: newest_first.where(F.col("_late")).drop("_late").write.parquet(f"{land}/b")]
     _run(landing, lambda: streams.start_profile_ingest(spark, land, table, ckpt, 1))
-    got = {r["user_id"]: r for r in streams.read_profile_table(spark, table).collect()}
+    stored = streams.read_profile_table(spark, table)
+    assert stored.columns == ["user_id", "screen_name", "followers_count", "is_protected", "latest_status_text",
+                              "fetched_at"]
+    got = {r["user_id"]: r for r in stored.collect()}
     expected = {r["user_id"]: r for r in current_profiles(accounts).collect()}
     assert {k: (v["screen_name"], v["followers_count"]) for k, v in got.items()} == \
         {k: (v["screen_name"], v["followers_count"]) for k, v in expected.items()}
