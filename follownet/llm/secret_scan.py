@@ -3,9 +3,9 @@
 Every text is scanned for three kinds of secrets. Then each encoded part is
 unwrapped and scanned again: percent-encoding, backslash-u escapes, base64, and
 zlib or gzip data within base64. Unwrapped layers join a worklist until none
-is left; a layer whose text was seen before is not unwrapped again, which also
-ends cycles. What is found in a layer is reported at the characters of the
-original text that encode it.
+is left. Each distinct text is unwrapped once, which also ends cycles, but every
+place where it is encoded is remembered. What is found in a layer is reported at
+the characters of the original text that encode it, for each of these places.
 """
 
 from __future__ import annotations
@@ -57,7 +57,7 @@ def in_order(spans: set[Span] | list[Span]) -> list[Span]:
 
 
 class Layer:
-    """A decoded text whose characters know the range of the original that encodes them."""
+    """A decoded text whose characters know the range of the text around it that encodes them."""
 
     def __init__(self, text: str, starts: np.ndarray, ends: np.ndarray):
         self.text, self.starts, self.ends = text, starts, ends
@@ -167,18 +167,29 @@ def find_secrets(text: str | None) -> tuple[list[Span], list[Span]]:
     plain = in_order(scan(text))
     if not _may_be_encoded(text):
         return plain, plain
-    spans, seen = set(plain), {text}
-    work = [Layer(text, np.arange(len(text)), np.arange(1, len(text) + 1))]
+    spans: dict[str, set[Span]] = {text: set(plain)}
+    places: dict[str, list[tuple[str, Layer]]] = {text: []}
+    work = [text]
     while work:
-        layer = work.pop()
-        for inner in (_replaced(layer, PERCENT_RUN, _percent) if "%" in layer.text else None,
-                      _escapes(layer) if "\\u" in layer.text else None, *_base64_layers(layer)):
-            if inner is None or inner.text in seen:
+        outer = work.pop()
+        layer = Layer(outer, np.arange(len(outer)), np.arange(1, len(outer) + 1))
+        for inner in (_replaced(layer, PERCENT_RUN, _percent) if "%" in outer else None,
+                      _escapes(layer) if "\\u" in outer else None, *_base64_layers(layer)):
+            if inner is None:
                 continue
-            seen.add(inner.text)
-            work.append(inner)
-            spans.update((kind, *inner.origin(start, end)) for kind, start, end in scan(inner.text))
-    return plain, in_order(spans)
+            if inner.text not in spans:
+                spans[inner.text], places[inner.text] = set(scan(inner.text)), []
+                work.append(inner.text)
+            places[inner.text].append((outer, inner))
+    news = [(t, found) for t, found in spans.items() if found]
+    while news:
+        inner, found = news.pop()
+        for outer, layer in places[inner]:
+            new = {(kind, *layer.origin(start, end)) for kind, start, end in found} - spans[outer]
+            if new:
+                spans[outer] |= new
+                news.append((outer, new))
+    return plain, in_order(spans[text])
 
 
 SPANS = "array<struct<kind:string,start:bigint,end:bigint>>"

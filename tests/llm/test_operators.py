@@ -168,6 +168,18 @@ def test_secrets_inside_nested_encodings_map_to_the_text():
     assert secret_scan.find_secrets(None) == ([], []) and secret_scan.redact(None) is None
 
 
+def test_every_copy_of_an_encoded_secret_is_found():
+    """The credentials are made up."""
+    inner = base64.b64encode(b"password = Xy12345678").decode()
+    outer = base64.b64encode(f"one {inner} two {inner}.".encode()).decode()
+    for run, copies in ((inner, 1), (outer, 2), (quote(inner).replace("c", "%63"), 1)):
+        text = f"first: {run} and\nsecond: {run} end"
+        found = secret_scan.find_secrets(text)[1]
+        second = text.index("second")
+        assert sum(end < second for _, _, end in found) == sum(start > second for _, start, _ in found) == copies
+        assert secret_scan.redact(text).count("[SECRET]") == 2 * copies
+
+
 def test_benchmark_leaks_equal_shingle_overlap(spark):
     rng = random.Random(8)
     vocabulary = [f"w{i}" for i in range(400)]
