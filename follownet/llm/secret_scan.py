@@ -2,7 +2,7 @@
 
 Every text is scanned for three kinds of secrets. Then each encoded part is
 unwrapped and scanned again: percent-encoding, backslash-u escapes, base64, and
-zlib or gzip data within base64. Unwrapped layers join a worklist until none
+zlib or gzip data within base64, which may be wrapped. Unwrapped layers join a worklist until none
 is left. Each distinct text is unwrapped once, which also ends cycles, but every
 place where it is encoded is remembered. What is found in a layer is reported at
 the characters of the original text that encode it, for each of these places.
@@ -30,7 +30,17 @@ HEX = re.compile(r"[0-9a-f]{32,}")
 PERCENT = re.compile(r"%[0-9A-Fa-f]{2}")
 PERCENT_RUN = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 ESCAPE = re.compile(r"\\u([0-9A-Fa-f]{4})")
-BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+#: A run of base64 digits over single line breaks, unless it is a short word within a line.
+BREAK = r"[ \t]*(?:\r\n?|\n)[ \t]*"
+DIGITS = r"[A-Za-z0-9+/_-]"
+BASE64 = re.compile(rf"(?<!{DIGITS})(?={DIGITS}{{16}}|{DIGITS}{{1,15}}+{BREAK}{DIGITS}){DIGITS}++(?:{BREAK}{DIGITS}++)*+={{0,2}}")
+BASE64_LINE = re.compile(rf"{DIGITS}++")
+LEAST_DIGITS = 16
+#: UTF-8 without control characters other than white space, long enough for the shortest secret.
+READABLE = re.compile(rb"(?:[\t-\r\x20-\x7e]|[\xc2-\xdf][\x80-\xbf]|\xe0[\xa0-\xbf][\x80-\xbf]|\xed[\x80-\x9f][\x80-\xbf]"
+                      rb"|[\xe1-\xec\xee\xef][\x80-\xbf]{2}|\xf0[\x90-\xbf][\x80-\xbf]{2}|[\xf1-\xf3][\x80-\xbf]{3}"
+                      rb"|\xf4[\x80-\x8f][\x80-\xbf]{2}){12,}+")
+PACKED = re.compile(rb"\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda]")
 
 Span = tuple[str, int, int]
 
@@ -114,43 +124,57 @@ def _escapes(layer: Layer) -> Layer | None:
     return _replaced(layer, ESCAPE, decode)
 
 
-def _readable(data: bytes) -> str | None:
-    """The bytes as text if they are UTF-8 without control characters other than white space."""
-    try:
-        text = data.decode("utf-8")
-    except UnicodeDecodeError:
-        return None
-    return None if re.search(r"[\x00-\x08\x0e-\x1f\x7f]", text) else text
+def _unpacked(data: bytes) -> Iterator[tuple[bytes, int, int]]:
+    """Content, start and end of all complete zlib and gzip data within the bytes."""
+    at = 0
+    while m := PACKED.search(data, at):
+        at = m.start() + 1
+        unpacker = zlib.decompressobj(wbits=47)
+        try:
+            content = unpacker.decompress(memoryview(data)[m.start():])
+        except zlib.error:
+            continue
+        if unpacker.eof:
+            at = len(data) - len(unpacker.unused_data)
+            yield content, m.start(), at
 
 
-def _unpacked(data: bytes) -> bytes | None:
-    """Content of zlib or gzip data, None if it is neither."""
-    if data[:2] != b"\x1f\x8b" and (data[:1] != b"\x78" or len(data) < 6 or int.from_bytes(data[:2], "big") % 31):
-        return None
-    try:
-        return zlib.decompress(data, wbits=47)
-    except zlib.error:
-        return None
+def _digits_decoded(layer: Layer, at: np.ndarray, digits: str) -> Iterator[Layer]:
+    """A layer for each readable stretch in a run of base64 digits, also within compressed data.
+
+    ``at`` has the digits' places in the layer. The encoded data may begin and
+    end anywhere in the run, as a path or a word can stand before or after it,
+    so the run is decoded from each of its first four digits.
+    """
+    digits = digits.replace("-", "+").replace("_", "/")
+    for skipped in range(4):
+        run = digits[skipped:]
+        run = run[:-1] if len(run) % 4 == 1 else run
+        data = base64.b64decode(run + "=" * (-len(run) % 4))
+        for m in READABLE.finditer(data):
+            text = m[0].decode("utf-8")
+            first, last = _byte_ends(text)
+            last = np.minimum(-(-(last + m.start()) * 4 // 3), len(run))
+            yield Layer(text, layer.starts[at[skipped + (first + m.start()) * 4 // 3]], layer.ends[at[skipped + last - 1]])
+        for content, start, end in _unpacked(data):
+            first, last = at[skipped + start * 4 // 3], at[skipped + min(-(-end * 4 // 3), len(run)) - 1]
+            for m in READABLE.finditer(content):
+                text = m[0].decode("utf-8")
+                yield Layer(text, np.broadcast_to(layer.starts[first], len(text)), np.broadcast_to(layer.ends[last], len(text)))
 
 
 def _base64_layers(layer: Layer) -> Iterator[Layer]:
-    """A layer for each base64 run that holds text, or compressed text."""
+    """Layers of all base64 in a text.
+
+    Lines that follow each other are decoded as one run, since long data is
+    wrapped, and also one by one, since each may be encoded on its own.
+    """
     for m in BASE64.finditer(layer.text):
-        run = m[0].rstrip("=").replace("-", "+").replace("_", "/")
-        if len(run) % 4 == 1:
-            run = run[:-1]
-        data = base64.b64decode(run + "=" * (-len(run) % 4))
-        inner = _unpacked(data)
-        text = _readable(data if inner is None else inner)
-        if not text:
-            continue
-        if inner is None:
-            first, last = _byte_ends(text)
-            last = np.minimum(-(-last * 4 // 3), len(run))
-            yield Layer(text, layer.starts[m.start() + first * 4 // 3], layer.ends[m.start() + last - 1])
-        else:
-            start, end = layer.origin(m.start(), m.end())
-            yield Layer(text, np.full(len(text), start), np.full(len(text), end))
+        lines = [(x.start(), x.end()) for x in BASE64_LINE.finditer(layer.text, m.start(), m.end())]
+        for run in [lines, *([line] for line in lines)] if len(lines) > 1 else [lines]:
+            if sum(end - start for start, end in run) >= LEAST_DIGITS:
+                yield from _digits_decoded(layer, np.concatenate([np.arange(*line) for line in run]),
+                                           "".join(layer.text[start:end] for start, end in run))
 
 
 def _may_be_encoded(text: str) -> bool:
@@ -161,7 +185,7 @@ def find_secrets(text: str | None) -> tuple[list[Span], list[Span]]:
     """(plain, all) spans of a text, in order; a null text has none.
 
     Ends are exclusive and count code points. A secret inside compressed data
-    covers the whole encoded run.
+    covers all of that data.
     """
     text = text or ""
     plain = in_order(scan(text))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import random
 import re
@@ -180,6 +181,22 @@ def test_every_copy_of_an_encoded_secret_is_found():
         assert secret_scan.redact(text).count("[SECRET]") == 2 * copies
 
 
+@pytest.mark.parametrize("pack", [bytes, zlib.compress, gzip.compress])
+def test_wrapped_and_prefixed_base64_is_decoded(pack):
+    """The credentials are made up."""
+    for before in range(0, 60, 7):
+        inner = prose(4, 30)[:before] + " password = Xy12345678 " + prose(5, 30)
+        data = base64.b64encode(pack(inner.encode())).decode()
+        wrapped = [(end + " ").join(data[i:i + width] for i in range(0, len(data), width))
+                   for width in (64, 76) for end in ("\n", "\r\n")]
+        for run in (data, *wrapped):
+            for prefix in ("", "example.com/x/", "a_", "name-", "-----BEGIN DATA-----\n", "attached\n"):
+                text = f"see {prefix}{run}\nthen more"
+                at = 4 + len(prefix)
+                found = secret_scan.find_secrets(text)[1]
+                assert found and all(kind == "assign" and at <= start < end <= at + len(run) for kind, start, end in found)
+
+
 def test_benchmark_leaks_equal_shingle_overlap(spark):
     rng = random.Random(8)
     vocabulary = [f"w{i}" for i in range(400)]
