@@ -20,6 +20,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter, defaultdict
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark import Broadcast
@@ -123,10 +124,22 @@ def _leaks_in(text_col: str, index: Broadcast) -> F.Column:
     return leaks(F.col(text_col))
 
 
-def find_leaks(docs: DataFrame, items: DataFrame, shingle_words: int = 5, overlap: float = 0.8,
-               id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id",
-               question_col: str = "text", answer_col: str | None = None,
-               items_per_index: int = 20_000) -> DataFrame:
+def _indexes(items: DataFrame, shingle_words: int = 5, overlap: float = 0.8, item_col: str = "item_id",
+             question_col: str = "text", answer_col: str | None = None,
+             items_per_index: int = 20_000) -> Iterator[Broadcast]:
+    """Shared indexes that together hold every distinct item."""
+    answer = F.col(answer_col) if answer_col else F.lit(None).cast("string")
+    wanted = items.select(F.col(item_col).cast("long").alias("i"), F.col(question_col).alias("q"),
+                          answer.alias("a")).distinct()
+    shards = max(1, -(-wanted.count() // items_per_index))
+    for shard in range(shards):
+        own = wanted.where(F.pmod(F.xxhash64("i", "q", "a"), F.lit(shards)) == shard)
+        index = ItemIndex([tuple(r) for r in own.sort("i", "q", "a").collect()], shingle_words, overlap)
+        yield items.sparkSession.sparkContext.broadcast(index)
+
+
+def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+               item_col: str = "item_id", **options) -> DataFrame:
     """(id, item id, overlap) for every benchmark item that occurs in a document.
 
     Words are compared in lower case, without punctuation. A part of an item
@@ -136,28 +149,21 @@ def find_leaks(docs: DataFrame, items: DataFrame, shingle_words: int = 5, overla
     A larger benchmark gets several, each searched with all documents; as the
     thresholds lose nothing, the leaks found don't depend on how items are divided.
     """
-    spark = docs.sparkSession
-    answer = F.col(answer_col) if answer_col else F.lit(None).cast("string")
-    wanted = items.select(F.col(item_col).cast("long").alias("i"), F.col(question_col).alias("q"),
-                          answer.alias("a")).distinct()
-    shards = max(1, -(-wanted.count() // items_per_index))
     item_type = items.schema[item_col].dataType.simpleString()
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("t"))
     result = None
-    for shard in range(shards):
-        own = wanted.where(F.pmod(F.xxhash64("i", "q", "a"), F.lit(shards)) == shard)
-        index = ItemIndex([tuple(r) for r in own.sort("i", "q", "a").collect()], shingle_words, overlap)
-        part = rows.select("id", F.explode(_leaks_in("t", spark.sparkContext.broadcast(index))).alias("leak"))
+    for index in _indexes(items, item_col=item_col, **options):
+        part = rows.select("id", F.explode(_leaks_in("t", index)).alias("leak"))
         result = part if result is None else result.union(part)
     return result.select(F.col("id").alias(id_col), F.col("leak.item").cast(item_type).alias(item_col),
                          F.col("leak.overlap").alias("overlap"))
 
 
-def without_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
+def without_leaks(docs: DataFrame, items: DataFrame, text_col: str = "text", **options) -> DataFrame:
     """The documents in which no benchmark item occurs, with all their columns.
 
-    Rows with a null id are kept only if their text is null or without a leak.
+    Every row is judged by its own text, whatever its id. Options are those of ``find_leaks``.
     """
-    leaking = find_leaks(docs, items, id_col=id_col, **options).select(F.col(id_col).alias("leaking_id")).distinct()
-    return (docs.join(leaking, docs[id_col].eqNullSafe(leaking["leaking_id"]), "left_anti")
-            .select(*docs.columns))
+    for index in _indexes(items, **options):
+        docs = docs.where(F.size(_leaks_in(text_col, index)) == 0)
+    return docs

@@ -222,6 +222,16 @@ def test_benchmark_leaks_equal_shingle_overlap(spark):
     assert decontamination.without_leaks(docs, table).count() == 82 - len({d for d, _ in expected})
 
 
+def test_only_rows_with_a_leak_are_dropped(spark):
+    item = "which seven birds carry songs over the far hills"
+    docs = spark.createDataFrame([(None, f"x {item} y"), (None, "clean"), (7, f"{item}."), (7, "clean too"), (8, None)],
+                                 "doc_id bigint, text string")
+    items = spark.createDataFrame([(1, item), (2, "quite another question with enough words")], "item_id int, text string")
+    for size in (20_000, 1):
+        kept = decontamination.without_leaks(docs, items, items_per_index=size).collect()
+        assert {tuple(r) for r in kept} == {(None, "clean"), (7, "clean too"), (8, None)} and len(kept) == 3
+
+
 def test_license_notices(spark):
     name, text = licenses.TEMPLATES[1]
     wrapped = text.replace("including without", "including\nwithout").replace("and to permit", "and\nto permit")
