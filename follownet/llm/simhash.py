@@ -132,10 +132,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4,
 
 def first_of_each_group(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4,
                         id_col: str = "doc_id") -> DataFrame:
-    """The documents whose id is the smallest of their group, with all their columns.
+    """Exactly one document of each group, with all its columns: the one with the smallest id.
 
-    Rows with a null id are kept: nothing else can stand for them.
+    Rows are told apart by a key that is stored with them, so repeated rows,
+    shared ids and null ids are grouped by their texts like any others. A row
+    with a null id is kept only if its group has no other id.
     """
-    groups = near_duplicates(docs, shingle_words, max_bits, id_col=id_col)
-    later = groups.where(F.col("component_id") != F.col(id_col)).select(id_col)
-    return docs.join(later, id_col, "left_anti").select(*docs.columns)
+    keyed = stored(docs.withColumn("_row_key", F.monotonically_increasing_id()), "keyed_documents")
+    groups = stored(near_duplicates(keyed, shingle_words, max_bits, id_col="_row_key")
+                    .select("_row_key", "component_id")
+                    .join(keyed.select("_row_key", F.col(id_col).alias("_id")), "_row_key"), "row_groups")
+    first = groups.groupBy("component_id").agg(F.min(F.struct(F.isnull("_id"), "_id", "_row_key")).alias("first"))
+    later = groups.select("_row_key").join(first.select("first._row_key"), "_row_key", "left_anti")
+    return keyed.join(later, "_row_key", "left_anti").select(*docs.columns)

@@ -54,6 +54,14 @@ def test_near_duplicates_equal_all_pairs(spark):
         i: (f"{p:016x}", g) for i, (p, g) in enumerate(zip(prints, group))}
 
 
+def test_one_document_of_each_group_stays_whatever_its_id(spark):
+    a, b, c, d = (prose(i, 300) for i in range(4))
+    docs = spark.createDataFrame([(1, a), (1, a), (None, a), (None, b), (None, b), (2, c), (2, a), (3, d), (0, d)],
+                                 "doc_id bigint, text string")
+    kept = [tuple(r) for r in simhash.first_of_each_group(docs).collect()]
+    assert len(kept) == 4 and set(kept) == {(1, a), (None, b), (2, c), (0, d)}
+
+
 def test_packing_holds_every_id_once_without_gaps(spark):
     texts = [prose(i, 1 + i * 7 % 90) + " Don't! <|endoftext|>" * (i % 9 == 0) for i in range(80)]
     texts += [None, "", "Été 2024…", "ΛΌΓΟΣ ΣΟΦΟΣ", "a\x1cb \x1f", "a\x85b\u3000c"]
