@@ -1,14 +1,19 @@
 """Find licence notices and licence texts in documents.
 
-Lines that consist mostly of word pairs used by some licence form candidate
-passages. A passage is compared with the templates whose size allows a match,
-by the Dice coefficient of their sets of word pairs.
+Every window of words that is about as long as a template is compared with it, by
+the Dice coefficient of their sets of word pairs. Line breaks play no part, so
+notices are found within longer lines and in wrapped text. Only templates of
+which a text holds enough word pairs at all are compared, which loses no match.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
+from collections import Counter, defaultdict
+from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,13 +47,27 @@ TEMPLATES = (
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    *((p.stem, p.read_text()) for p in sorted(Path(__file__).with_name("license_texts").glob("*.txt"))),
 )
+#: Window sizes tried between the smallest and the largest that can match.
+WINDOW_SIZES = 9
 
 
-def word_pairs(text: str) -> set[tuple[str, str]]:
-    """Neighbouring words of the text in lower case, without punctuation."""
-    words = WORD.findall(text.lower())
-    return set(zip(words, words[1:]))
+def _pairs(words: list[str]) -> list[tuple[str, str]]:
+    return list(zip(words, words[1:]))
+
+
+def _distinct(last: np.ndarray, at: np.ndarray, size: int, starts: int) -> np.ndarray:
+    """Number of distinct values in each window of ``size`` places.
+
+    The values stand at the places ``at``, and each stood at ``last`` before (or
+    -1), so a value counts as new in the windows that start after that.
+    """
+    first = np.maximum(np.maximum(last, at - size) + 1, 0)
+    own = first < np.minimum(at + 1, starts)
+    change = (np.bincount(first[own], minlength=starts + 1)
+              - np.bincount(np.minimum(at + 1, starts)[own], minlength=starts + 1))
+    return np.cumsum(change)[:starts]
 
 
 class LicenseTemplates:
@@ -56,59 +75,80 @@ class LicenseTemplates:
 
     def __init__(self, templates: tuple[tuple[str, str], ...], least: float):
         self.least = least
-        self.templates = [(name, pairs) for name, text in templates if (pairs := word_pairs(text))]
-        self.pairs = set().union(*(pairs for _, pairs in self.templates))
-
-    def best(self, pairs: set[tuple[str, str]]) -> tuple[float, str] | None:
-        """The highest Dice coefficient of at least ``least``, and its licence; ties go to the last name."""
-        bound = self.least / (2 - self.least)
-        found = [(2 * len(pairs & own) / (len(pairs) + len(own)), name) for name, own in self.templates
-                 if bound * len(own) <= len(pairs) <= len(own) / bound]
-        return max((x for x in found if x[0] >= self.least), default=None)
+        listed = [(name, _pairs(WORD.findall(text.lower()))) for name, text in templates]
+        self.templates = [(name, len(pairs), set(pairs)) for name, pairs in listed if pairs]
+        self.used_by: dict[tuple[str, str], list[int]] = defaultdict(list)
+        for number, (_, _, own) in enumerate(self.templates):
+            for pair in own:
+                self.used_by[pair].append(number)
+
+    def _windows(self, number: int, pairs: list[tuple[str, str]], last: np.ndarray) -> list[np.ndarray]:
+        """(score, similarity, template, start, end) of all windows that match a template."""
+        _, length, own = self.templates[number]
+        at = np.flatnonzero(np.fromiter((p in own for p in pairs), bool, len(pairs)))
+        everywhere, bound, found = np.arange(len(pairs)), self.least / (2 - self.least), []
+        sizes = {length, *np.linspace(length * bound, length / bound, WINDOW_SIZES).round().astype(int).tolist()}
+        for size in sorted({min(max(1, s), len(pairs)) for s in sizes}):
+            starts = len(pairs) - size + 1
+            shared, distinct = _distinct(last[at], at, size, starts), _distinct(last, everywhere, size, starts)
+            similarity = 2 * shared / (distinct + len(own))
+            hits = np.flatnonzero(similarity >= self.least)
+            found.append(np.column_stack([(3 * shared - distinct - len(own))[hits], similarity[hits],
+                                          np.full(len(hits), number), hits, hits + size]))
+        return found
 
     def notices(self, text: str | None) -> list[dict]:
         """Each notice with its licence, similarity and line range (from 0, end exclusive).
 
-        A passage of several lines that is no licence as a whole is tried line by line.
+        Where windows overlap, the one counts that shares most word pairs with its
+        template, less those that only one of the two has.
         """
-        found: list[dict] = []
-
-        def add(first: int, lines: list[set]) -> bool:
-            best = self.best(set().union(*lines))
-            if best:
-                found.append({"license": best[1], "similarity": best[0], "first_line": first,
-                              "end_line": first + len(lines)})
-            return bool(best)
-
-        passage: list[set] = []
-        lines = (text or "").split("\n")
-        for number, line in enumerate([*lines, ""]):
-            pairs = word_pairs(line)
-            if pairs and 2 * len(pairs & self.pairs) >= len(pairs):
-                passage.append(pairs)
-                continue
-            first = number - len(passage)
-            if passage and not add(first, passage) and len(passage) > 1:
-                for i, own in enumerate(passage):
-                    add(first + i, [own])
-            passage = []
-        return found
+        text = text or ""
+        pairs = _pairs(WORD.findall(text.lower()))
+        held = Counter(n for p in self.used_by.keys() & set(pairs) for n in self.used_by[p])
+        bound = self.least / (2 - self.least)
+        likely = [n for n, count in held.items() if count >= bound * len(self.templates[n][2]) - 1e-9]
+        if not likely:
+            return []
+        seen: dict[tuple[str, str], int] = {}
+        last = np.empty(len(pairs), np.int64)
+        for i, p in enumerate(pairs):
+            last[i] = seen.get(p, -1)
+            seen[p] = i
+        windows = np.concatenate([w for n in likely for w in self._windows(n, pairs, last)])
+        order = np.lexsort((windows[:, 3], -windows[:, 2], -windows[:, 1], -windows[:, 0]))
+        starts: list[int] = []
+        ends: list[int] = []
+        chosen: list[tuple[float, int]] = []
+        for _, similarity, number, start, end in windows[order].tolist():
+            k = bisect_right(ends, start)
+            if k == bisect_left(starts, end):
+                starts.insert(k, int(start))
+                ends.insert(k, int(end))
+                chosen.insert(k, (similarity, int(number)))
+        if not chosen:
+            return []
+        words = np.array([m.start() for m in WORD.finditer(text.lower())])
+        breaks = np.array([m.start() for m in re.finditer("\n", text.lower())])
+        return [{"license": self.templates[number][0], "similarity": similarity,
+                 "first_line": int(np.searchsorted(breaks, words[start])),
+                 "end_line": int(np.searchsorted(breaks, words[end])) + 1}
+                for start, end, (similarity, number) in zip(starts, ends, chosen)]
 
 
 def find_licenses(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES, least: float = 0.8,
                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, license, similarity, first_line, end_line) for every licence notice in a document.
 
-    Null and empty texts have none. A notice that follows itself line by line is
-    reported once, with all its lines; elsewhere repeated notices count each time.
+    Null and empty texts have none. Repeated notices count each time.
     """
-    shared = LicenseTemplates(templates, least)
+    shared = docs.sparkSession.sparkContext.broadcast(LicenseTemplates(templates, least))
     kind = pa.list_(pa.struct([("license", pa.string()), ("similarity", pa.float64()), ("first_line", pa.int64()),
                                ("end_line", pa.int64())]))
 
     @F.arrow_udf("array<struct<license:string,similarity:double,first_line:bigint,end_line:bigint>>")
     def notices(texts: pa.Array) -> pa.Array:
-        return pa.array((shared.notices(t.as_py()) for t in texts), kind)
+        return pa.array((shared.value.notices(t.as_py()) for t in texts), kind)
 
     return (docs.select(F.col(id_col).alias("id"), F.explode(notices(F.col(text_col))).alias("n"))
             .select(F.col("id").alias(id_col), "n.*"))

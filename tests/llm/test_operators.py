@@ -249,6 +249,23 @@ def test_license_notices(spark):
     assert [(r["doc_id"], r["license"], r["first_line"], r["end_line"]) for r in rows] == [(0, "MIT", 2, 3), (1, name, 1, 4)]
 
 
+def test_license_notices_anywhere_in_a_text():
+    templates = licenses.LicenseTemplates(licenses.TEMPLATES, 0.8)
+
+    def found(text: str) -> list[tuple]:
+        return [(n["license"], n["first_line"], n["end_line"]) for n in templates.notices(text)]
+
+    mit, apache = licenses.TEMPLATES[1][1], licenses.TEMPLATES[3][1]
+    assert found(f"{prose(1, 50)} Released under the MIT License. {prose(2, 50)}") == [("MIT", 0, 1)]
+    wrapped = "\n".join(re.findall(r".{1,30}(?: |$)", mit) + re.findall(r".{1,30}(?: |$)", apache))
+    assert [n[0] for n in found(wrapped)] == ["MIT", "Apache-2.0"]
+    full = [(name, text) for name, text in licenses.TEMPLATES if len(text) > 1000]
+    assert {"BSD-3-Clause", "Apache-2.0", "GPL-3.0", "LGPL-2.1", "MPL-2.0"} <= {name for name, _ in full}
+    for name, text in full:
+        for layout in (text, " ".join(text.split())):
+            assert [n[0] for n in found(f"{prose(3, 40)}\n{layout}\n{prose(4, 40)}")] == [name]
+
+
 ODD_ROWS = [(1, None, None, None, 5), (1, None, None, None, 5), (2, "", "en", "", None), (3, "\n \t", None, "a", 1),
             (None, "some words without an id", "en", "a", 1), (4, "same text twice.", "en", "b", 2),
             (4, "same text twice.", "en", "b", 2), (5, "long " * 50_000, "en", "b", 2)]
