@@ -11,8 +11,8 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from follownet.llm import (decontamination, language, licenses, line_rules, packing, repeated_text, resampling,
-                           secret_scan, simhash, toxicity)
+from follownet.llm import (decontamination, exact_copies, language, licenses, line_rules, packing, periodic_runs,
+                           ranked_search, repeated_text, resampling, secret_scan, simhash, toxicity)
 from follownet.llm.tables import fold, read, stored
 
 SEQUENCE_LENGTH = 4096
@@ -113,3 +113,32 @@ def secrets(spark: SparkSession, base_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
     """(doc_id, item_id, overlap) for every benchmark item that occurs in a document."""
     return decontamination.find_leaks(read(spark, base_dir, "documents"), read(spark, base_dir, "benchmark"))
+
+
+def equal_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(doc_id, keep_id, group_size, kept, text_sha256) of every document."""
+    return exact_copies.equal_texts(read(spark, base_dir, "documents"))
+
+
+def benchmark_search(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(item_id, rank, doc_id, score): the ten best documents of every benchmark item."""
+    return ranked_search.search(read(spark, base_dir, "benchmark"), read(spark, base_dir, "documents"), k=10)
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Per document: its number of periodic runs, the longest one, and digests of all runs and of the collapsed text.
+
+    Of equally long runs the one that starts first counts, then the one with the
+    shorter period.
+    """
+    found = periodic_runs.with_runs(docs.select("doc_id", "text"))
+    runs = F.col("repeats.runs")
+    longest = F.array_max(F.transform(runs, lambda r: F.struct(
+        r["length"].alias("length"), (-r["start"]).alias("before"), (-r["period"]).alias("shorter"))))
+    lines = F.array_join(F.transform(runs, lambda r: F.concat_ws(",", r["start"], r["length"], r["period"])), "\n")
+    return (found.withColumn("longest", longest)
+            .select("doc_id", F.size(runs).cast("long").alias("n_runs"), (-F.col("longest.before")).alias("start"),
+                    "longest.length", (-F.col("longest.shorter")).alias("period"),
+                    F.expr("1000 * longest.length div -longest.shorter").alias("exponent_milli"),
+                    F.sha2(F.when(F.size(runs) > 0, F.concat(lines, F.lit("\n"))).otherwise(""), 256).alias("runs_sha256"),
+                    F.sha2("repeats.collapsed", 256).alias("collapsed_sha256")))

@@ -46,3 +46,11 @@ def stored(df: DataFrame, label: str) -> DataFrame:
 def fold(id_col: str, folds: int) -> Column:
     """crc32 of the id written as text, modulo ``folds``; a null id falls in fold 0."""
     return F.coalesce(F.crc32(F.col(id_col).cast("string")) % folds, F.lit(0))
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores before it until no column of ``df`` is called so."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
