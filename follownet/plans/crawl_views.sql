@@ -1,7 +1,7 @@
 -- Shared definitions of the crawl: current profiles, resolved seeds, the clean
 -- edge list, both hops, friends and the universe, with the default threshold
 -- of 1000 followers and a fan-out of 2.
-WITH prof AS (
+WITH RECURSIVE prof AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY fetched_at DESC) AS rn
     FROM accounts) t

@@ -4,6 +4,8 @@
   stored table keyed by account or post, the newest fetch winning
   (``follownet.sinks.tables.merge_latest``: replaying a batch changes
   nothing; older rows never overwrite newer ones).
+* ``merge_profile_history`` merges a batch of profile snapshots into a table of
+  each account's versions over time.
 * ``merge_friend_pairs`` crawls one batch of seed requests and adds its
   (seed, friend) pairs to a stored duplicate-free table.
 * ``resumable_crawl`` runs the two-hop crawl over many seed batches,
@@ -15,11 +17,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from follownet.operators import seeds
+from follownet.operators import history, seeds
 from follownet.operators.filters import DEFAULT_MAX_FOLLOWERS
 from follownet.operators.graph import DEFAULT_FANOUT, EgoNetwork
 from follownet.sinks.paths import committed_folders, exists
-from follownet.sinks.tables import merge_latest, read_latest
+from follownet.sinks.tables import PART_COLUMN, merge_latest, part_number, read_latest
 
 PROFILE_ROW = ("user_id bigint, screen_name string, followers_count int, is_protected boolean, "
                "latest_status_text string, fetched_at timestamp")
@@ -57,6 +59,34 @@ def read_posts(spark: SparkSession, table_path: str) -> DataFrame:
     return read_latest(spark, table_path, POST_ROW)
 
 
+HISTORY_ROW = ("user_id bigint, version int, screen_name string, is_protected boolean, has_status boolean, "
+               "valid_from timestamp, valid_to timestamp, snapshots bigint")
+
+
+def merge_profile_history(batch: DataFrame, table_dir: str, parts: int = 16) -> None:
+    """Merge raw profile snapshots into the history of all accounts, in any order of batches.
+
+    ``snapshots`` below ``table_dir`` keeps every snapshot once, by account and fetch
+    time; a late one may split a version or join two. The versions of the parts that
+    the batch has accounts in are then made anew from their snapshots and replace
+    those in ``versions``. Merging a batch again changes nothing; a merge that was
+    stopped has to be repeated.
+    """
+    spark = batch.sparkSession
+    rows = history.profile_snapshots(batch)
+    merge_latest(rows, f"{table_dir}/snapshots", ["user_id", "fetched_at"], "fetched_at", parts, part_by=["user_id"])
+    touched = [r["p"] for r in rows.select(part_number(["user_id"], parts).alias("p")).distinct().collect()]
+    merged = spark.read.parquet(f"{table_dir}/snapshots").where(F.col(PART_COLUMN).isin(touched))
+    (history.profile_versions(merged).withColumn(PART_COLUMN, part_number(["user_id"], parts))
+     .hint("rebalance", F.col(PART_COLUMN)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(PART_COLUMN).parquet(f"{table_dir}/versions"))
+
+
+def read_profile_history(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The merged history: one row per account and version."""
+    return read_latest(spark, f"{table_dir}/versions", HISTORY_ROW)
+
+
 def merge_friend_pairs(requests: DataFrame, profiles: DataFrame, edges: DataFrame,
                        store_dir: str, batch_name: str,
                        max_followers: int = DEFAULT_MAX_FOLLOWERS) -> None:

@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Grouping and windows shuffle on all of their keys, never on a subset that a
 # parent operator happens to share: deduplicating (src_id, dst_id) pairs and
@@ -84,6 +84,18 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{work_dir(spark).rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` to a fresh folder under the work folder and read it back.
+
+    Later steps start from the files, so a lost executor costs only its running
+    tasks. Spark also knows the true size then: it broadcasts what is small, and
+    splits a skewed join, which it does only for sides that are plain shuffles.
+    """
+    path = fresh_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ensure_skew_safe_shuffles(spark: SparkSession) -> None:
     """Apply ``SKEW_SAFE_CONF`` to a session built elsewhere (a cluster's own)."""
     for key, value in SKEW_SAFE_CONF.items():

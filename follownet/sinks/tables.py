@@ -29,7 +29,13 @@ def _replace_parts(spark: SparkSession, merged_path: str, table_path: str) -> No
      .partitionBy(PART_COLUMN).parquet(table_path))
 
 
-def merge_latest(batch: DataFrame, table_path: str, key: list[str], order_col: str, parts: int = 16) -> None:
+def part_number(columns: list[str], parts: int) -> Column:
+    """The part of a merged table that a row with these key columns belongs to."""
+    return F.pmod(F.xxhash64(*columns), F.lit(parts)).cast("int")
+
+
+def merge_latest(batch: DataFrame, table_path: str, key: list[str], order_col: str, parts: int = 16,
+                 part_by: list[str] | None = None) -> None:
     """Merge one batch into a keyed table; the row with the larger ``order_col`` wins.
 
     An older row never replaces a newer one, whatever order batches arrive in,
@@ -37,12 +43,13 @@ def merge_latest(batch: DataFrame, table_path: str, key: list[str], order_col: s
     whole beside the table, as ``<table_path>.merging``, and then replace the
     old ones. A merge that was stopped while replacing them is completed by the
     next. One merge may run at a time, and ``parts`` must stay the same for a table.
+    Parts are made by ``part_by``, some columns of the key; by default by all of them.
     """
     spark = batch.sparkSession
     merging = f"{table_path.rstrip('/')}.merging"
     if exists(spark, f"{merging}/_SUCCESS"):
         _replace_parts(spark, merging, table_path)
-    rows = batch.withColumn(PART_COLUMN, F.pmod(F.xxhash64(*key), F.lit(parts)).cast("int"))
+    rows = batch.withColumn(PART_COLUMN, part_number(part_by or key, parts))
     if exists(spark, table_path):
         touched = [r[PART_COLUMN] for r in rows.select(PART_COLUMN).distinct().collect()]
         before = spark.read.schema(rows.schema).parquet(table_path)
