@@ -37,7 +37,8 @@ from follownet.llm.tables import stored
 PART = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 #: Texts with one of these are encoded whole: special tokens, and controls that only Python counts as white space.
 UNSPLIT = ("<|startoftext|>", "<|endoftext|>", "\x1c", "\x1d", "\x1e", "\x1f")
-CACHED_WORDS = 1_000_000
+#: Words after which the cache starts anew with those still in use.
+CACHED_WORDS = 150_000
 JOINED = 64
 #: A round places pieces longer than this share of the longest one left, so short ones remain to fill small gaps.
 BAND = 0.99
@@ -50,47 +51,51 @@ class WordEncoder:
     text's ids are those of its words in order. New parts are encoded in bulk,
     many per call; the last id of each part is one that ends a word. Texts with
     one of ``UNSPLIT`` go through the tokenizer whole.
+
+    Texts hold any number of words that occur once. When the cache is full, it is set
+    aside and a new one begins, which takes over the words that come up again.
     """
 
     def __init__(self, path: str):
-        self.plain = Tokenizer.from_file(path)
-        self.bulk = Tokenizer.from_file(path)
-        self.bulk.normalizer = None
-        self.bulk.pre_tokenizer = pre_tokenizers.Sequence([
+        self.tokenizer = Tokenizer.from_file(path)
+        self.whole_text = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        self.single_parts = None, pre_tokenizers.Sequence([
             pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
-        vocabulary = self.plain.get_vocab()
+        vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.words: dict[str, bytes] = {}
-        self.parts: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    def _ids(self, texts: list[str], steps: tuple) -> list[np.ndarray]:
+        self.tokenizer.normalizer, self.tokenizer.pre_tokenizer = steps
+        return [np.array(e.ids, dtype="<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn_parts(self, parts: list[str]) -> None:
+    def _part_ids(self, parts: list[str]) -> dict[str, bytes]:
+        found = {}
         groups = [parts[i:i + JOINED] for i in range(0, len(parts), JOINED)]
-        for group, encoded in zip(groups, self.bulk.encode_batch_fast([" ".join(g) for g in groups],
-                                                                      add_special_tokens=False)):
-            ids = np.array(encoded.ids, dtype="<u4")
+        for group, ids in zip(groups, self._ids([" ".join(g) for g in groups], self.single_parts)):
             ends = np.flatnonzero(self.ends_word[ids]) + 1
             data, start = ids.tobytes(), 0
             if len(ends) == len(group):
                 for part, end in zip(group, (ends * 4).tolist()):
-                    self.parts[part] = data[start:end]
+                    found[part] = data[start:end]
                     start = end
             else:
-                for part in group:
-                    ids = self.plain.encode(part, add_special_tokens=False).ids
-                    self.parts[part] = np.array(ids, dtype="<u4").tobytes()
+                found |= {part: own.tobytes() for part, own in zip(group, self._ids(group, self.whole_text))}
+        return found
 
     def learn(self, texts: list[list[str]]) -> None:
         """Cache all words of these texts."""
         if len(self.words) > CACHED_WORDS:
-            self.words = {}
-        if len(self.parts) > CACHED_WORDS:
-            self.parts = {}
+            self.words, self.older = {}, self.words
         new = set().union(*texts).difference(self.words)
+        known = new.intersection(self.older)
+        self.words.update((w, self.older[w]) for w in known)
         # The tokenizer lower-cases each letter alone, so a capital sigma never becomes a final one.
-        split = {w: PART.findall(unicodedata.normalize("NFC", w).replace("\u03a3", "\u03c3").lower()) for w in new}
-        self._learn_parts(list(set().union(*split.values()).difference(self.parts)))
-        parts = self.parts
+        split = {w: PART.findall(unicodedata.normalize("NFC", w).replace("\u03a3", "\u03c3").lower())
+                 for w in new.difference(known)}
+        parts = self._part_ids(list(set().union(*split.values())))
         for word, own in split.items():
             self.words[word] = b"".join([parts[p] for p in own])
 
@@ -102,7 +107,7 @@ class WordEncoder:
             if own or not text:
                 yield b"".join([words[w] for w in own])
             else:
-                yield np.array(self.plain.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+                yield self._ids([text], self.whole_text)[0].tobytes()
 
 
 def cut_into_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int,
