@@ -16,6 +16,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from follownet.llm.tables import unused_name
+
 BLANKS = " \t\n\x0b\f\r"
 BLANK_RUN = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
@@ -108,8 +110,9 @@ def clean_lines(docs: DataFrame, min_words: int = 20, max_repeated_percent: int
             repeated_words(own).cast("long").alias("n_repeat_words"))
 
     full_lines = F.filter(lines, lambda line: F.length(F.btrim(line, F.lit(BLANKS))) > 0)
+    several = unused_name(docs, "measures")
     measured = docs.withColumns({
-        "_m": _bind(words(text), measures),
+        several: _bind(words(text), measures),
         "n_symbols": F.regexp_count(text, F.lit(f"[{SYMBOLS}]")).cast("long"),
         "n_dup_lines": _bind(F.transform(full_lines, lambda line: F.xxhash64(line)), repeats).cast("long"),
         "cleaned_text": F.array_join(F.filter(lines, good_line), "\n"),
@@ -117,5 +120,5 @@ def clean_lines(docs: DataFrame, min_words: int = 20, max_repeated_percent: int
     failed = ((F.col("n_words") < min_words)
               | (100 * F.col("n_repeat_words") > max_repeated_percent * F.col("n_words")))
     left = F.length("cleaned_text") >= min_left * F.length(text)
-    return (measured.withColumns({name: F.col(f"_m.{name}") for name in ("n_words", "word_chars", "n_repeat_words")})
-            .drop("_m").withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & left))
+    return (measured.withColumns({name: F.col(f"{several}.{name}") for name in ("n_words", "word_chars", "n_repeat_words")})
+            .drop(several).withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & left))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from follownet.llm import (decontamination, exact_copies, language, licenses, line_rules, packing, periodic_runs,
                            ranked_search, repeated_text, resampling, secret_scan, simhash, toxicity)
-from follownet.llm.tables import fold, read, stored
+from follownet.llm.tables import fold, read, stored, unused_name
 
 SEQUENCE_LENGTH = 4096
 SEPARATOR_ID = 1
@@ -37,27 +37,29 @@ def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
                                   SEQUENCE_LENGTH, SEPARATOR_ID)
 
 
-def with_quality(docs: DataFrame, labels: DataFrame, most_labels: int = 100_000) -> tuple[DataFrame, float]:
-    """``docs`` with the boolean ``_good`` (null without a label), and the share of good documents.
+def with_quality(docs: DataFrame, labels: DataFrame, most_labels: int = 100_000) -> tuple[DataFrame, str, float]:
+    """``docs`` with a boolean column that marks good ones, its name, and the share of good documents.
 
-    At most ``most_labels`` labelled documents are used, picked by a hash of
-    their id, so that the labels can be sent to every task and no text is moved.
-    The share is the upper end of its range of two standard errors, so that
-    chance in which documents are labelled costs no good ones. It is 1 without labels.
+    The column is null without a label. At most ``most_labels`` labelled documents
+    are used, picked by a hash of their id, so that the labels can be sent to every
+    task and no text is moved. The share is the upper end of its range of two
+    standard errors, so that chance in which documents are labelled costs no good
+    ones. It is 1 without labels.
     """
-    known = stored(labels.where("quality IS NOT NULL AND doc_id IS NOT NULL").groupBy(F.col("doc_id").alias("_labelled"))
-                   .agg(F.min(F.col("quality") == 1).alias("_good"))
-                   .orderBy(F.xxhash64("_labelled"), "_labelled").limit(most_labels), "quality_labels")
-    n, good = known.agg(F.count("*"), F.sum(F.col("_good").cast("int"))).first()
-    share = good / n if n else 1.0
-    return (docs.join(F.broadcast(known), docs["doc_id"] == known["_labelled"], "left").select(docs["*"], "_good"),
-            min(1.0, share + 2 * math.sqrt(share * (1 - share) / n)) if n else 1.0)
+    good = unused_name(docs, "good")
+    known = stored(labels.where("quality IS NOT NULL AND doc_id IS NOT NULL").groupBy(F.col("doc_id").alias("labelled"))
+                   .agg(F.min(F.col("quality") == 1).alias(good))
+                   .orderBy(F.xxhash64("labelled"), "labelled").limit(most_labels), "quality_labels")
+    n, n_good = known.agg(F.count("*"), F.sum(F.col(good).cast("int"))).first()
+    share = n_good / n if n else 1.0
+    return (docs.join(F.broadcast(known), docs["doc_id"] == known["labelled"], "left").select(docs["*"], known[good]),
+            good, min(1.0, share + 2 * math.sqrt(share * (1 - share) / n)) if n else 1.0)
 
 
 def quality_sample(spark: SparkSession, base_dir: str) -> DataFrame:
     """(doc_id, log_weight, kept): which documents importance resampling towards good ones draws."""
-    docs, share = with_quality(read(spark, base_dir, "documents"), read(spark, base_dir, "labels"))
-    return resampling.importance_sample(docs, F.col("_good"), share)
+    docs, good, share = with_quality(read(spark, base_dir, "documents"), read(spark, base_dir, "labels"))
+    return resampling.importance_sample(docs, F.col(good), share)
 
 
 def without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:

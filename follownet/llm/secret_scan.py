@@ -2,10 +2,13 @@
 
 Every text is scanned for three kinds of secrets. Then each encoded part is
 unwrapped and scanned again: percent-encoding, backslash-u escapes, base64, and
-zlib or gzip data within base64, which may be wrapped. Unwrapped layers join a worklist until none
-is left. Each distinct text is unwrapped once, which also ends cycles, but every
-place where it is encoded is remembered. What is found in a layer is reported at
-the characters of the original text that encode it, for each of these places.
+zlib or gzip data within base64, which may be wrapped. Unwrapped layers join a
+worklist until none is left. In the original text one level of percent-encoding or
+escapes is decoded at first; a layer that still has any is decoded down to the last
+level at once, so that thousands of levels take no longer than two. Each distinct
+text is unwrapped once, which also ends cycles, but every place where it is encoded
+is remembered. What is found in a layer is reported at the characters of the
+original text that encode it, for each of these places.
 """
 
 from __future__ import annotations
@@ -29,6 +32,7 @@ HEX = re.compile(r"[0-9a-f]{32,}")
 
 PERCENT = re.compile(r"%[0-9A-Fa-f]{2}")
 PERCENT_RUN = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
+HEX_DIGITS = frozenset("0123456789abcdefABCDEF")
 ESCAPE = re.compile(r"\\u([0-9A-Fa-f]{4})")
 #: A run of base64 digits over single line breaks, unless it is a short word within a line.
 BREAK = r"[ \t]*(?:\r\n?|\n)[ \t]*"
@@ -124,6 +128,59 @@ def _escapes(layer: Layer) -> Layer | None:
     return _replaced(layer, ESCAPE, decode)
 
 
+def _last_level(layer: Layer) -> Layer:
+    """The layer without any percent-encoding or escape, also none that decoding brings about.
+
+    Characters are taken one by one. As soon as the last ones taken are an encoded
+    character, it replaces them and may complete another one itself. Bytes from 128 on
+    wait, as U+DC80 to U+DCFF, for the rest of their UTF-8 sequence; those that get
+    none become the characters of their number.
+    """
+    text: list[str] = []
+    spans: list[tuple[int, int]] = []
+
+    def replace_last(count: int, new: str) -> None:
+        start, end = min(s for s, _ in spans[-count:]), max(e for _, e in spans[-count:])
+        del text[-count:], spans[-count:]
+        text.append(new)
+        spans.append((start, end))
+
+    for char, start, end in zip(layer.text, layer.starts.tolist(), layer.ends.tolist()):
+        text.append(char)
+        spans.append((start, end))
+        while text[-1] in HEX_DIGITS:
+            if len(text) > 2 and text[-3] == "%" and text[-2] in HEX_DIGITS:
+                code = int(text[-2] + text[-1], 16)
+                replace_last(3, chr(code if code < 128 else 0xDC00 + code))
+                for size in (2, 3, 4) if code >= 128 else ():
+                    try:
+                        whole = "".join(text[-size:]).encode("ascii", "surrogateescape").decode("utf-8")
+                    except UnicodeError:
+                        continue
+                    if len(whole) == 1:
+                        replace_last(size, whole)
+                    break
+            elif len(text) > 5 and text[-6] == "\\" and text[-5] == "u" and (m := ESCAPE.fullmatch("".join(text[-6:]))) \
+                    and not 0xD800 <= int(m[1], 16) < 0xE000:
+                replace_last(6, chr(int(m[1], 16)))
+            else:
+                break
+    starts, ends = np.array(spans, np.int64).reshape(-1, 2).T
+    return Layer("".join(chr(ord(c) - 0xDC00) if "\udc80" <= c <= "\udcff" else c for c in text), starts, ends)
+
+
+def _decoded_in_place(layer: Layer, original: bool) -> Iterator[Layer | None]:
+    """The text with its percent-encoding and its escapes decoded, by one level if it is the original one."""
+    if not original:
+        if PERCENT.search(layer.text) or ESCAPE.search(layer.text):
+            yield _last_level(layer)
+        return
+    if "%" in layer.text:
+        yield _replaced(layer, PERCENT_RUN, _percent)
+    if "\\u" in layer.text:
+        yield _escapes(layer)
+
+
 def _unpacked(data: bytes) -> Iterator[tuple[bytes, int, int]]:
     """Content, start and end of all complete zlib and gzip data within the bytes."""
     at = 0
@@ -197,8 +254,7 @@ def find_secrets(text: str | None) -> tuple[list[Span], list[Span]]:
     while work:
         outer = work.pop()
         layer = Layer(outer, np.arange(len(outer)), np.arange(1, len(outer) + 1))
-        for inner in (_replaced(layer, PERCENT_RUN, _percent) if "%" in outer else None,
-                      _escapes(layer) if "\\u" in outer else None, *_base64_layers(layer)):
+        for inner in (*_decoded_in_place(layer, outer == text), *_base64_layers(layer)):
             if inner is None:
                 continue
             if inner.text not in spans:

@@ -26,9 +26,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from follownet.llm.components import connected_components
-from follownet.llm.tables import stored
+from follownet.llm.tables import stored, unused_name
 
 BITS = 64
+#: Beyond this, candidates in three segments cost more than the many lookups in two.
+MANY_FINGERPRINTS = 30_000_000
 HASH_SEED = 42
 
 
@@ -107,7 +109,7 @@ def _links(nodes: DataFrame, max_bits: int, segments: int) -> DataFrame:
             .select(F.col("node").alias("a"), F.col("node2").alias("b")).distinct())
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4, segments: int = 3,
+def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4, segments: int | None = None,
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: id, ``fingerprint`` (hex), ``component_id``.
 
@@ -115,13 +117,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4,
     own included. Null texts and texts without words have fingerprint zero and
     are linked like any other. Rows with a null id are in no group: their
     ``component_id`` is null. More ``segments`` mean fewer lookups per
-    fingerprint but more candidates in each; with N distinct fingerprints,
-    64 / log2(N) segments balance the two.
+    fingerprint but more candidates in each. The links are the same; by default
+    it is 3, and 2 for more than ``MANY_FINGERPRINTS`` different ones.
     """
     prints = stored(with_fingerprints(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")),
                                       shingle_words).select("id", "fingerprint"), "fingerprints")
     nodes = stored(prints.where("id IS NOT NULL").groupBy(F.col("fingerprint").alias("fp"))
                    .agg(F.min("id").alias("node")), "fingerprint_nodes")
+    segments = segments or (2 if nodes.count() > MANY_FINGERPRINTS else 3)
     groups = connected_components(_links(nodes, max_bits, segments))
     classes = nodes.join(groups, "node", "left").select(
         F.col("fp").alias("fingerprint"), F.coalesce("component", "node").alias("component_id"))
@@ -138,10 +141,10 @@ def first_of_each_group(docs: DataFrame, shingle_words: int = 4, max_bits: int =
     shared ids and null ids are grouped by their texts like any others. A row
     with a null id is kept only if its group has no other id.
     """
-    keyed = stored(docs.withColumn("_row_key", F.monotonically_increasing_id()), "keyed_documents")
-    groups = stored(near_duplicates(keyed, shingle_words, max_bits, id_col="_row_key")
-                    .select("_row_key", "component_id")
-                    .join(keyed.select("_row_key", F.col(id_col).alias("_id")), "_row_key"), "row_groups")
-    first = groups.groupBy("component_id").agg(F.min(F.struct(F.isnull("_id"), "_id", "_row_key")).alias("first"))
-    later = groups.select("_row_key").join(first.select("first._row_key"), "_row_key", "left_anti")
-    return keyed.join(later, "_row_key", "left_anti").select(*docs.columns)
+    key = unused_name(docs, "row_key")
+    keyed = stored(docs.withColumn(key, F.monotonically_increasing_id()), "keyed_documents")
+    groups = stored(near_duplicates(keyed, shingle_words, max_bits, id_col=key).select(F.col(key).alias("row"), "component_id")
+                    .join(keyed.select(F.col(key).alias("row"), F.col(id_col).alias("id")), "row"), "row_groups")
+    first = groups.groupBy("component_id").agg(F.min(F.struct(F.isnull("id"), "id", "row")).alias("first"))
+    later = groups.select("row").join(first.select("first.row"), "row", "left_anti").withColumnRenamed("row", key)
+    return keyed.join(later, key, "left_anti").select(*docs.columns)

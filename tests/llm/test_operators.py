@@ -7,6 +7,7 @@ import gzip
 import hashlib
 import random
 import re
+import time
 import zlib
 from collections import Counter
 from urllib.parse import quote
@@ -16,7 +17,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from follownet.llm import (components, decontamination, language, licenses, line_rules, packing, repeated_text,
+from follownet.llm import (components, decontamination, language, licenses, line_rules, packing, queries, repeated_text,
                            resampling, secret_scan, simhash, tables, toxicity)
 
 WORDS = "river stone walks under quiet morning light while seven birds carry old songs over green hills and far".split()
@@ -54,6 +55,32 @@ def test_near_duplicates_equal_all_pairs(spark):
         i: (f"{p:016x}", g) for i, (p, g) in enumerate(zip(prints, group))}
 
 
+def test_near_duplicate_links_do_not_depend_on_the_segments(spark):
+    docs = frame(spark, [prose(i // 6, 300).replace("river", "lake", i % 6) for i in range(60)]).cache()
+    two, three = (sorted(map(tuple, simhash.near_duplicates(docs, segments=n).collect())) for n in (2, 3))
+    assert two == three and len({r[2] for r in two}) < 60
+
+
+def test_columns_of_any_name_survive(spark):
+    names = ["row_key", "_row_key", "measures", "good", "_good", "labelled", "_m", "_labelled", "Row"]
+    docs = frame(spark, [prose(i % 3, 40) for i in range(9)]).select("*", *[F.lit(n).alias(n) for n in names])
+    labels = spark.createDataFrame([(1, 1), (2, 0)], "doc_id bigint, quality int")
+    judged, good, _ = queries.with_quality(docs, labels)
+    assert judged.where(F.col(good)).count() == 1
+    for kept in (judged, line_rules.clean_lines(docs), simhash.first_of_each_group(docs)):
+        row = kept.first()
+        assert [row[n] for n in names] == names
+
+
+@pytest.mark.parametrize("text", ["%" + "25" * 50_000 + "41KIA1234567890ABCDEF",
+                                  "%5cu0025" + "5cu0025" * 10_000 + "41KIA1234567890ABCDEF"])
+def test_thousands_of_levels_of_encoding_take_little_time(text):
+    """The key id at the innermost level is made up."""
+    start = time.process_time()
+    assert ("access", 0, len(text)) in secret_scan.find_secrets(text)[1]
+    assert time.process_time() - start < 5
+
+
 def test_one_document_of_each_group_stays_whatever_its_id(spark):
     a, b, c, d = (prose(i, 300) for i in range(4))
     docs = spark.createDataFrame([(1, a), (1, a), (None, a), (None, b), (None, b), (2, c), (2, a), (3, d), (0, d)],
