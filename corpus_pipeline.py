@@ -17,8 +17,8 @@ from follownet.llm.tables import read, stored
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Draw the documents that importance resampling finds like those labelled as good."""
-    judged, share = queries.with_quality(docs, read(spark, base_dir, "labels"))
-    return resampling.keep_sample(judged, F.col("_good"), share).select(*docs.columns)
+    judged, good, share = queries.with_quality(docs, read(spark, base_dir, "labels"))
+    return resampling.keep_sample(judged, F.col(good), share).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
