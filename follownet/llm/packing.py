@@ -22,6 +22,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +39,7 @@ PART = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 #: Texts with one of these are encoded whole: special tokens, and controls that only Python counts as white space.
 UNSPLIT = ("<|startoftext|>", "<|endoftext|>", "\x1c", "\x1d", "\x1e", "\x1f")
 #: Words after which the cache starts anew with those still in use.
-CACHED_WORDS = 150_000
+CACHED_WORDS = 300_000
 JOINED = 64
 #: A round places pieces longer than this share of the longest one left, so short ones remain to fill small gaps.
 BAND = 0.99
@@ -90,11 +91,12 @@ class WordEncoder:
         if len(self.words) > CACHED_WORDS:
             self.words, self.older = {}, self.words
         new = set().union(*texts).difference(self.words)
-        known = new.intersection(self.older)
-        self.words.update((w, self.older[w]) for w in known)
+        known = {w: self.older[w] for w in new if w in self.older}
+        self.words |= known
         # The tokenizer lower-cases each letter alone, so a capital sigma never becomes a final one.
-        split = {w: PART.findall(unicodedata.normalize("NFC", w).replace("\u03a3", "\u03c3").lower())
-                 for w in new.difference(known)}
+        split = {w: [w.lower()] if w.isascii() and w.isalpha()
+                 else PART.findall(unicodedata.normalize("NFC", w).replace("\u03a3", "\u03c3").lower())
+                 for w in new if w not in known}
         parts = self._part_ids(list(set().union(*split.values())))
         for word, own in split.items():
             self.words[word] = b"".join([parts[p] for p in own])
@@ -110,6 +112,12 @@ class WordEncoder:
                 yield self._ids([text], self.whole_text)[0].tobytes()
 
 
+@lru_cache(maxsize=1)
+def word_encoder(path: str) -> WordEncoder:
+    """One encoder for each Python worker: loading it anew in every task takes time and fragments memory."""
+    return WordEncoder(path)
+
+
 def cut_into_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int,
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, piece, start, length, ids_crc32) for each piece of each document.
@@ -122,7 +130,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int,
 
     @F.arrow_udf("array<struct<length:bigint,ids_crc32:bigint>>")
     def pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = WordEncoder(tokenizer)
+        encoder = word_encoder(tokenizer)
         for texts in batches:
             rows = []
             for at in range(0, len(texts), 200):
