@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from follownet.operators.filters import DEFAULT_MAX_FOLLOWERS
 from follownet.operators.ranking import ranked_within
+from follownet.session import stored
 from follownet.sources.clean import FollowEdges
 
 # Followee ids taken per expanded friend at the second hop.
@@ -115,9 +116,10 @@ def second_hop(expanded: DataFrame, edges: DataFrame | FollowEdges, profiles: Da
 
     ``expanded`` has (seed_id, friend_id). Each distinct friend is capped
     once, then joined back to every seed that reached it, so a friend shared
-    by many seeds does not use up its cap twice.
+    by many seeds does not use up its cap twice. The friends are stored first: Spark
+    then knows their size and filters the edge rows in the scan if it is small.
     """
-    sources = expanded.select("friend_id").distinct()
+    sources = stored(expanded.select("friend_id").distinct(), "expanded_friends")
     capped = following_ids(FollowEdges.of(edges).from_accounts(sources, "friend_id"), fanout)
     with_status = profiles.where(F.col("has_status")).select(F.col("user_id").alias("dst_id"))
     hop2 = capped.join(with_status, "dst_id", "left_semi").select("src_id", "dst_id")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from follownet.operators import drift, filters, graph, seeds, timelines
 from follownet.operators.filters import DEFAULT_MAX_FOLLOWERS
 from follownet.operators.graph import DEFAULT_FANOUT, EgoNetwork
-from follownet.session import fresh_dir
+from follownet.session import fresh_dir, stored
 from follownet.sources import CrawlTables
 
 
@@ -95,7 +95,8 @@ def keep_with_status(spark: SparkSession, base_dir: str) -> DataFrame:
 def following(spark: SparkSession, base_dir: str) -> DataFrame:
     """Profiles of every account each accepted seed follows, no threshold."""
     t, net = crawl(spark, base_dir)
-    return graph.following(net.seeds, t.graph, t.profiles)
+    fields = ["user_id", "screen_name", "followers_count", "is_protected", "latest_status_text"]
+    return graph.following(net.seeds, t.graph, stored(t.profiles.select(*fields), "profiles"))
 
 
 def follower_ids(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from follownet.session import ensure_skew_safe_shuffles, fresh_dir
+from follownet.session import ensure_skew_safe_shuffles, fresh_dir, stored
 from follownet.sources.raw import read_table
 
 
@@ -208,7 +208,8 @@ class CrawlTables:
 
     @cached_property
     def crawl_profiles(self) -> DataFrame:
-        return crawl_profiles(self.accounts)
+        """``crawl_profiles`` of all accounts, stored once: the join with a popular account's edges can then be split."""
+        return stored(crawl_profiles(self.accounts), "crawl_profiles")
 
     @cached_property
     def edges(self) -> DataFrame:

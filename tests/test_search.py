@@ -86,13 +86,24 @@ def test_backfill_survives_interrupted_writes_and_no_matches(spark, hand_dir, tm
     _, m = _matches(spark, hand_dir)
     out = tmp_path / "stopped"
     backfill.backfill(m, str(out), limit=1, first_pass_rounds=1, max_passes=1)
-    os.remove(out / "cursors" / "until=1" / "_SUCCESS")
+    os.remove(out / "added=0" / "cursors" / "until=1" / "_SUCCESS")
     again = rows(backfill.backfill(m, str(out), limit=1, first_pass_rounds=2))
     assert again == rows(backfill.backfill(m, str(tmp_path / "whole"), limit=1))
     for _ in range(2):
         assert backfill.backfill(m.limit(0), str(tmp_path / "none")).count() == 0
 
 
+def test_backfill_takes_matches_that_appear_between_runs(spark, hand_dir, tmp_path):
+    """An added keyword is harvested as in a fresh run; a late post of a known one follows as a further round."""
+    _, m = _matches(spark, hand_dir)
+    out = str(tmp_path / "grown")
+    backfill.backfill(m.where("keyword = 'spark'"), out, limit=1, first_pass_rounds=1, max_passes=1)
+    fresh = rows(backfill.backfill(m, str(tmp_path / "fresh"), limit=1))
+    assert rows(backfill.backfill(m, out, limit=1)) == fresh
+    late = spark.createDataFrame([("spark", 103)], "keyword string, status_id bigint")
+    assert rows(backfill.backfill(m.select("keyword", "status_id").union(late), out, limit=1)) == sorted([*fresh, ("spark", 103, 5)])
+
+
 def test_positions_of_keywords_left_out_are_kept(spark, hand_dir, tmp_path):
     t = CrawlTables(spark, hand_dir)
     saved = spark.createDataFrame([("other word", 77), (" SPARK ", 103)], "keyword string, max_id bigint")
