@@ -37,19 +37,26 @@ def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
                                   SEQUENCE_LENGTH, SEPARATOR_ID)
 
 
+def some_labels(labels: DataFrame, label: str, name: str, most_labels: int) -> DataFrame:
+    """(labelled, ``name``): the ids of labelled documents and whether ``label`` is 1.
+
+    At most ``most_labels`` are used, picked by a hash of their id, so that they can
+    be sent to every task and no text is moved.
+    """
+    return stored(labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull())
+                  .groupBy(F.col("doc_id").alias("labelled")).agg(F.min(F.col(label) == 1).alias(name))
+                  .orderBy(F.xxhash64("labelled"), "labelled").limit(most_labels), f"{label}_labels")
+
+
 def with_quality(docs: DataFrame, labels: DataFrame, most_labels: int = 100_000) -> tuple[DataFrame, str, float]:
     """``docs`` with a boolean column that marks good ones, its name, and the share of good documents.
 
-    The column is null without a label. At most ``most_labels`` labelled documents
-    are used, picked by a hash of their id, so that the labels can be sent to every
-    task and no text is moved. The share is the upper end of its range of two
-    standard errors, so that chance in which documents are labelled costs no good
-    ones. It is 1 without labels.
+    The column is null without a label; at most ``most_labels`` are used. The share is
+    the upper end of its range of two standard errors, so that chance in which
+    documents are labelled costs no good ones. It is 1 without labels.
     """
     good = unused_name(docs, "good")
-    known = stored(labels.where("quality IS NOT NULL AND doc_id IS NOT NULL").groupBy(F.col("doc_id").alias("labelled"))
-                   .agg(F.min(F.col("quality") == 1).alias(good))
-                   .orderBy(F.xxhash64("labelled"), "labelled").limit(most_labels), "quality_labels")
+    known = some_labels(labels, "quality", good, most_labels)
     n, n_good = known.agg(F.count("*"), F.sum(F.col(good).cast("int"))).first()
     share = n_good / n if n else 1.0
     return (docs.join(F.broadcast(known), docs["doc_id"] == known["labelled"], "left").select(docs["*"], known[good]),
@@ -67,18 +74,20 @@ def without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
     return repeated_text.remove_repeats(read(spark, base_dir, "documents"), window=400).drop("kept")
 
 
-def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+def toxicity_scores(spark: SparkSession, base_dir: str, most_labels: int = 100_000) -> DataFrame:
     """(doc_id, held_out, score, predicted): how likely each document is toxic.
 
-    Learned from labelled documents outside the held-out fifth; one of the four
-    other fifths fits the curve from evidence to score.
+    Learned from at most ``most_labels`` labelled documents outside the held-out
+    fifth; one of the four other fifths fits the curve from evidence to score. How
+    common words are is counted over all documents.
     """
-    docs = read(spark, base_dir, "documents").select("doc_id", "text").withColumn("fold", fold("doc_id", 5))
-    labels = read(spark, base_dir, "labels").select("doc_id", "toxic")
-    model = toxicity.learn_toxicity(docs.where("fold != 0").join(labels, "doc_id"), F.col("fold") == 1)
-    return (toxicity.with_toxicity(docs, model, into="score")
-            .select("doc_id", (F.col("fold") == 0).alias("held_out"), "score",
-                    (F.col("score") >= 0.5).cast("int").alias("predicted")))
+    docs = read(spark, base_dir, "documents").select("doc_id", "text")
+    labels = read(spark, base_dir, "labels").where(fold("doc_id", 5) != 0)
+    known = F.broadcast(some_labels(labels, "toxic", "toxic", most_labels))
+    model = toxicity.learn_toxicity(docs.join(known, docs["doc_id"] == known["labelled"], "left"), fold("doc_id", 5) == 1)
+    return toxicity.toxicity(docs, model).select(
+        "doc_id", (fold("doc_id", 5) == 0).alias("held_out"), F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
 
 
 def cleaned_lines(spark: SparkSession, base_dir: str) -> DataFrame:

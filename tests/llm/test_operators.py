@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import math
 import random
 import re
 import time
@@ -17,8 +18,8 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from follownet.llm import (components, decontamination, language, licenses, line_rules, packing, queries, repeated_text,
-                           resampling, secret_scan, simhash, tables, toxicity)
+from follownet.llm import (components, decontamination, language, letters, licenses, line_rules, packing, queries,
+                           repeated_text, resampling, secret_scan, simhash, tables, toxicity)
 
 WORDS = "river stone walks under quiet morning light while seven birds carry old songs over green hills and far".split()
 
@@ -162,10 +163,38 @@ def test_toxic_words_are_recognised_in_new_inflections(spark):
     labelled = spark.createDataFrame([(text(i), int(i % 3 == 0), i % 5) for i in range(300)] + [(None, 1, 1), ("x", None, 2)],
                                      "text string, toxic int, part int")
     model = toxicity.learn_toxicity(labelled, F.col("part") == 1)
-    rows = toxicity.with_toxicity(frame(spark, [prose(900, 80), prose(901, 80) + " grobnikson grobnikum", None, ""]), model)
+    rows = toxicity.toxicity(frame(spark, [prose(900, 80), prose(901, 80) + " grobnikson grobnikum", None, ""]), model)
     assert [r["toxicity"] >= 0.5 for r in rows.sort("doc_id").collect()] == [False, True, False, False]
 
 
+@pytest.mark.parametrize("most_frequent", [1, 30, 1 << 20])
+def test_toxicity_evidence_equals_a_plain_count(spark, monkeypatch, most_frequent):
+    """Whether stems are sent to tasks or joined makes no difference."""
+    monkeypatch.setattr(toxicity, "MOST_FREQUENT", most_frequent)
+    texts = [prose(i, 5 + i) + " nasty" * (i % 3 == 0) + f" rare{'abcdefghijklmnopqrst'[i]}" for i in range(20)] + [None, "", "new"]
+    labels = [int(i % 3 == 0) if i % 4 else None for i in range(20)] + [1, None, None]
+    words = [[w[:6] for w in re.findall("[a-z]+", (t or "").lower())] for t in texts]
+    groups = {w: set() for own in words for w in own}
+    key = {w: int(toxicity.stems(letters.words_of([w]))[0]) % 2**64 >> 58 for w in groups}
+    for own in words:
+        for before, w in zip([None, *own], own):
+            groups[w].add(key.get(before, 0))
+    contexts = sum(map(len, groups.values()))
+    counts = [Counter(w for own, label in zip(words, labels) if label == c for w in own) for c in (0, 1)]
+
+    def chance(w: str, c: Counter) -> float:
+        return (max(c[w] - 0.75, 0) + 0.75 * len(c) * len(groups[w]) / contexts) / c.total()
+
+    docs = spark.createDataFrame([(i, *row) for i, row in enumerate(zip(texts, labels))], "doc_id int, text string, toxic int")
+    found = {r["id"]: r for r in toxicity.evidence(docs, toxicity.fit_models(docs)).collect()}
+    assert len(found) == len(texts)
+    for i, own in enumerate(words):
+        ratios = [math.log(chance(w, counts[1]) / chance(w, counts[0])) for w in own]
+        n = max(len(own), 1)
+        assert found[i]["difference"] == pytest.approx(sum(ratios) / n, abs=1e-5)
+        assert found[i]["preferred"] == pytest.approx(math.log(sum(max(r - 2, 0) for r in ratios) / n ** 0.5 + 0.1), abs=1e-5)
+
+
 def test_text_measures_equal_a_plain_count(spark):
     line = prose(3, 9) + "."
     texts = [prose(i, 50) + ".\n" + "\n".join([line] * (i % 4)) + "\n$ a|b\n" for i in range(12)]
@@ -311,8 +340,8 @@ def test_odd_rows_and_clashing_columns(spark, rows):
     assert simhash.first_of_each_group(docs).columns == docs.columns
     assert repeated_text.remove_repeats(docs).count() == n
     assert resampling.importance_sample(docs, F.lit(None).cast("boolean"), 1.0).where("kept").count() == n
-    assert toxicity.with_toxicity(docs, toxicity.learn_toxicity(docs.withColumn("toxic", F.lit(None).cast("int")),
-                                                                F.lit(False))).count() == n
+    assert toxicity.toxicity(docs, toxicity.learn_toxicity(docs.withColumn("toxic", F.lit(None).cast("int")),
+                                                           F.lit(False))).count() == n
     assert secret_scan.with_secrets(docs).count() == secret_scan.with_redacted(docs).count() == n
     assert decontamination.without_leaks(docs, items).count() == n
     assert decontamination.without_leaks(docs, items.limit(0)).count() == n
