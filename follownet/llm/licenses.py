@@ -4,6 +4,9 @@ Every window of words that is about as long as a template is compared with it, b
 the Dice coefficient of their sets of word pairs. Line breaks play no part, so
 notices are found within longer lines and in wrapped text. Only templates of
 which a text holds enough word pairs at all are compared, which loses no match.
+
+Notices of related licences differ by a word or a version number. A window matches a
+notice only if it agrees with it in all of these.
 """
 
 from __future__ import annotations
@@ -20,6 +23,33 @@ from pyspark.sql import functions as F
 
 WORD = re.compile(r"\w+")
 
+#: GNU licences: short name, name and versions.
+GNU_LICENSES = (
+    ("GPL", "General Public License", ("1.0", "2.0", "3.0")),
+    ("LGPL", "Library General Public License", ("2.0",)),
+    ("LGPL", "Lesser General Public License", ("2.1", "3.0")),
+    ("AGPL", "Affero General Public License", ("3.0",)),
+)
+#: Wordings by which programs are put under them: briefly, from any version on, and under one version only.
+GNU_NOTICES = (
+    "This work is licensed under the GNU {name}, version {version}.",
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {name} as "
+    "published by the Free Software Foundation, either version {version} of the License, or (at your option) any later "
+    "version.",
+    "This program is free software; you can redistribute it and/or modify it under the terms of the GNU {name} as "
+    "published by the Free Software Foundation; version {version} of the License.",
+)
+#: Creative Commons licences: short and full names of their terms.
+CREATIVE_COMMONS = (
+    ("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-ND", "Attribution-NoDerivatives"),
+    ("BY-NC", "Attribution-NonCommercial"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+)
+#: Words that tell licences with similar notices apart, besides version numbers and the word after "GNU".
+TELLING_WORDS = {"sa", "nc", "nd", "sharealike", "noncommercial", "noderivatives"}
+DIGITS = set("0123456789")
+#: Templates with fewer word pairs are notices. Full texts name other licences too and differ by more than a few words.
+NOTICE_PAIRS = 200
 #: Licence identifiers and wordings by which texts are put under them.
 TEMPLATES = (
     ("MIT", "Released under the MIT License."),
@@ -33,20 +63,17 @@ TEMPLATES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except "
                    "in compliance with the License. You may obtain a copy of the License at "
                    "http://www.apache.org/licenses/LICENSE-2.0"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-                "General Public License as published by the Free Software Foundation, either version 3 of the License, "
-                "or (at your option) any later version."),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+    *((f"{short}-{version}", notice.format(name=name, version=version.removesuffix(".0")))
+      for short, name, versions in GNU_LICENSES for version in versions for notice in GNU_NOTICES),
     ("BSD-3-Clause", "Released under the BSD 3-Clause License."),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
             "hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the "
                 "MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    *((f"CC-{terms}-{version}", notice) for terms, name in CREATIVE_COMMONS for version in ("3.0", "4.0") for notice in (
+        f"Licensed under CC {terms} {version}.",
+        f"This work is licensed under a Creative Commons {name} {version} {'Inter' if version == '4.0' else 'Un'}"
+        f"{'national' if version == '4.0' else 'ported'} License.")),
     *((p.stem, p.read_text()) for p in sorted(Path(__file__).with_name("license_texts").glob("*.txt"))),
 )
 #: Window sizes tried between the smallest and the largest that can match.
@@ -57,6 +84,12 @@ def _pairs(words: list[str]) -> list[tuple[str, str]]:
     return list(zip(words, words[1:]))
 
 
+def _telling(pair: tuple[str, str]) -> bool:
+    """Whether the pair tells similar notices apart."""
+    before, word = pair
+    return before == "gnu" or word in TELLING_WORDS or word in DIGITS and before in DIGITS | {"version", "v"}
+
+
 def _distinct(last: np.ndarray, at: np.ndarray, size: int, starts: int) -> np.ndarray:
     """Number of distinct values in each window of ``size`` places.
 
@@ -82,17 +115,24 @@ class LicenseTemplates:
             for pair in own:
                 self.used_by[pair].append(number)
 
-    def _windows(self, number: int, pairs: list[tuple[str, str]], last: np.ndarray) -> list[np.ndarray]:
+    def _windows(self, number: int, pairs: list[tuple[str, str]], last: np.ndarray,
+                 telling: np.ndarray) -> list[np.ndarray]:
         """(score, similarity, template, start, end) of all windows that match a template."""
         _, length, own = self.templates[number]
         at = np.flatnonzero(np.fromiter((p in own for p in pairs), bool, len(pairs)))
+        own_telling = np.intersect1d(telling, at)
         everywhere, bound, found = np.arange(len(pairs)), self.least / (2 - self.least), []
         sizes = {length, *np.linspace(length * bound, length / bound, WINDOW_SIZES).round().astype(int).tolist()}
         for size in sorted({min(max(1, s), len(pairs)) for s in sizes}):
             starts = len(pairs) - size + 1
             shared, distinct = _distinct(last[at], at, size, starts), _distinct(last, everywhere, size, starts)
             similarity = 2 * shared / (distinct + len(own))
-            hits = np.flatnonzero(similarity >= self.least)
+            matches = similarity >= self.least
+            if length < NOTICE_PAIRS:
+                needed = sum(map(_telling, own))
+                matches &= _distinct(last[telling], telling, size, starts) == needed
+                matches &= _distinct(last[own_telling], own_telling, size, starts) == needed
+            hits = np.flatnonzero(matches)
             found.append(np.column_stack([(3 * shared - distinct - len(own))[hits], similarity[hits],
                                           np.full(len(hits), number), hits, hits + size]))
         return found
@@ -115,7 +155,8 @@ class LicenseTemplates:
         for i, p in enumerate(pairs):
             last[i] = seen.get(p, -1)
             seen[p] = i
-        windows = np.concatenate([w for n in likely for w in self._windows(n, pairs, last)])
+        telling = np.flatnonzero(np.fromiter(map(_telling, pairs), bool, len(pairs)))
+        windows = np.concatenate([w for n in likely for w in self._windows(n, pairs, last, telling)])
         order = np.lexsort((windows[:, 3], -windows[:, 2], -windows[:, 1], -windows[:, 0]))
         starts: list[int] = []
         ends: list[int] = []

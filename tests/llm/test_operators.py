@@ -305,6 +305,27 @@ def test_license_notices(spark):
     assert [(r["doc_id"], r["license"], r["first_line"], r["end_line"]) for r in rows] == [(0, "MIT", 2, 3), (1, name, 1, 4)]
 
 
+@pytest.mark.parametrize("notice, name", [
+    ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public "
+     "License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later "
+     "version.", "GPL-2.0"),
+    ("This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+     "Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) "
+     "any later version.", "LGPL-2.1"),
+    ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General "
+     "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any "
+     "later version.", "AGPL-3.0"),
+    ("This file is licensed under the GNU General Public License, version 3.", "GPL-3.0"),
+    *[(f"This work is licensed under a Creative Commons {terms} 4.0 International License.", name) for terms, name in (
+        ("Attribution", "CC-BY-4.0"), ("Attribution-ShareAlike", "CC-BY-SA-4.0"), ("Attribution-NonCommercial", "CC-BY-NC-4.0"),
+        ("Attribution-NonCommercial-NoDerivatives", "CC-BY-NC-ND-4.0"))],
+    ("Licensed under CC BY-SA 3.0.", "CC-BY-SA-3.0"), ("Licensed under CC BY 2.5.", None),
+])
+def test_similar_licenses_are_told_apart(notice, name):
+    found = licenses.LicenseTemplates(licenses.TEMPLATES, 0.8).notices(f"{prose(1, 40)}\n{notice}\n{prose(2, 40)}")
+    assert [(n["license"], n["first_line"], n["end_line"]) for n in found] == ([(name, 1, 2)] if name else [])
+
+
 def test_license_notices_anywhere_in_a_text():
     templates = licenses.LicenseTemplates(licenses.TEMPLATES, 0.8)
 
