@@ -31,7 +31,7 @@ from follownet.session import work_dir
 
 
 def ranked_within(df: DataFrame, key: str, order: list[Column], name: str = "rank",
-                  num_partitions: int | None = None) -> DataFrame:
+                  num_partitions: int | None = None, rank_type: str = "int") -> DataFrame:
     """``df`` with ``name``: the 1-based position of each row within its key."""
     spark = df.sparkSession
     work_dir(spark)
@@ -48,5 +48,5 @@ def ranked_within(df: DataFrame, key: str, order: list[Column], name: str = "ran
                                     .rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)).alias("_offset"))
     return (local.join(offsets, ["_slice", key])
-            .withColumn(name, (F.col("_offset") + F.col("_local")).cast("int"))
+            .withColumn(name, (F.col("_offset") + F.col("_local")).cast(rank_type))
             .drop("_slice", "_local", "_offset"))

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from follownet.operators.chains import chain_starts
 from follownet.session import stored
 
 
@@ -15,34 +14,14 @@ def reply_threads(posts: DataFrame) -> DataFrame:
 
     ``posts`` is the clean post table. A post's parent is the post it replies to,
     if the table holds it and it is older; a post without one starts a thread.
-
-    Replies point to their parent at first. In each round, every reply whose
-    pointer doesn't reach the start of its thread yet takes over the pointer of the
-    post it points to, so the distance covered doubles: a chain of a million
-    replies takes 20 rounds. Finished replies are not touched again. Every round is
-    stored, and a post with very many replies is split over tasks.
     """
     narrow = stored(posts.select("status_id", "in_reply_to_status_id"), "post_parents")
-    replies = stored(
-        narrow.where(F.col("in_reply_to_status_id") < F.col("status_id"))
-        .select("status_id", F.col("in_reply_to_status_id").alias("up"))
-        .join(narrow.select(F.col("status_id").alias("up")), "up", "left_semi"), "replies")
-    inner = replies.select(F.col("status_id").alias("up"), F.lit(False).alias("at_start"))
-    pointers = stored(replies.join(inner, "up", "left").select(
-        "status_id", "up", F.lit(1).alias("depth"), F.coalesce("at_start", F.lit(True)).alias("at_start")), "reply_pointers")
-    finished = [pointers.where("at_start")]
-    while not (waiting := pointers.where("NOT at_start")).isEmpty():
-        further = reduce(DataFrame.union, finished, waiting).select(
-            F.col("status_id").alias("up"), F.col("up").alias("next"), F.col("depth").alias("more"),
-            F.col("at_start").alias("next_at_start"))
-        pointers = stored(waiting.join(further, "up").select(
-            "status_id", F.col("next").alias("up"), (F.col("depth") + F.col("more")).alias("depth"),
-            F.col("next_at_start").alias("at_start")), "reply_pointers")
-        finished.append(pointers.where("at_start"))
-
-    found = reduce(DataFrame.union, finished).select("status_id", "up", "depth")
+    replies = (narrow.where(F.col("in_reply_to_status_id") < F.col("status_id"))
+               .select(F.col("status_id").alias("node"), F.col("in_reply_to_status_id").alias("up"))
+               .join(narrow.select(F.col("status_id").alias("up")), "up", "left_semi"))
+    found = chain_starts(replies).withColumnRenamed("node", "status_id")
     placed = stored(narrow.join(found, "status_id", "left").select(
-        "status_id", F.coalesce("up", "status_id").alias("thread_id"), F.coalesce("depth", F.lit(0)).alias("depth"),
-        (F.col("in_reply_to_status_id").isNotNull() & F.col("up").isNull()).alias("parent_missing")), "placed_posts")
+        "status_id", F.coalesce("start", "status_id").alias("thread_id"), F.coalesce("depth", F.lit(0)).alias("depth"),
+        (F.col("in_reply_to_status_id").isNotNull() & F.col("start").isNull()).alias("parent_missing")), "placed_posts")
     sizes = stored(placed.groupBy("thread_id").agg(F.count(F.lit(1)).alias("thread_size")), "thread_sizes")
     return placed.join(sizes, "thread_id").select("status_id", "thread_id", "depth", "thread_size", "parent_missing")
