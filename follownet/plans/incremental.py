@@ -141,7 +141,9 @@ def resumable_crawl(accepted: DataFrame, profiles: DataFrame, edges: DataFrame,
     Every start compares the accepted seeds with those stored by earlier ones
     and adds the new ones as up to ``n_batches`` further batches; stored seeds
     keep their batch, whatever ``n_batches`` is now. The clean profile and edge
-    tables are stored once in ``store_dir``, so every batch reads stored inputs.
+    tables are stored in ``store_dir`` once for each such addition, when its first
+    batch is crawled: new seeds see profiles and edges that arrived since, and all
+    batches of one addition the same.
     For each batch not yet finished, its universe rows are written to
     ``universe/batch=K`` and then its seeds to ``finished/batch=K``; a restart
     skips every batch with a finished record, and a batch interrupted before
@@ -158,10 +160,7 @@ def resumable_crawl(accepted: DataFrame, profiles: DataFrame, edges: DataFrame,
         return spark.read.parquet(path)
 
     seed_table = _with_new_seeds(accepted.select("seed_id").distinct(), f"{store_dir}/seeds", n_batches)
-    prof = stored(profiles.select("user_id", "screen_name", "followers_count", "is_protected",
-                                  "has_status"), "profiles")
-    edge_table = stored(edges.select("src_id", "dst_id", "list_pos"), "edges")
-
+    additions = [int(n) for n in committed_folders(spark, f"{store_dir}/seeds", "added=")]
     finished = {int(b) for b in committed_folders(spark, f"{store_dir}/finished", "batch=")}
     done_now = 0
     for k in sorted(r["batch"] for r in seed_table.select("batch").distinct().collect()):
@@ -170,6 +169,10 @@ def resumable_crawl(accepted: DataFrame, profiles: DataFrame, edges: DataFrame,
         if max_batches is not None and done_now >= max_batches:
             break
         batch_seeds = seed_table.where(F.col("batch") == k).select("seed_id")
+        added = max(n for n in additions if n <= k)
+        prof = stored(profiles.select("user_id", "screen_name", "followers_count", "is_protected", "has_status"),
+                      f"inputs/added={added}/profiles")
+        edge_table = stored(edges.select("src_id", "dst_id", "list_pos"), f"inputs/added={added}/edges")
         net = EgoNetwork(batch_seeds, prof, edge_table, max_followers, fanout)
         net.universe.write.mode("overwrite").parquet(f"{store_dir}/universe/batch={k}")
         batch_seeds.write.mode("overwrite").parquet(f"{store_dir}/finished/batch={k}")

@@ -86,3 +86,13 @@ def test_resumed_crawl_takes_new_seeds_and_any_batch_count(spark, hand_dir, tmp_
     everyone = spark.createDataFrame(ids, "seed_id bigint")
     got = incremental.resumable_crawl(everyone, t.crawl_profiles, t.edges, store, n_batches=2)
     assert rows(got) == rows(EgoNetwork(everyone, t.crawl_profiles, t.edges).universe)
+
+
+def test_new_seeds_of_a_resumed_crawl_see_edges_that_arrived_since(spark, hand_dir, tmp_path):
+    t = CrawlTables(spark, hand_dir)
+    store = str(tmp_path / "crawl")
+    first, everyone = (spark.createDataFrame([(s,) for s in ids], "seed_id bigint") for ids in ((1,), (1, 2)))
+    incremental.resumable_crawl(first, t.crawl_profiles, t.edges.where("src_id <> 2"), store, n_batches=2)
+    got = incremental.resumable_crawl(everyone, t.crawl_profiles, t.edges, store, n_batches=2).where("seed_id = 2")
+    expected = rows(EgoNetwork(everyone.where("seed_id = 2"), t.crawl_profiles, t.edges).universe)
+    assert rows(got) == expected and len(expected) > 1
