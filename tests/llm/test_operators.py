@@ -44,6 +44,15 @@ def test_components_equal_union_find(spark):
     assert {r["node"]: r["component"] for r in found} == root and len(found) == len(root)
 
 
+def test_lookups_of_near_fingerprints_are_never_broadcast(spark):
+    """Each fingerprint has dozens of lookups, which Spark's estimate of their size leaves out."""
+    nodes = tables.stored(spark.range(50).select(F.col("id").alias("node"), F.xxhash64("id").alias("fp")), "nodes")
+    for segments in (2, 3):
+        links = simhash._links(nodes, 4, segments)
+        plan = links._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_near_duplicates_equal_all_pairs(spark):
     texts = [prose(i // 6, 300).replace("river", "lake", i % 6) for i in range(60)] + [None, "", " ", "one word", "One WORD"]
     prints = [simhash.fingerprint(t, 4) & (2**64 - 1) for t in texts]
