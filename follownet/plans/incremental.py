@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from follownet.operators import history, seeds
 from follownet.operators.filters import DEFAULT_MAX_FOLLOWERS
 from follownet.operators.graph import DEFAULT_FANOUT, EgoNetwork
+from follownet.session import stored
 from follownet.sinks.paths import committed_folders, exists
 from follownet.sinks.tables import PART_COLUMN, merge_latest, part_number, read_latest
 
@@ -94,16 +95,18 @@ def merge_friend_pairs(requests: DataFrame, profiles: DataFrame, edges: DataFram
 
     Pairs already stored by earlier batches are not written again, and the
     batch's own folder is replaced on a rerun, so rerunning a batch changes
-    nothing.
+    nothing. The batch's seeds are stored first: Spark then knows how few they
+    are and filters the edge rows in the scan. Pass ``profiles`` as a stored
+    table if there are many batches, as each reads it anew.
     """
     spark = requests.sparkSession
-    accepted = seeds.accepted_seeds(requests, profiles)
+    accepted = stored(seeds.accepted_seeds(requests, profiles), "seeds")
     pairs = EgoNetwork(accepted, profiles, edges, max_followers).friends.select("seed_id", "friend_id")
     earlier = [b for b in committed_folders(spark, store_dir, "batch=") if b != batch_name]
     if earlier:
-        stored = (spark.read.schema("seed_id bigint, friend_id bigint, batch string")
-                  .parquet(store_dir).where(F.col("batch").isin(earlier)))
-        pairs = pairs.join(stored.select("seed_id", "friend_id"), ["seed_id", "friend_id"], "left_anti")
+        known = (spark.read.schema("seed_id bigint, friend_id bigint, batch string")
+                 .parquet(store_dir).where(F.col("batch").isin(earlier)))
+        pairs = pairs.join(known.select("seed_id", "friend_id"), ["seed_id", "friend_id"], "left_anti")
     pairs.write.mode("overwrite").parquet(f"{store_dir}/batch={batch_name}")
 
 
@@ -153,7 +156,7 @@ def resumable_crawl(accepted: DataFrame, profiles: DataFrame, edges: DataFrame,
     """
     spark = accepted.sparkSession
 
-    def stored(df: DataFrame, name: str) -> DataFrame:
+    def kept(df: DataFrame, name: str) -> DataFrame:
         path = f"{store_dir}/{name}"
         if not exists(spark, f"{path}/_SUCCESS"):
             df.write.mode("overwrite").parquet(path)
@@ -170,9 +173,9 @@ def resumable_crawl(accepted: DataFrame, profiles: DataFrame, edges: DataFrame,
             break
         batch_seeds = seed_table.where(F.col("batch") == k).select("seed_id")
         added = max(n for n in additions if n <= k)
-        prof = stored(profiles.select("user_id", "screen_name", "followers_count", "is_protected", "has_status"),
-                      f"inputs/added={added}/profiles")
-        edge_table = stored(edges.select("src_id", "dst_id", "list_pos"), f"inputs/added={added}/edges")
+        prof = kept(profiles.select("user_id", "screen_name", "followers_count", "is_protected", "has_status"),
+                    f"inputs/added={added}/profiles")
+        edge_table = kept(edges.select("src_id", "dst_id", "list_pos"), f"inputs/added={added}/edges")
         net = EgoNetwork(batch_seeds, prof, edge_table, max_followers, fanout)
         net.universe.write.mode("overwrite").parquet(f"{store_dir}/universe/batch={k}")
         batch_seeds.write.mode("overwrite").parquet(f"{store_dir}/finished/batch={k}")

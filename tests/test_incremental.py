@@ -50,6 +50,20 @@ def test_merge_rewrites_only_touched_parts_and_finishes_a_stopped_one(spark, tmp
     assert not (tmp_path / "numbers.merging").exists()
 
 
+def test_friend_pairs_start_from_stored_seeds(spark, hand_dir, tmp_path, monkeypatch):
+    """Only then does Spark know how few they are, and filter the edges before it shuffles them."""
+    plans = []
+
+    def network(accepted, *rest):
+        plans.append(accepted._jdf.queryExecution().executedPlan().toString())
+        return EgoNetwork(accepted, *rest)
+
+    monkeypatch.setattr(incremental, "EgoNetwork", network)
+    t = CrawlTables(spark, hand_dir)
+    incremental.merge_friend_pairs(t.seed_requests, t.crawl_profiles, t.graph, str(tmp_path / "pairs"), "m1")
+    assert len(plans) == 1 and "FileScan" in plans[0] and "Exchange" not in plans[0]
+
+
 def test_friend_pairs_merge_batches(spark, hand_dir, tmp_path):
     t = CrawlTables(spark, hand_dir)
     store = str(tmp_path / "pairs")
