@@ -2,8 +2,8 @@
 
 * ``upsert_profiles`` / ``upsert_posts`` merge a batch of raw fetches into a
   stored table keyed by account or post, the newest fetch winning
-  (``follownet.sinks.tables.merge_latest``: replaying a batch changes
-  nothing; older rows never overwrite newer ones).
+  (``follownet.sinks.tables``: replaying a batch changes nothing; older rows
+  never overwrite newer ones). Posts arrive in many batches and are kept in layers.
 * ``merge_profile_history`` merges a batch of profile snapshots into a table of
   each account's versions over time.
 * ``merge_friend_pairs`` crawls one batch of seed requests and adds its
@@ -22,7 +22,7 @@ from follownet.operators.filters import DEFAULT_MAX_FOLLOWERS
 from follownet.operators.graph import DEFAULT_FANOUT, EgoNetwork
 from follownet.session import stored
 from follownet.sinks.paths import committed_folders, exists
-from follownet.sinks.tables import PART_COLUMN, merge_latest, part_number, read_latest
+from follownet.sinks.tables import PART_COLUMN, merge_latest, merge_layer, part_number, read_latest, read_layers
 
 PROFILE_ROW = ("user_id bigint, screen_name string, followers_count int, is_protected boolean, "
                "latest_status_text string, fetched_at timestamp")
@@ -53,11 +53,11 @@ def read_profiles(spark: SparkSession, table_path: str) -> DataFrame:
 
 def upsert_posts(batch: DataFrame, table_path: str) -> None:
     """Merge raw post fetches into the post table; newest fetch per post wins."""
-    merge_latest(post_rows(batch), table_path, ["status_id"], "fetched_at")
+    merge_layer(post_rows(batch), table_path, ["status_id"], "fetched_at")
 
 
 def read_posts(spark: SparkSession, table_path: str) -> DataFrame:
-    return read_latest(spark, table_path, POST_ROW)
+    return read_layers(spark, table_path, ["status_id"], "fetched_at", POST_ROW)
 
 
 HISTORY_ROW = ("user_id bigint, version int, screen_name string, is_protected boolean, has_status boolean, "

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from follownet.operators import seeds
 from follownet.operators.graph import EgoNetwork
 from follownet.plans import incremental
+from follownet.sinks import tables
 from follownet.sinks.tables import merge_latest
 from follownet.sources import CrawlTables
 from tests.conftest import hand_tables, rows, ts
@@ -50,6 +51,29 @@ def test_merge_rewrites_only_touched_parts_and_finishes_a_stopped_one(spark, tmp
     assert not (tmp_path / "numbers.merging").exists()
 
 
+def test_posts_are_merged_in_layers_that_are_seldom_rewritten(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "LAYERS_MERGED", 3)
+    table, posts = tmp_path / "posts", hand_tables(spark)["posts"]
+
+    def merge(minute: int) -> None:
+        text = F.lit(f"fetched at {minute}")
+        incremental.upsert_posts(posts.withColumn("fetched_at", F.lit(ts(minute))).withColumn("text", text), str(table))
+
+    def files() -> set[str]:
+        return {str(f) for f in table.glob("**/*.parquet")}
+
+    for n, minute in enumerate([5, 9, 7, 8, 8]):
+        before = files()
+        merge(minute)
+        assert before < files()
+        (table / "layer=0-99").mkdir(exist_ok=True)   # left by a merge that was stopped
+        got = incremental.read_posts(spark, str(table)).collect()
+        assert len(got) == posts.select("status_id").distinct().count()
+        assert {r["text"] for r in got} == {f"fetched at {5 if n == 0 else 9}"}
+    assert {f.name for f in table.glob("layer=*") if (f / "_SUCCESS").exists()} == {
+        "layer=0-0", "layer=1-1", "layer=0-2", "layer=3-3", "layer=4-4"}
+
+
 def test_friend_pairs_start_from_stored_seeds(spark, hand_dir, tmp_path, monkeypatch):
     """Only then does Spark know how few they are, and filter the edges before it shuffles them."""
     plans = []
