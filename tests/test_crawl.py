@@ -116,6 +116,22 @@ def test_crawl_exports(spark, hand_dir, tmp_path):
     assert summary[11]["in_hop2"] and not summary[11]["in_hop1"]
 
 
+def test_seeds_that_reach_the_same_accounts_share_rows(spark):
+    """Accounts 1 to 60 follow 100, which follows 200 to 239 and account 1."""
+    follows = [(s, 100) for s in range(1, 61)] + [(100, u) for u in [1, *range(200, 240)]]
+    levels = []
+
+    def keep(df):
+        levels.append(df)
+        return df
+
+    found = rows(graph.reachable(spark.range(1, 61).toDF("seed_id"), spark.createDataFrame(follows, "src_id bigint, dst_id bigint"),
+                                 depth=2, cut_lineage=keep))
+    assert found == sorted([(s, 100, 1) for s in range(1, 61)] + [(s, 1, 2) for s in range(2, 61)]
+                           + [(s, u, 2) for s in range(1, 61) for u in range(200, 240)])
+    assert levels[2].count() < 10 * 41
+
+
 def test_reach_matches_brute_force(spark, hand_dir):
     t = CrawlTables(spark, hand_dir)
     seeds_df = spark.createDataFrame([(1,), (6,)], "seed_id bigint")
