@@ -135,10 +135,11 @@ def start_keyword_harvest(spark: SparkSession, source_dir: str, out_dir: str, ch
     static while the stream runs. Every start stores what it was given, so that
     micro-batches read it instead of recomputing it, and first matches keywords
     that earlier starts did not have against the posts already ingested. Each
-    batch writes its matched records with the fetch time they came from, and the
-    (status_id, fetched_at) of every fetch it saw; ``read_harvest`` keeps a
-    record only if it comes from the newest fetch of its post, so a refetched
-    post is reported once, with its latest retweet count, and never twice.
+    batch writes its matched posts, each once with all its keywords and the fetch
+    time it came from, and the (status_id, fetched_at) of every fetch it saw;
+    ``read_harvest`` keeps a record only if it comes from the newest fetch of its
+    post, so a refetched post is reported once, with its latest retweet count, and
+    never twice.
     """
     started = [int(n) for n in committed_folders(spark, f"{out_dir}/terms", "start=")]
     this = max(started, default=-1) + 1
@@ -147,7 +148,9 @@ def start_keyword_harvest(spark: SparkSession, source_dir: str, out_dir: str, ch
     prof = spark.read.parquet(profiles_path)
 
     def records_of(keywords: DataFrame, posts: DataFrame) -> DataFrame:
-        records = search.search_records(search.search_statuses(keywords, posts, prof), posts, prof)
+        matches = (search.search_statuses(keywords, posts, prof).groupBy("status_id", "user_id")
+                   .agg(F.collect_list("keyword").alias("keyword")))
+        records = search.search_records(matches, posts, prof).withColumnRenamed("keyword", "keywords")
         return records.join(posts.select("status_id", "fetched_at"), "status_id")
 
     if started and exists(spark, f"{out_dir}/fetches"):
@@ -162,23 +165,31 @@ def start_keyword_harvest(spark: SparkSession, source_dir: str, out_dir: str, ch
     kw = search.keyword_terms(spark.read.parquet(terms_path))
 
     def write_batch(df: DataFrame, epoch_id: int) -> None:
-        posts = current_posts(df)
+        posts = current_posts(df).select("status_id", "user_id", "text", "source", "retweet_count", "mention_count",
+                                         "fetched_at").persist()
         posts.select("status_id", "fetched_at").write.mode("overwrite").parquet(
             _batch_path(f"{out_dir}/fetches", checkpoint_dir, epoch_id))
         records_of(kw, posts).write.mode("overwrite").parquet(
             _batch_path(f"{out_dir}/records", checkpoint_dir, epoch_id))
+        posts.unpersist()
 
     stream = _source(spark, source_dir, schemas.POSTS, max_files_per_trigger)
     return _start(stream, write_batch, checkpoint_dir, "append", available_now, name)
 
 
 def read_harvest(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Search records of every (keyword, post), taken from the post's newest fetch."""
+    """Search records of every (keyword, post), taken from the post's newest fetch.
+
+    Posts get a row for each keyword only after the last shuffle, so a text is moved
+    once, however many keywords it matches.
+    """
     newest = (spark.read.parquet(f"{out_dir}/fetches").groupBy("status_id")
-              .agg(F.max("fetched_at").alias("fetched_at")))
-    records = spark.read.parquet(f"{out_dir}/records").drop("batch")
-    return (records.join(newest, ["status_id", "fetched_at"], "left_semi")
-            .dropDuplicates(["keyword", "status_id"])
+              .agg(F.max("fetched_at").alias("_newest")))
+    fields = [c for c in search_record_columns() if c not in ("keyword", "status_id")]
+    posts = (spark.read.parquet(f"{out_dir}/records").join(newest, "status_id").where("fetched_at = _newest")
+             .groupBy("status_id").agg(F.flatten(F.collect_list("keywords")).alias("keywords"),
+                                       F.first(F.struct(*fields)).alias("record")))
+    return (posts.select("status_id", F.explode(F.array_distinct("keywords")).alias("keyword"), "record.*")
             .select(*search_record_columns()))
 
 

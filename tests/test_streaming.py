@@ -82,6 +82,16 @@ def test_streaming_harvest_reports_each_post_once(spark, tmp_path):
     assert got == expected
 
 
+def test_streaming_harvest_stores_a_text_once_for_all_its_keywords(spark, tmp_path):
+    tables = hand_tables(spark)
+    out, land, ckpt = (str(tmp_path / n) for n in ("out", "land", "ckpt"))
+    tables["posts"].where("status_id = 101").write.parquet(land)
+    terms = spark.createDataFrame([("spark",), ("meetup",), ("today",)], "keyword string")
+    streams.start_keyword_harvest(spark, land, out, ckpt, terms, current_profiles(tables["accounts"])).awaitTermination()
+    assert rows(streams.read_harvest(spark, out), "keyword", "status_id") == [("meetup", 101), ("spark", 101), ("today", 101)]
+    assert spark.read.parquet(f"{out}/records").count() == 1
+
+
 def test_two_streams_share_a_table(spark, tmp_path):
     posts = hand_tables(spark)["posts"]
     table = str(tmp_path / "table")
