@@ -147,6 +147,20 @@ def test_influence_is_close_to_the_exact_solution(spark, shape):
     assert np.abs(np.array([r[2] for r in found]) / exact - 1).max() < 0.001
 
 
+def test_influence_ends_soon_when_all_gains_shrink_alike(spark, monkeypatch):
+    """A ring with a chord: its gains shrink by 0.85 a round, so that 40 rounds would be needed to wait for them to end."""
+    stored, labels = influence.stored, []
+    monkeypatch.setattr(influence, "stored", lambda df, label: labels.append(label) or stored(df, label))
+    pairs = {(i, (i + 1) % 3) for i in range(3)} | {(0, 2), (3, 0)}
+    passing = np.zeros((4, 4))
+    for a, b in pairs:
+        passing[b, a] = 0.85 / sum(x == a for x, _ in pairs)
+    exact = np.linalg.solve(np.eye(4) - passing, np.ones(4))
+    found = rows(influence.account_influence(spark.createDataFrame(sorted(pairs), "src_id bigint, dst_id bigint")))
+    assert np.abs(np.array([r[2] for r in found]) / (exact / exact.sum()) - 1).max() < 0.001
+    assert labels.count("influence") <= 8
+
+
 def test_trends_fill_days_without_matches(spark):
     first = date(2025, 2, 26)
     per_day = {0: [1, 1, 2], 1: [3], 9: [1]}
