@@ -165,6 +165,13 @@ def test_importance_sampling_prefers_the_wanted_kind(spark):
     assert resampling.keep_sample(docs, F.col("good"), 0.7, k=140).count() == 140
 
 
+def test_the_text_without_repeats_is_returned(spark, tmp_path):
+    shared = prose(70, 120)
+    frame(spark, [f"{prose(71, 30)} é{shared}", f"{prose(72, 30)} ê{shared}", None]).write.parquet(str(tmp_path / "documents.parquet"))
+    found = {r["doc_id"]: r["text"] for r in queries.without_repeats(spark, str(tmp_path)).collect()}
+    assert found == {0: f"{prose(71, 30)} é", 1: f"{prose(72, 30)} ê", 2: ""}
+
+
 def test_toxic_words_are_recognised_in_new_inflections(spark):
     """The insults are invented for the test."""
     def text(i: int) -> str:
