@@ -190,25 +190,50 @@ def test_toxicity_evidence_equals_a_plain_count(spark, monkeypatch, most_frequen
     texts = [prose(i, 5 + i) + " nasty" * (i % 3 == 0) + f" rare{'abcdefghijklmnopqrst'[i]}" for i in range(20)] + [None, "", "new"]
     labels = [int(i % 3 == 0) if i % 4 else None for i in range(20)] + [1, None, None]
     words = [[w[:6] for w in re.findall("[a-z]+", (t or "").lower())] for t in texts]
-    groups = {w: set() for own in words for w in own}
-    key = {w: int(toxicity.stems(letters.words_of([w]))[0]) % 2**64 >> 58 for w in groups}
-    for own in words:
-        for before, w in zip([None, *own], own):
-            groups[w].add(key.get(before, 0))
+    steps = [list(zip(["", *own], [*own, ""])) if own else [] for own in words]
+    key = {w: int(toxicity.stems(letters.words_of([w]))[0]) % 2**64 >> 58 for own in words for w in own}
+    key[""] = toxicity.BORDER >> 58
+    groups = {w: {key[v] for own in steps for v, x in own if x == w} for w in key}
     contexts = sum(map(len, groups.values()))
-    counts = [Counter(w for own, label in zip(words, labels) if label == c for w in own) for c in (0, 1)]
 
-    def chance(w: str, c: Counter) -> float:
-        return (max(c[w] - 0.75, 0) + 0.75 * len(c) * len(groups[w]) / contexts) / c.total()
+    def model(label: int):
+        pairs = Counter(step for own, c in zip(steps, labels) if c == label for step in own)
+        before, leading, free = Counter(w for _, w in pairs), Counter(), Counter()
+        for (v, _), n in pairs.items():
+            leading[v] += n
+            free[v] += 1 if n == 1 else 0.75
 
+        def alone(w: str) -> float:
+            return (max(before[w] - 0.75, 0) + 0.75 * len(before) * len(groups[w]) / contexts) / len(pairs)
+
+        def chance(v: str, w: str) -> float:
+            own = pairs[v, w] - 0.75 if pairs[v, w] > 1 else 0
+            return (own + free[v] * alone(w)) / leading[v] if leading[v] else alone(w)
+        return pairs, alone, chance
+
+    (ordinary, ordinary_alone, ordinary_chance), (toxic, toxic_alone, toxic_chance) = model(0), model(1)
     docs = spark.createDataFrame([(i, *row) for i, row in enumerate(zip(texts, labels))], "doc_id int, text string, toxic int")
     found = {r["id"]: r for r in toxicity.evidence(docs, toxicity.fit_models(docs)).collect()}
     assert len(found) == len(texts)
-    for i, own in enumerate(words):
-        ratios = [math.log(chance(w, counts[1]) / chance(w, counts[0])) for w in own]
+    for i, own in enumerate(steps):
+        ratios = [math.log(toxic_chance(*step) / ordinary_chance(*step)) for step in own]
+        alone = [math.log(toxic_alone(w) / ordinary_alone(w)) for _, w in own]
+        placed = [r - a for r, a, step in zip(ratios, alone, own) if max(ordinary[step], toxic[step]) > 1]
         n = max(len(own), 1)
         assert found[i]["difference"] == pytest.approx(sum(ratios) / n, abs=1e-5)
-        assert found[i]["preferred"] == pytest.approx(math.log(sum(max(r - 2, 0) for r in ratios) / n ** 0.5 + 0.1), abs=1e-5)
+        for name, parts in (("alone", alone), ("placed", placed)):
+            assert found[i][name] == pytest.approx(math.log(sum(max(r - 2, 0) for r in parts) / n ** 0.5 + 0.1), abs=1e-5)
+
+
+def test_ordinary_words_are_toxic_side_by_side(spark):
+    """Both classes use the same words equally often; only their order differs. The insult is invented for the test."""
+    def text(i: int, insult: bool) -> str:
+        return f"{prose(i, 30)} {'wooden kettle' if insult else 'kettle wooden'} {prose(i + 5000, 30)}"
+    labelled = spark.createDataFrame([(text(i, i % 2 == 0), int(i % 2 == 0), i % 5) for i in range(300)],
+                                     "text string, toxic int, part int")
+    model = toxicity.learn_toxicity(labelled, F.col("part") == 1)
+    rows = toxicity.toxicity(frame(spark, [text(900 + i, i % 2 == 0) for i in range(10)]), model).sort("doc_id").collect()
+    assert [r["toxicity"] >= 0.5 for r in rows] == [True, False] * 5
 
 
 def test_text_measures_equal_a_plain_count(spark):
