@@ -225,6 +225,31 @@ def test_toxicity_evidence_equals_a_plain_count(spark, monkeypatch, most_frequen
             assert found[i][name] == pytest.approx(math.log(sum(max(r - 2, 0) for r in parts) / n ** 0.5 + 0.1), abs=1e-5)
 
 
+def test_all_toxicity_terms_that_fit_are_sent(spark, monkeypatch):
+    """Otherwise every document's rarer stems and pairs are moved to look them up."""
+    docs = spark.createDataFrame([(prose(i, 40), i % 2) for i in range(40)], "text string, toxic int")
+    terms = len(toxicity.fit_models(docs).frequent)
+    monkeypatch.setattr(toxicity, "MOST_FREQUENT", terms)
+    assert toxicity.fit_models(docs).others.isEmpty()
+    monkeypatch.setattr(toxicity, "MOST_FREQUENT", terms - 1)
+    model = toxicity.fit_models(docs)
+    assert 0 < len(model.frequent) < terms == len(model.frequent) + model.others.count()
+
+
+def test_toxicity_counts_keep_stems_with_like_keys_apart(spark, monkeypatch):
+    """With names of 4 bits, many stems have the same first bits."""
+    docs = spark.createDataFrame([(i, prose(i, 40), i % 2) for i in range(40)], "doc_id int, text string, toxic int")
+    expected = toxicity.fit_models(docs)
+    monkeypatch.setattr(toxicity, "NAME_BITS", 4)
+    found = toxicity.fit_models(docs)
+    assert (found.frequent == expected.frequent).all() and np.allclose(found.frequent_terms, expected.frequent_terms)
+
+
+def test_a_pair_of_stems_is_counted_as_one_number():
+    pairs = toxicity.pair_counts([prose(1, 40)], np.array([1]), np.array([], np.int64), 32)
+    assert pairs["following"].null_count == len(pairs) > 0
+
+
 def test_ordinary_words_are_toxic_side_by_side(spark):
     """Both classes use the same words equally often; only their order differs. The insult is invented for the test."""
     def text(i: int, insult: bool) -> str:
