Profile search (search_users): cut profile texts into n-grams once, join them by hash

Symptom: search_users needed 3362 CPU seconds per GB of input; nearly all of it went into cutting profile texts into n-grams.
Evidence: two stages each cut every profile text again (43 and 39 task seconds), building arrays of substrings and looking up 1- to 3-character strings; the rest of the query took about 5.
Fix: n-grams are taken within distinct words, looked up by a 64-bit hash and stored once for both the frequency count and the join. A query table with only empty queries now gives no rows instead of an error.
Effect: at 1 GB of input CPU 1777 -> 407 s, shuffle 0.78 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.31 GB, longest task 68 -> 13 s, peak JVM execution memory of a task 138 -> 138 MB; at 6 GB of input CPU 8169 -> 924 s, shuffle 4.66 -> 3.46 GB, spill 0.00 -> 0.00 GB, read 2.41 -> 1.81 GB, longest task 197 -> 27 s, peak JVM execution memory of a task 352 -> 319 MB; with hot keys, at 1 GB of input CPU 1551 -> 426 s, shuffle 0.78 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.31 GB, longest task 60 -> 13 s, peak JVM execution memory of a task 138 -> 138 MB.

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from follownet.functions.keys import id_from_token, key_tokens
 from follownet.functions.text import handle_key, trim_ws
+from follownet.session import stored
 
 # Profiles kept per search query (49 pages of 20).
 DEFAULT_USER_SEARCH_LIMIT = 980
@@ -72,43 +73,43 @@ def _hit() -> Column:
             | F.coalesce(F.contains("_ds", "_needle"), F.lit(False)))
 
 
-def _grams_of_length(field: Column, k: int) -> Column:
-    """Substrings of exactly ``k`` characters of a text (empty for null or shorter)."""
-    text_ = F.coalesce(field, F.lit(""))
-    starts = F.when(F.length(text_) >= k, F.sequence(F.lit(1), F.length(text_) - k + 1)) \
-        .otherwise(F.array().cast("array<int>"))
-    return F.transform(starts, lambda i: F.substring(text_, i, F.lit(k)))
+def _words(text_: Column) -> Column:
+    """Distinct parts of a text between white space."""
+    return F.array_distinct(F.split(text_, r"\s+"))
 
 
 def _match_by_grams(q: DataFrame, p: DataFrame) -> DataFrame:
     """Candidate pairs by equi-join on the needle's rarest n-gram, then verified.
 
-    A needle of length L is indexed by its grams of length k = min(L,
-    ``_GRAM``); every profile containing the needle contains each of them.
-    Profiles are exploded only into the gram lengths some needle uses, and
-    only grams that occur in some needle are kept (a semi join in the scan
-    stage). Each gram's profile frequency is a partial aggregate, so a common
-    gram costs one row per task; each needle then joins on its least frequent
-    gram, which keeps the candidate pairs of common prefixes such as "the"
-    away. A gram absent from all profiles is picked first and yields no
+    A profile that contains a needle has, for each word of the needle, a word
+    that contains it, so n-grams are taken within words. A needle word of
+    length L is indexed by its grams of length k = min(L, ``_GRAM``). Profile
+    words are exploded only into the gram lengths some needle uses, and only
+    grams that occur in some needle are kept (a semi join in the scan stage).
+    Grams are joined by their 64-bit hash, which is cheaper to look up than a
+    text. What is left of the profiles is stored, because it is needed twice:
+    to count how often each gram is used, and to join each needle on its least
+    frequent one, which keeps the candidate pairs of common prefixes such as
+    "the" away. A gram absent from all profiles is picked first and yields no
     candidates. The substring test drops the false candidates.
     """
-    qk = q.withColumn("_k", F.least(F.length("_needle"), F.lit(_GRAM)))
-    lengths = sorted(r["_k"] for r in qk.select("_k").distinct().collect())
-    needle_grams = (qk.select("query", "_needle", F.explode(F.array_distinct(
-        F.transform(F.sequence(F.lit(1), F.length("_needle") - F.col("_k") + 1),
-                    lambda i: F.substring(F.col("_needle"), i, F.col("_k"))))).alias("_gram")))
-    wanted = needle_grams.select("_gram").distinct()
-    per_profile = F.array_distinct(F.flatten(F.array(*[
-        _grams_of_length(F.col(c), k) for c in ("_sn", "_nm", "_ds") for k in lengths])))
-    profile_grams = (p.select("user_id", F.explode(per_profile).alias("_gram"))
-                     .join(wanted, "_gram", "left_semi"))
+    parts = (q.select("query", "_needle", F.explode(_words(F.col("_needle"))).alias("_part"))
+             .withColumn("_k", F.least(F.length("_part"), F.lit(_GRAM))))
+    lengths = sorted(r["_k"] for r in parts.select("_k").distinct().collect())
+    needle_grams = parts.select("query", "_needle", F.explode(F.transform(
+        F.sequence(F.lit(1), F.length("_part") - F.col("_k") + 1),
+        lambda i: F.xxhash64(F.substring(F.col("_part"), i, F.col("_k"))))).alias("_gram"))
+    grams_at_start = F.array(*[F.xxhash64(F.substring("_word", F.col("_start"), F.lit(k))) for k in lengths])
+    profile_grams = stored(
+        p.select("user_id", F.explode(_words(F.concat_ws(" ", "_sn", "_nm", "_ds"))).alias("_word"))
+        .select("user_id", "_word", F.explode(F.sequence(F.lit(1), F.length("_word"))).alias("_start"))
+        .select("user_id", F.explode(grams_at_start.cast("array<bigint>")).alias("_gram"))
+        .join(needle_grams.select("_gram").distinct(), "_gram", "left_semi"), "profile_grams")
     freq = profile_grams.groupBy("_gram").agg(F.count(F.lit(1)).alias("_n"))
-    pick = (needle_grams.join(freq, "_gram", "left")
-            .groupBy("query", "_needle")
-            .agg(F.min_by("_gram", F.struct(F.coalesce("_n", F.lit(0)), F.col("_gram")))
-                 .alias("_gram")))
-    candidates = profile_grams.join(pick, "_gram").select("query", "_needle", "user_id")
+    pick = stored(needle_grams.join(freq, "_gram", "left").groupBy("query", "_needle")
+                  .agg(F.min_by("_gram", F.struct(F.coalesce("_n", F.lit(0)), F.col("_gram"))).alias("_gram")),
+                  "rarest_grams")
+    candidates = profile_grams.join(pick, "_gram").select("query", "_needle", "user_id").distinct()
     return candidates.join(p, "user_id").where(_hit())
 
 

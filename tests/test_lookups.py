@@ -74,3 +74,22 @@ def test_search_users_equals_testing_every_profile(spark, data_root, folder):
                       if needle and any(needle in (p[c] or "").lower()
                                         for c in ("screen_name", "name", "description")))
     assert rows(found) == expected and expected
+
+
+PROFILE_COLUMNS = "user_id bigint, followers_count int, screen_name string, name string, description string"
+
+
+def test_search_users_matches_across_words_and_white_space(spark):
+    # Made-up profiles and queries for the test.
+    profiles = spark.createDataFrame([
+        (1, 5, "ann", "Big  Apple", None), (2, 9, "bob", "big apple", "big apple big apple"),
+        (3, 7, "big", "apple", ""), (4, None, "dee", None, " a\tbig applet\n"), (5, 8, None, None, None),
+        (6, 7, "banana", "x", "snapple bigger")], PROFILE_COLUMNS)
+    queries = spark.createDataFrame([("g apple",), ("G APPLE ",), ("G APPLE ",), ("big  app",), ("nan",), ("a\tb",),
+                                     ("ig",), ("x",), ("\u00a0",), ("zzz apple",), (None,)], "query string")
+    assert rows(users.search_users(queries, profiles), "query", "user_id", "rank") == [
+        ("G APPLE ", 2, 1), ("G APPLE ", 4, 2), ("a\tb", 4, 1), ("big  app", 1, 1),
+        ("g apple", 2, 1), ("g apple", 4, 2),
+        ("ig", 1, 4), ("ig", 2, 1), ("ig", 3, 2), ("ig", 4, 5), ("ig", 6, 3), ("nan", 6, 1), ("x", 6, 1)]
+    assert rows(users.search_users(queries.where("query is null"), profiles)) == []
+    assert rows(users.search_users(queries, profiles.limit(0))) == []

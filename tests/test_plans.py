@@ -38,6 +38,11 @@ def test_per_key_limit_runs_before_the_shuffle(spark, sf_small, job, key):
     assert any(f"WindowGroupLimit [{key}#" in line and "Partial" in line for line in plan.splitlines())
 
 
+def test_profile_search_cuts_texts_into_grams_once(spark, sf_small):
+    """The n-grams are stored before they are counted and joined, so the last plan makes none."""
+    assert "Generate" not in _plan(lookups.search_users(spark, sf_small))
+
+
 def test_keyword_match_is_an_equi_join(spark, sf_small):
     plan = _plan(harvest.search_statuses(spark, sf_small))
     assert "BroadcastNestedLoopJoin" not in plan
