@@ -134,7 +134,8 @@ def start_keyword_harvest(spark: SparkSession, source_dir: str, out_dir: str, ch
     ``terms`` (keyword column) and ``profiles`` (clean profile table) are
     static while the stream runs. Every start stores what it was given, so that
     micro-batches read it instead of recomputing it, and first matches keywords
-    that earlier starts did not have against the posts already ingested. Each
+    that earlier starts did not have against the posts already ingested; without
+    such keywords those posts are not read again. Each
     batch writes its matched posts, each once with all its keywords and the fetch
     time it came from, and the (status_id, fetched_at) of every fetch it saw;
     ``read_harvest`` keeps a record only if it comes from the newest fetch of its
@@ -155,12 +156,14 @@ def start_keyword_harvest(spark: SparkSession, source_dir: str, out_dir: str, ch
 
     if started and exists(spark, f"{out_dir}/fetches"):
         before = spark.read.parquet(f"{out_dir}/terms/start={this - 1}")
-        added = search.keyword_terms(terms.select("keyword").join(before, "keyword", "left_anti"))
-        seen = spark.read.parquet(f"{out_dir}/fetches").select("status_id", "fetched_at").distinct()
-        earlier = (spark.read.schema(schemas.POSTS).option("recursiveFileLookup", "true").parquet(source_dir)
-                   .join(seen, ["status_id", "fetched_at"], "left_semi"))
-        (records_of(added, current_posts(earlier)).write.mode("overwrite")
-         .parquet(_batch_path(f"{out_dir}/records", terms_path, this)))
+        added = (search.keyword_terms(terms.select("keyword").join(before, "keyword", "left_anti"))
+                 .where("n_tokens > 0"))
+        if not added.isEmpty():
+            seen = spark.read.parquet(f"{out_dir}/fetches").select("status_id", "fetched_at").distinct()
+            earlier = (spark.read.schema(schemas.POSTS).option("recursiveFileLookup", "true").parquet(source_dir)
+                       .join(seen, ["status_id", "fetched_at"], "left_semi"))
+            (records_of(added, current_posts(earlier)).write.mode("overwrite")
+             .parquet(_batch_path(f"{out_dir}/records", terms_path, this)))
     terms.select("keyword").distinct().write.mode("overwrite").parquet(terms_path)
     kw = search.keyword_terms(spark.read.parquet(terms_path))
 

@@ -112,3 +112,17 @@ def test_keyword_added_at_a_restart_finds_earlier_posts_too(spark, tmp_path):
         streams.start_keyword_harvest(spark, land, out, ckpt, terms, profiles).awaitTermination()
     assert rows(streams.read_harvest(spark, out), "keyword", "status_id") == [
         ("spark", 101), ("spark", 102), ("spark", 104), ("spark", 106), ("spark meetup", 101), ("spark meetup", 106)]
+
+
+def test_restart_without_new_keywords_leaves_earlier_posts_alone(spark, tmp_path):
+    tables = hand_tables(spark)
+    posts, profiles = tables["posts"], current_profiles(tables["accounts"])
+    out, land, ckpt = (str(tmp_path / n) for n in ("out", "land", "ckpt"))
+    terms = spark.createDataFrame([("spark",), ("...",), (None,)], "keyword string")
+    for part in (posts.where("status_id < 104"), posts.where("status_id >= 104")):
+        part.write.mode("append").parquet(land)
+        streams.start_keyword_harvest(spark, land, out, ckpt, terms, profiles).awaitTermination()
+    assert rows(streams.read_harvest(spark, out), "keyword", "status_id") == [
+        ("spark", 101), ("spark", 102), ("spark", 104), ("spark", 106)]
+    # one folder for each of the two micro-batches, none for a second search of the earlier posts
+    assert len(list((tmp_path / "out" / "records").glob("batch=*"))) == 2
